@@ -3,7 +3,7 @@ expressions, so they stay inside whole-stage code generation."""
 
 from salesstar.functions.text import strip_spaces, canonical_segment, CANONICAL_SEGMENTS
 from salesstar.functions.numeric import (
-    safe_ratio, pct_change, round_pct, share_pct, to_double,
+    safe_ratio, pct_change, round_pct, round_div, share_pct, to_double,
 )
 from salesstar.functions.dates import key_to_date, date_to_key, add_days_to_key
 from salesstar.functions.flags import (
@@ -12,7 +12,7 @@ from salesstar.functions.flags import (
 
 __all__ = [
     "strip_spaces", "canonical_segment", "CANONICAL_SEGMENTS",
-    "safe_ratio", "pct_change", "round_pct", "share_pct", "to_double",
+    "safe_ratio", "pct_change", "round_pct", "round_div", "share_pct", "to_double",
     "key_to_date", "date_to_key", "add_days_to_key",
     "risk_flag", "margin_pct", "ship_speed_bucket", "margin_band", "RISK_FLAGS",
 ]

@@ -33,6 +33,13 @@ def safe_ratio(num: Column, den: Column, on_zero=0.0, scale: float = 1.0) -> Col
     return F.when(den.isNull() | (den == 0), fallback).otherwise(value)
 
 
+def round_div(num: Column, den: Column, places: int = 2, on_zero=None) -> Column:
+    """``num / den`` rounded half away from zero from the exact decimal value."""
+    fallback = F.lit(on_zero).cast("double") if on_zero is not None else F.lit(None).cast("double")
+    exact = num.cast(_MONEY) / den.cast(_MONEY)
+    return F.when(den.isNull() | (den == 0), fallback).otherwise(F.round(exact, places).cast("double"))
+
+
 def round_pct(num: Column, den: Column, places: int = 2, on_zero=None) -> Column:
     """``num / den * 100`` rounded half away from zero from the exact decimal value.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans import trends
+from salesstar.plans import breakdowns, measures, rankings, trends
 from salesstar.star import read_star
 
 
@@ -53,3 +53,91 @@ def running_total_by_category_month(spark: SparkSession, path: str) -> DataFrame
 
 def weekday_weekend_sales(spark: SparkSession, path: str) -> DataFrame:
     return trends.weekday_weekend_sales(read_star(spark, path))
+
+
+def core_measures_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return measures.core_measures_by_year(read_star(spark, path))
+
+
+def core_measures_by_category_region(spark: SparkSession, path: str) -> DataFrame:
+    return measures.core_measures_by_category_region(read_star(spark, path))
+
+
+def risk_measures_by_region(spark: SparkSession, path: str) -> DataFrame:
+    return measures.risk_measures_by_region(read_star(spark, path))
+
+
+def evaluate_measures(spark: SparkSession, path: str) -> DataFrame:
+    return measures.evaluate_measures(read_star(spark, path))
+
+
+def region_vs_average(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.region_vs_average(read_star(spark, path))
+
+
+def segment_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.segment_rollup(read_star(spark, path))
+
+
+def shipping_performance(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.shipping_performance(read_star(spark, path))
+
+
+def yearly_category_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.yearly_category_pivot(read_star(spark, path))
+
+
+def sales_intensity(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.sales_intensity(read_star(spark, path))
+
+
+def category_mix_by_region(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.category_mix_by_region(read_star(spark, path))
+
+
+def late_shipment_rate_by_mode_region(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.late_shipment_rate_by_mode_region(read_star(spark, path))
+
+
+def sales_by_region(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.sales_by_region(read_star(spark, path))
+
+
+def sales_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.sales_by_category(read_star(spark, path))
+
+
+def payment_method_mix_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.payment_method_mix_by_year(read_star(spark, path))
+
+
+def discount_band_profitability(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.discount_band_profitability(read_star(spark, path))
+
+
+def customer_sales_summary(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.customer_sales_summary(read_star(spark, path))
+
+
+def top_products_per_category(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.top_products_per_category(read_star(spark, path))
+
+
+def product_sales_rank(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.product_sales_rank(read_star(spark, path))
+
+
+def top_n_sales(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.top_n_sales(read_star(spark, path))
+
+
+def top_products(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.top_products(read_star(spark, path))
+
+
+def customer_concentration(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.customer_concentration(read_star(spark, path))
+
+
+def profit_status_by_product(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.profit_status_by_product(read_star(spark, path))

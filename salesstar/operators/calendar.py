@@ -26,3 +26,13 @@ def calendar_months(date_dim: DataFrame) -> DataFrame:
 def with_constant_key(df: DataFrame) -> DataFrame:
     """Adds ``_one = 1`` so a one-row summary can be joined onto every row by key."""
     return df.withColumn("_one", F.lit(1))
+
+
+def attach_totals(df: DataFrame, *aggs) -> DataFrame:
+    """``df`` with the one-row aggregate ``aggs`` over all of ``df`` on every row.
+
+    The aggregate runs distributed (partial sums per partition), and its
+    single row is broadcast, so no step holds all rows in one task.
+    """
+    totals = F.broadcast(with_constant_key(df.agg(*aggs)))
+    return with_constant_key(df).join(totals, "_one").drop("_one")
