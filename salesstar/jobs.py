@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans import breakdowns, measures, rankings, trends
+from salesstar.plans import (approximate, breakdowns, measures, publish, quality, rankings, reports,
+                             trends)
 from salesstar.star import read_star
 
 
@@ -141,3 +142,119 @@ def customer_concentration(spark: SparkSession, path: str) -> DataFrame:
 
 def profit_status_by_product(spark: SparkSession, path: str) -> DataFrame:
     return rankings.profit_status_by_product(read_star(spark, path))
+
+
+def fact_null_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.fact_null_profile(read_star(spark, path))
+
+
+def duplicate_order_ids(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_order_ids(read_star(spark, path))
+
+
+def fact_anomaly_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.fact_anomaly_counts(read_star(spark, path))
+
+
+def orphan_product_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_product_keys(read_star(spark, path))
+
+
+def orphan_customer_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_customer_keys(read_star(spark, path))
+
+
+def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.foreign_key_violations(read_star(spark, path))
+
+
+def data_quality_checks(spark: SparkSession, path: str) -> DataFrame:
+    return quality.data_quality_checks(read_star(spark, path))
+
+
+def line_amount_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.line_amount_check(read_star(spark, path))
+
+
+def ship_date_key_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.ship_date_key_check(read_star(spark, path))
+
+
+def product_price_drift(spark: SparkSession, path: str) -> DataFrame:
+    return quality.product_price_drift(read_star(spark, path))
+
+
+def calendar_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.calendar_check(read_star(spark, path))
+
+
+def sales_risk_flags(spark: SparkSession, path: str) -> DataFrame:
+    return publish.sales_risk_flags(read_star(spark, path))
+
+
+def executive_summary(spark: SparkSession, path: str) -> DataFrame:
+    return publish.executive_summary(read_star(spark, path))
+
+
+def risk_preview(spark: SparkSession, path: str) -> DataFrame:
+    return publish.risk_preview(read_star(spark, path))
+
+
+def summary_preview(spark: SparkSession, path: str) -> DataFrame:
+    return publish.summary_preview(read_star(spark, path))
+
+
+def risk_exceptions(spark: SparkSession, path: str) -> DataFrame:
+    return publish.risk_exceptions(read_star(spark, path))
+
+
+def risk_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return publish.risk_distribution(read_star(spark, path))
+
+
+def filtered_fact_slice(spark: SparkSession, path: str) -> DataFrame:
+    return publish.filtered_fact_slice(read_star(spark, path))
+
+
+def daily_category_region_sales(spark: SparkSession, path: str) -> DataFrame:
+    return publish.daily_category_region_sales(read_star(spark, path))
+
+
+def executive_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.executive_kpis(read_star(spark, path))
+
+
+def regional_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.regional_kpis(read_star(spark, path))
+
+
+def monthly_category_sales(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_category_sales(read_star(spark, path))
+
+
+def city_performance(spark: SparkSession, path: str) -> DataFrame:
+    return reports.city_performance(read_star(spark, path))
+
+
+def risk_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.risk_kpis(read_star(spark, path))
+
+
+def report_header(spark: SparkSession, path: str) -> DataFrame:
+    return reports.report_header(read_star(spark, path))
+
+
+def executive_summary_text(spark: SparkSession, path: str) -> DataFrame:
+    return reports.executive_summary_text(read_star(spark, path))
+
+
+def approx_monthly_customers(spark: SparkSession, path: str) -> DataFrame:
+    return approximate.approx_monthly_customers(read_star(spark, path))
+
+
+def approx_sales_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return approximate.approx_sales_percentiles(read_star(spark, path))
+
+
+def approx_frequent_products(spark: SparkSession, path: str) -> DataFrame:
+    return approximate.approx_frequent_products(read_star(spark, path))
