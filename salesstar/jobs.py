@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans import (approximate, breakdowns, measures, publish, quality, rankings, reports,
-                             trends)
-from salesstar.star import read_star
+from salesstar.plans import (approximate, breakdowns, feed, loading, measures, publish, quality, rankings,
+                             refresh, reports, trends)
+from salesstar.session import run_folder
+from salesstar.sources.store import publish_view, write_fact, write_table
+from salesstar.star import read_feed, read_star
 
 
 def monthly_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -168,9 +170,6 @@ def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
     return quality.foreign_key_violations(read_star(spark, path))
 
 
-def data_quality_checks(spark: SparkSession, path: str) -> DataFrame:
-    return quality.data_quality_checks(read_star(spark, path))
-
 
 def line_amount_check(spark: SparkSession, path: str) -> DataFrame:
     return quality.line_amount_check(read_star(spark, path))
@@ -184,16 +183,7 @@ def product_price_drift(spark: SparkSession, path: str) -> DataFrame:
     return quality.product_price_drift(read_star(spark, path))
 
 
-def calendar_check(spark: SparkSession, path: str) -> DataFrame:
-    return quality.calendar_check(read_star(spark, path))
-
-
-def sales_risk_flags(spark: SparkSession, path: str) -> DataFrame:
-    return publish.sales_risk_flags(read_star(spark, path))
-
 
-def executive_summary(spark: SparkSession, path: str) -> DataFrame:
-    return publish.executive_summary(read_star(spark, path))
 
 
 def risk_preview(spark: SparkSession, path: str) -> DataFrame:
@@ -216,9 +206,6 @@ def filtered_fact_slice(spark: SparkSession, path: str) -> DataFrame:
     return publish.filtered_fact_slice(read_star(spark, path))
 
 
-def daily_category_region_sales(spark: SparkSession, path: str) -> DataFrame:
-    return publish.daily_category_region_sales(read_star(spark, path))
-
 
 def executive_kpis(spark: SparkSession, path: str) -> DataFrame:
     return reports.executive_kpis(read_star(spark, path))
@@ -258,3 +245,93 @@ def approx_sales_percentiles(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_frequent_products(spark: SparkSession, path: str) -> DataFrame:
     return approximate.approx_frequent_products(read_star(spark, path))
+
+
+# ------------------------------------------------------------ writing jobs
+
+def load_star(spark: SparkSession, path: str) -> DataFrame:
+    """Validate the five delivered sources and write the star; returns load counts."""
+    return loading.load_star(spark, path, run_folder(spark, "load_star"))
+
+
+def cleanse_customer_dim(spark: SparkSession, path: str) -> DataFrame:
+    out = write_table(loading.cleanse_customer_dim(read_star(spark, path)), run_folder(spark, "cleanse"),
+                      "dim_customer")
+    return spark.read.parquet(out)
+
+
+def cleanse_product_dim(spark: SparkSession, path: str) -> DataFrame:
+    out = write_table(loading.cleanse_product_dim(read_star(spark, path)), run_folder(spark, "cleanse"),
+                      "dim_product")
+    return spark.read.parquet(out)
+
+
+def build_ship_mode_dim(spark: SparkSession, path: str) -> DataFrame:
+    out = write_table(loading.build_ship_mode_dim(read_star(spark, path)), run_folder(spark, "ship_mode"),
+                      "dim_ship_mode")
+    return spark.read.parquet(out)
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return loading.table_row_counts(read_star(spark, path))
+
+
+def deduplicate_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Write the deduplicated fact and quarantine null order ids; returns the stored fact."""
+    root = run_folder(spark, "deduplicate_fact")
+    kept, null_ids = loading.deduplicate_fact(read_star(spark, path))
+    write_table(null_ids, f"{root}/{loading.QUARANTINE}", "fact_sales_null_order_id")
+    write_fact(kept, root)
+    return spark.read.parquet(f"{root}/fact_sales").drop("order_year")
+
+
+def calendar_check(spark: SparkSession, path: str) -> DataFrame:
+    """Write the calendar extended to every missing or uncovered date; returns the issues."""
+    star = read_star(spark, path)
+    write_table(quality.extended_calendar(star), run_folder(spark, "calendar"), "dim_date")
+    return quality.calendar_check(star)
+
+
+def data_quality_checks(spark: SparkSession, path: str) -> DataFrame:
+    out = write_table(quality.data_quality_checks(read_star(spark, path)), run_folder(spark, "quality"),
+                      "data_quality_checks")
+    return spark.read.parquet(out)
+
+
+def sales_risk_flags(spark: SparkSession, path: str) -> DataFrame:
+    """Write the risk view as a table, register ``v_sales_risk_flags``; returns it."""
+    return publish_view(spark, publish.sales_risk_flags(read_star(spark, path)), run_folder(spark, "publish"),
+                        "sales_risk_flags", "v_sales_risk_flags")
+
+
+def executive_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Write the wide view as a table, register ``v_executive_summary``; returns it."""
+    return publish_view(spark, publish.executive_summary(read_star(spark, path)), run_folder(spark, "publish"),
+                        "executive_summary", "v_executive_summary")
+
+
+def daily_category_region_sales(spark: SparkSession, path: str) -> DataFrame:
+    out = write_table(publish.daily_category_region_sales(read_star(spark, path)), run_folder(spark, "daily"),
+                      "daily_category_region_sales")
+    return spark.read.parquet(out)
+
+
+def feed_schema_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return feed.feed_schema_rejects(read_feed(spark, path))
+
+
+def ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine rejected feed lines and write the merged fact; returns the stored fact."""
+    root = run_folder(spark, "ingest_sales_feed")
+    raw = read_feed(spark, path)
+    write_table(feed.feed_schema_rejects(raw), f"{root}/{loading.QUARANTINE}", "fact_sales_feed")
+    write_fact(feed.merge_feed(read_star(spark, path), raw), root)
+    return spark.read.parquet(f"{root}/fact_sales").drop("order_year")
+
+
+def refresh_report_datasets(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.refresh_report_datasets(spark, read_star(spark, path), run_folder(spark, "reports"))
+
+
+def full_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.full_refresh(spark, path, run_folder(spark, "full_refresh"))
