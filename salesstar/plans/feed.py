@@ -109,12 +109,16 @@ def _typed_feed_sql() -> str:
     return ", ".join(casts)
 
 
-INGEST_SALES_FEED_SQL = f"""
+FEED_WINNERS_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM fact_sales_feed f
            WHERE len({_feed_checks_sql()}) = 0),
-t AS (SELECT {_typed_feed_sql()}, received_at, file_name, line_no FROM v),
-w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
-        ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn FROM t) WHERE rn = 1)
+t AS (SELECT {_typed_feed_sql()}, received_at, file_name, line_no FROM v)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+        ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn FROM t) WHERE rn = 1
+"""
+
+INGEST_SALES_FEED_SQL = f"""
+WITH w AS ({FEED_WINNERS_SQL})
 SELECT {", ".join(FACT_NAMES)} FROM fact_sales f
 WHERE f.order_id IS NULL OR f.order_id NOT IN (SELECT order_id FROM w)
 UNION ALL
