@@ -197,8 +197,8 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
     write_table(cleanse_customer(loaded.customer), f"{base}/star", "dim_customer")
     fact = spark.read.parquet(f"{base}/star/fact_sales").drop("order_year")
     partial = Star(fact=fact, date=loaded.date, product=loaded.product, customer=loaded.customer,
-                   broadcast_rows=loaded.broadcast_rows)
+                   small_dimensions=loaded.small_dimensions)
     write_table(build_ship_mode_dim(partial), f"{base}/star", "dim_ship_mode")
     calendar = extended_calendar(partial) if extend_calendar else loaded.date
     write_table(calendar, f"{base}/star", "dim_date")
-    return read_stored_star(spark, f"{base}/star", loaded.broadcast_rows)
+    return read_stored_star(spark, f"{base}/star", loaded.small_dimensions)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.star import DEFAULT_BROADCAST_ROWS, Star
+from salesstar.star import BOUNDED_DIMENSIONS, Star
 
 PARTITION_COLUMN = "order_year"
 
@@ -46,7 +46,7 @@ def write_star(star: Star, root: str) -> dict:
     return paths
 
 
-def read_stored_star(spark: SparkSession, root: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
+def read_stored_star(spark: SparkSession, root: str, small_dimensions=BOUNDED_DIMENSIONS) -> Star:
     """Read a star written by :func:`write_star` (the partition column is dropped)."""
     base = root.rstrip("/")
 
@@ -55,7 +55,7 @@ def read_stored_star(spark: SparkSession, root: str, broadcast_rows: int = DEFAU
 
     return Star(fact=read("fact_sales").drop(PARTITION_COLUMN), date=read("dim_date"),
                 product=read("dim_product"), customer=read("dim_customer"), ship_mode=read("dim_ship_mode"),
-                broadcast_rows=broadcast_rows)
+                small_dimensions=frozenset(small_dimensions))
 
 
 def publish_view(spark: SparkSession, df: DataFrame, root: str, name: str, view: str | None = None) -> DataFrame:

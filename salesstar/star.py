@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 STAR_TABLES = ("dim_date", "dim_ship_mode", "dim_product", "dim_customer", "fact_sales")
 FEED_TABLE = "fact_sales_feed"
 
-# Dimensions at most this many rows are broadcast to the fact's partitions;
-# larger ones are joined by shuffle, where adaptive execution still converts
-# the join to a broadcast if the measured side turns out small, and splits
-# partitions of hot keys (a bulk buyer holding many lines).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimensions broadcast to the fact's partitions without a runtime check.
+# The calendar qualifies by construction: one row per day, so even a span of
+# several centuries stays far below a million rows.  Product and customer
+# dimensions grow with the business; they are joined without a hint, so
+# Spark broadcasts them only when its size estimate is under
+# ``spark.sql.autoBroadcastJoinThreshold`` or adaptive execution measures the
+# shuffled side under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and
+# otherwise sort-merge joins them, splitting partitions of hot keys (a bulk
+# buyer holding many lines) with adaptive skew-join handling.
+BOUNDED_DIMENSIONS = frozenset({"date"})
 
 
 @dataclass
 class Star:
     """Lazy DataFrames of the five star tables.
 
-    ``broadcast_rows`` bounds which dimensions may be broadcast.  The bound is
-    proven per dimension with a bounded count (``limit(n + 1).count()``),
-    which reads at most ``n + 1`` rows, and the answer is kept for the
-    lifetime of this object.
+    ``small_dimensions`` names the dimensions that may be broadcast
+    unconditionally (their size is bounded by construction or known to the
+    caller); others are left to Spark's size-checked join selection.
     """
 
     fact: DataFrame
@@ -32,38 +36,36 @@ class Star:
     product: DataFrame
     customer: DataFrame
     ship_mode: DataFrame | None = None
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-    _small: dict = field(default_factory=dict, repr=False)
-
-    def fits_broadcast(self, name: str) -> bool:
-        if name not in self._small:
-            df = getattr(self, name)
-            n = self.broadcast_rows
-            self._small[name] = df.limit(n + 1).count() <= n
-        return self._small[name]
+    small_dimensions: frozenset = BOUNDED_DIMENSIONS
 
     def small(self, name: str, df: DataFrame) -> DataFrame:
         """``df``, derived row for row (or fewer) from dimension ``name``,
-        hinted for broadcast when that dimension's size was proven small."""
-        return F.broadcast(df) if self.fits_broadcast(name) else df
+        hinted for broadcast when that dimension's size is bounded."""
+        return F.broadcast(df) if name in self.small_dimensions else df
 
     def with_fact(self, fact: DataFrame) -> "Star":
-        return Star(fact, self.date, self.product, self.customer, self.ship_mode,
-                    self.broadcast_rows, self._small)
+        return Star(fact, self.date, self.product, self.customer, self.ship_mode, self.small_dimensions)
+
 
 
-def read_star(spark: SparkSession, path: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Read the star tables stored as ``{path}/{table}.parquet``."""
+def read_star(spark: SparkSession, path: str, small_dimensions=BOUNDED_DIMENSIONS) -> Star:
+    """Read the star tables stored as ``{path}/{table}.parquet``.
+
+    Tables are read with their declared schemas, so no file footer has to be
+    opened to plan a query.
+    """
+    from salesstar.sources.schemas import schema_of
     base = path.rstrip("/")
 
     def read(name):
-        return spark.read.parquet(f"{base}/{name}.parquet")
+        return spark.read.schema(schema_of(name)).parquet(f"{base}/{name}.parquet")
 
     return Star(fact=read("fact_sales"), date=read("dim_date"), product=read("dim_product"),
                 customer=read("dim_customer"), ship_mode=read("dim_ship_mode"),
-                broadcast_rows=broadcast_rows)
+                small_dimensions=frozenset(small_dimensions))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw text order feed stored as ``{path}/fact_sales_feed.parquet``."""
-    return spark.read.parquet(f"{path.rstrip('/')}/{FEED_TABLE}.parquet")
+    from salesstar.streaming.feed_stream import FEED_SCHEMA
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{path.rstrip('/')}/{FEED_TABLE}.parquet")
