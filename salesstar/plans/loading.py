@@ -195,7 +195,7 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
     write_fact(kept, f"{base}/star")
     write_table(cleanse_product(loaded.product), f"{base}/star", "dim_product")
     write_table(cleanse_customer(loaded.customer), f"{base}/star", "dim_customer")
-    fact = spark.read.parquet(f"{base}/star/fact_sales").drop("order_year")
+    fact = spark.read.parquet(f"{base}/star/fact_sales")
     partial = Star(fact=fact, date=loaded.date, product=loaded.product, customer=loaded.customer,
                    small_dimensions=loaded.small_dimensions)
     write_table(build_ship_mode_dim(partial), f"{base}/star", "dim_ship_mode")

@@ -108,6 +108,9 @@ def select_fact(star: Star, filters: dict | None = None) -> DataFrame:
         if not values:
             continue
         if attr in DATE_ATTRS:
+            if attr == "year" and "order_year" in fact.columns:
+                # A stored fact partitioned by order year reads only the selected years.
+                fact = fact.where(F.col("order_year").isin(values))
             fact = semi_join(star, fact, "date", "order_date_key", "date_key", F.col(attr).isin(values))
         elif attr in PRODUCT_ATTRS:
             fact = semi_join(star, fact, "product", "product_key", "product_key",

@@ -47,13 +47,17 @@ def write_star(star: Star, root: str) -> dict:
 
 
 def read_stored_star(spark: SparkSession, root: str, small_dimensions=BOUNDED_DIMENSIONS) -> Star:
-    """Read a star written by :func:`write_star` (the partition column is dropped)."""
+    """Read a star written by :func:`write_star`.
+
+    The fact keeps its ``order_year`` partition column, so selections on
+    order years prune partitions instead of reading the whole fact.
+    """
     base = root.rstrip("/")
 
     def read(name):
         return spark.read.parquet(f"{base}/{name}")
 
-    return Star(fact=read("fact_sales").drop(PARTITION_COLUMN), date=read("dim_date"),
+    return Star(fact=read("fact_sales"), date=read("dim_date"),
                 product=read("dim_product"), customer=read("dim_customer"), ship_mode=read("dim_ship_mode"),
                 small_dimensions=frozenset(small_dimensions))
 
