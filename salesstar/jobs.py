@@ -247,6 +247,10 @@ def approx_frequent_products(spark: SparkSession, path: str) -> DataFrame:
     return approximate.approx_frequent_products(read_star(spark, path))
 
 
+def city_category_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.city_category_matrix(read_star(spark, path))
+
+
 # ------------------------------------------------------------ writing jobs
 
 def load_star(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.functions import pct_change, round_div, round_pct, safe_ratio, ship_speed_bucket
+from salesstar.functions import pct_change, round_div, round_pct, safe_ratio, ship_speed_bucket, strip_spaces
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.sqltext import exact_round
@@ -345,3 +345,22 @@ FROM fact_sales f LEFT JOIN dim_date d ON f.order_date_key = d.date_key
 LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
 WHERE f.customer_key IS NOT NULL GROUP BY 1
 """
+
+
+def city_category_matrix(star: Star, region: str = "North", categories=None) -> DataFrame:
+    """Sales for one region with cities as rows and product categories as
+    columns; a city without sales in a category keeps a null cell.
+
+    ``categories`` fixes the columns (and spares Spark a pass to find them);
+    by default every non-null category with sales in the region becomes a
+    column, so the category list must stay small, as for any wide report.
+    """
+    fact = star.fact.select("customer_key", "product_key", "sales_amount")
+    cust = star.customer.where(strip_spaces("region") == region).select(
+        F.col("customer_key").alias("_ck"), strip_spaces("city").alias("city"))
+    rows = fact.join(star.small("customer", cust), fact["customer_key"] == F.col("_ck"))
+    rows = with_product(star, rows, ("category",)).where(F.col("category").isNotNull())
+    cells = rows.groupBy("city", "category").agg(F.sum("sales_amount").alias("total_sales"))
+    values = sorted(categories) if categories is not None else None
+    return (cells.groupBy("city").pivot("category", values).agg(F.first("total_sales"))
+            .orderBy(F.asc_nulls_last("city")))

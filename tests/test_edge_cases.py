@@ -139,3 +139,24 @@ def test_evaluate_with_filters(star):
     rows = by(measures.evaluate(star, ["total_sales", "total_orders"], by=["category"],
                                 filters={"region": ["North"], "year": [2023]}), "category")
     assert rows == {"Tools": {"category": "Tools", "total_sales": Decimal("284.00"), "total_orders": 2}}
+
+
+def test_city_category_matrix_matches_grouped_sales(spark):
+    from salesstar.plans.breakdowns import city_category_matrix
+    from salesstar.star import read_star
+    from tests.conftest import data_dir
+    from pyspark.sql import functions as F
+    odd = read_star(spark, data_dir("odd"))
+    matrix = city_category_matrix(odd, "North")
+    cells = {}
+    for r in matrix.collect():
+        for cat in matrix.columns[1:]:
+            if r[cat] is not None:
+                cells[(r["city"], cat)] = r[cat]
+    f = odd.fact.alias("f")
+    c = odd.customer.where(F.trim("region") == "North").select("customer_key", F.trim("city").alias("city"))
+    p = odd.product.select("product_key", F.trim("category").alias("category"))
+    brute = (f.join(c, "customer_key").join(p, "product_key").where("category IS NOT NULL")
+             .groupBy("city", "category").agg(F.sum("sales_amount").alias("s")))
+    expected = {(r["city"], r["category"]): r["s"] for r in brute.collect() if r["s"] is not None}
+    assert cells == expected
