@@ -36,58 +36,71 @@ def tag_typed(df: DataFrame, table: str) -> DataFrame:
         *[F.when(typed_failure(c), F.lit(c.name)) for c in cols])))
 
 
+# White space removed around raw text fields: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def clean_text_field(name: str) -> Column:
-    """A raw text field with outer white space removed; empty becomes null."""
-    v = F.regexp_replace(F.col(name), r"^\s+|\s+$", "")
+    """A raw text field with outer white space removed; empty becomes null.
+
+    A character-set trim, not a regular expression: it runs on every field
+    of every feed line.
+    """
+    v = F.trim(F.col(name), F.lit(WHITESPACE))
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
 
-def text_failure(col: Col, value: Column) -> Column:
-    """True when cleaned text ``value`` does not denote a valid ``col`` value.
+def text_value(col: Col, value: Column) -> Column:
+    """Cleaned text converted to the column's declared type; null when it
+    does not convert."""
+    if col.kind == "byte255":
+        return value.try_cast("smallint")
+    if col.kind == "date":
+        return F.try_to_date(value, "yyyy-MM-dd")
+    if col.kind == "boolean":
+        return F.when(value.isin("1", "true", "True"), F.lit(True)).when(
+            value.isin("0", "false", "False"), F.lit(False))
+    if col.kind == "text":
+        return value
+    return value.try_cast(col.spark_type)
+
+
+def text_failure(col: Col, value: Column, typed: Column) -> Column:
+    """True when cleaned text ``value`` (converted: ``typed``) is not a valid
+    ``col`` value.
 
     Integers are an optional sign and digits fitting the column's width;
     decimals an optional sign, digits and at most two fraction digits,
     fitting the declared precision.  Thousands separators, exponents and
     NaN fail; text longer than the declared length fails.
     """
-    missing = value.isNull()
     if col.kind in _INT_TYPES:
-        ok = value.rlike(_INTEGER) & value.try_cast(_INT_TYPES[col.kind]).isNotNull()
+        ok = value.rlike(_INTEGER) & typed.isNotNull()
     elif col.kind == "byte255":
-        n = value.try_cast("int")
-        ok = value.rlike(_INTEGER) & n.isNotNull() & (n >= 0) & (n <= 255)
+        ok = value.rlike(_INTEGER) & typed.isNotNull() & (typed >= 0) & (typed <= 255)
     elif col.kind.startswith("decimal"):
-        ok = value.rlike(_DECIMAL) & value.try_cast(col.kind).isNotNull()
+        ok = value.rlike(_DECIMAL) & typed.isNotNull()
     elif col.kind == "text":
         ok = F.lit(True) if col.max_len is None else F.char_length(value) <= col.max_len
-    elif col.kind == "date":
-        ok = F.try_to_date(value, "yyyy-MM-dd").isNotNull()
-    elif col.kind == "boolean":
-        ok = value.isin("1", "0", "true", "false", "True", "False")
+    elif col.kind in ("date", "boolean"):
+        ok = typed.isNotNull()
     else:
         raise ValueError(col.kind)
-    return missing | ~F.coalesce(ok, F.lit(False))
-
-
-def text_value(col: Col, value: Column) -> Column:
-    """Cleaned text converted to the column's declared type (valid rows only)."""
-    if col.kind == "byte255":
-        return value.try_cast("smallint").alias(col.name)
-    if col.kind == "date":
-        return F.try_to_date(value, "yyyy-MM-dd").alias(col.name)
-    if col.kind == "boolean":
-        return F.lower(value).isin("1", "true").alias(col.name)
-    if col.kind == "text":
-        return value.alias(col.name)
-    return value.try_cast(col.spark_type).alias(col.name)
+    return value.isNull() | ~F.coalesce(ok, F.lit(False))
 
 
 def parse_text(df: DataFrame, cols, keep=()) -> DataFrame:
     """Validate and type raw text columns.
 
-    Returns ``keep`` columns, the typed ``cols`` (null where invalid) and
-    ``_bad``, the failing column names in ``cols`` order.
+    Returns ``keep`` columns, the typed ``cols`` and ``_bad``, the failing
+    column names in ``cols`` order; only rows with an empty ``_bad`` are
+    valid (a value may convert yet break a rule, such as ``1e3``).  Each field is
+    cleaned and converted once; the checks read both forms.
     """
-    cleaned = df.select(*keep, *[clean_text_field(c.name).alias(c.name) for c in cols])
-    bad = F.array_compact(F.array(*[F.when(text_failure(c, F.col(c.name)), F.lit(c.name)) for c in cols]))
-    return cleaned.select(*keep, *[text_value(c, F.col(c.name)) for c in cols], bad.alias("_bad"))
+    cleaned = df.select(*keep, *[clean_text_field(c.name).alias(f"_raw_{c.name}") for c in cols])
+    typed = cleaned.select(*keep, *[F.col(f"_raw_{c.name}") for c in cols],
+                           *[text_value(c, F.col(f"_raw_{c.name}")).alias(c.name) for c in cols])
+    bad = F.array_compact(F.array(*[
+        F.when(text_failure(c, F.col(f"_raw_{c.name}"), F.col(c.name)), F.lit(c.name)) for c in cols]))
+    return typed.select(*keep, *[c.name for c in cols], bad.alias("_bad"))
