@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import pct_change, round_div, round_pct, safe_ratio, ship_speed_bucket, strip_spaces
+from salesstar.operators.aggregates import order_level_aggregate
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.sqltext import exact_round
@@ -229,9 +230,7 @@ def late_shipment_rate_by_mode_region(star: Star, late_above: int = 5) -> DataFr
     a line shipping in more than ``late_above`` days, and their share (2 places)."""
     fact = star.fact.select("customer_key", "ship_mode", "ship_days", "order_id")
     rows = with_customer(star, fact, ("region",))
-    agg = rows.groupBy("ship_mode", "region").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct(F.when(F.col("ship_days") > late_above, F.col("order_id"))).alias("late_shipments"))
+    agg = order_level_aggregate(rows, ["ship_mode", "region"], {"late_shipments": F.col("ship_days") > late_above})
     return agg.select("ship_mode", "region", "total_orders", "late_shipments",
                       round_pct(F.col("late_shipments"), F.col("total_orders"), 2, on_zero=0.0)
                       .alias("late_shipment_pct"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import canonical_segment, safe_ratio, strip_spaces
+from salesstar.operators.aggregates import distinct_count, join_on_keys, order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.star import Star
 
@@ -52,6 +53,28 @@ def _base_aggregates(high_discount_above=15, late_above=5) -> dict:
     }
 
 
+# Base aggregates that count distinct orders (under a condition).
+ORDER_COUNTS = ("total_orders", "high_discount_orders", "late_shipments", "loss_orders")
+
+
+def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above) -> DataFrame:
+    """The base aggregates in two levels (orders, then groups), for requests
+    with several distinct order counts; see ``operators.aggregates``."""
+    flags = {"high_discount_orders": F.col("discount_pct") > high_discount_above,
+             "late_shipments": F.col("ship_days") > late_above,
+             "loss_orders": F.col("profit") < 0}
+    sums = {"total_sales": F.col("sales_amount"), "total_profit": F.col("profit"),
+            "total_units_sold": F.col("quantity"), "_disc": F.col("discount_pct"), "_ship": F.col("ship_days")}
+    counts = {"_disc_n": F.col("discount_pct"), "_ship_n": F.col("ship_days")}
+    grouped = order_level_aggregate(fact, by, {k: v for k, v in flags.items() if k in needed}, sums, counts)
+    grouped = (grouped
+               .withColumn("avg_discount_pct", F.col("_disc").cast("double") / F.nullif(F.col("_disc_n"), F.lit(0)))
+               .withColumn("avg_ship_days", F.col("_ship").cast("double") / F.nullif(F.col("_ship_n"), F.lit(0))))
+    if "total_customers" in needed:
+        grouped = join_on_keys(grouped, distinct_count(fact, by, "customer_key", "total_customers"), by)
+    return grouped
+
+
 def _col(name: str) -> Column:
     return F.col(name)
 
@@ -164,8 +187,12 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
             if n not in needed:
                 needed.append(n)
     fact = attach_attributes(star, select_fact(star, filters), by, date_role)
-    aggs = [base[n].alias(n) for n in needed]
-    grouped = fact.groupBy(*by).agg(*aggs) if by else fact.agg(*aggs)
+    order_counts = [n for n in needed if n in ORDER_COUNTS]
+    if len(order_counts) >= 2:
+        grouped = _order_level(fact, by, needed, high_discount_above, late_above)
+    else:
+        aggs = [base[n].alias(n) for n in needed]
+        grouped = fact.groupBy(*by).agg(*aggs) if by else fact.agg(*aggs)
     out = [F.col(b) for b in by]
     for m in measures:
         if m in MEASURES:

@@ -141,11 +141,41 @@ UNION ALL SELECT 'FK_Sales_Customer', count(*) FROM fact_sales f
 """
 
 
+# Key columns profiled in one scan, and the dimension key each must match.
+KEY_SUBJECTS = (("order_id", None), ("order_date_key", ("date", "date_key")),
+                ("ship_date_key", ("date", "date_key")), ("product_key", ("product", "product_key")),
+                ("customer_key", ("customer", "customer_key")))
+
+
+def key_profile(star: Star) -> DataFrame:
+    """Rows per distinct value of each key column, from a single fact scan:
+    ``(subject, key, rows)``, null keys included.  Each row yields one pair
+    per key column; partial aggregation leaves one row per distinct key and
+    task before the shuffle."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("subject"), F.col(c).cast("long").alias("key"))
+                      for c, _ in KEY_SUBJECTS])
+    return (star.fact.select(F.inline(pairs)).groupBy("subject", "key")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def _dimension_keys(star: Star) -> DataFrame:
+    out = None
+    for subject, ref in KEY_SUBJECTS:
+        if ref is None:
+            continue
+        dim, key = ref
+        part = getattr(star, dim).select(F.lit(subject).alias("subject"), F.col(key).cast("long").alias("key"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def data_quality_checks(star: Star) -> DataFrame:
     """All checks as one report of 16 ``(check, subject, issue_count)`` rows.
 
-    Null and anomaly counts come from a single aggregate over the fact; the
-    duplicate, orphan and foreign-key counts each aggregate by key first.
+    Two scans of the fact: one aggregate gives the null and anomaly counts,
+    one key profile gives duplicates, orphans and foreign-key violations
+    (keys without a dimension row are found by one anti-join on
+    ``(subject, key)``).  Zero counts are reported.
     """
     one = star.fact.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c, _ in NULL_PROFILE],
                         *_anomaly_aggs())
@@ -155,17 +185,30 @@ def data_quality_checks(star: Star) -> DataFrame:
                       F.col(c).alias("issue_count"))
              for c, label in (("_sales", ANOMALY_SALES), ("_profit", ANOMALY_PROFIT), ("_ship", ANOMALY_SHIP))]
     report = one.select(F.inline(F.array(*rows)))
-    dupes = duplicate_order_ids(star).agg(F.count(F.lit(1)).alias("issue_count")) \
-        .select(F.lit("duplicate").alias("check"), F.lit("order_id").alias("subject"), "issue_count")
-    orphans = [orphan_keys(star, key, dim, key).agg(F.count(F.lit(1)).alias("issue_count"))
-               .select(F.lit("orphan").alias("check"), F.lit(key).alias("subject"), "issue_count")
-               for key, dim in (("product_key", "product"), ("customer_key", "customer"))]
-    fks = foreign_key_violations(star).select(F.lit("foreign_key").alias("check"),
-                                              F.col("constraint_name").alias("subject"),
-                                              F.col("violating_rows").alias("issue_count"))
-    for part in [dupes, *orphans, fks]:
-        report = report.unionByName(part)
-    return report
+
+    profile = key_profile(star)
+    missing = (profile.where(F.col("subject") != "order_id")
+               .join(_dimension_keys(star), ["subject", "key"], "left_anti"))
+    dupes = (profile.where((F.col("subject") == "order_id") & (F.col("rows") > 1))
+             .groupBy("subject").agg(F.count(F.lit(1)).alias("dupes")))
+    orphans = missing.groupBy("subject").agg(
+        F.count(F.lit(1)).alias("orphans"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
+    # The fixed list of key checks: (check, reported subject, key column, count).
+    names = {fk[1]: fk[0] for fk in FOREIGN_KEYS}
+    checks = [("duplicate", "order_id", "order_id", "dupes"),
+              ("orphan", "product_key", "product_key", "orphans"),
+              ("orphan", "customer_key", "customer_key", "orphans")]
+    checks += [("foreign_key", names[k], k, "violations")
+               for k in ("order_date_key", "ship_date_key", "product_key", "customer_key")]
+    spark = star.fact.sparkSession
+    wanted = spark.createDataFrame(checks, "check string, label string, subject string, measure string")
+    counts = wanted.join(dupes, "subject", "left").join(orphans, "subject", "left")
+    value = (F.when(F.col("measure") == "dupes", F.col("dupes"))
+             .when(F.col("measure") == "orphans", F.col("orphans")).otherwise(F.col("violations")))
+    counted = counts.select("check", F.col("label").alias("subject"),
+                            F.coalesce(value, F.lit(0)).cast("long").alias("issue_count"))
+    return report.unionByName(counted)
 
 
 DATA_QUALITY_CHECKS_SQL = f"""

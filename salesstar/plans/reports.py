@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions import safe_ratio, strip_spaces
+from salesstar.operators.aggregates import order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.star import Star
 
@@ -64,10 +65,9 @@ def _region_rows(star: Star, fact: DataFrame, region: str) -> DataFrame:
 def regional_kpis(star: Star, region: str = "North", late_above: int = 5) -> DataFrame:
     """KPI cards of the drill-through page for one region."""
     fact = star.fact.select("customer_key", "order_id", "sales_amount", "profit", "ship_days")
-    agg = _region_rows(star, fact, region).agg(
-        F.sum("sales_amount").alias("total_sales"), F.sum("profit").alias("_profit"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct(F.when(F.col("ship_days") > late_above, F.col("order_id"))).alias("_late"))
+    agg = order_level_aggregate(_region_rows(star, fact, region), [],
+                                {"_late": F.col("ship_days") > late_above},
+                                {"total_sales": F.col("sales_amount"), "_profit": F.col("profit")})
     return agg.select(F.lit(region).alias("region"), "total_sales", "total_orders",
                       safe_ratio(F.col("_profit"), F.col("total_sales"), scale=100.0).alias("profit_margin_pct"),
                       safe_ratio(F.col("_late"), F.col("total_orders"), scale=100.0).alias("late_shipment_pct"))
@@ -124,12 +124,11 @@ WHERE trim(c.region, ' ') = 'North' GROUP BY 1
 def risk_kpis(star: Star, high_discount_above: int = 15, late_above: int = 5,
               alert_above_pct: float = 15.0) -> DataFrame:
     """The risk page's cards: overlapping distinct-order counts and the late alert."""
-    oid = F.col("order_id")
-    agg = star.fact.agg(
-        F.count_distinct(oid).alias("total_orders"),
-        F.count_distinct(F.when(F.col("discount_pct") > high_discount_above, oid)).alias("high_discount_orders"),
-        F.count_distinct(F.when(F.col("profit") < 0, oid)).alias("loss_orders"),
-        F.count_distinct(F.when(F.col("ship_days") > late_above, oid)).alias("late_shipments"))
+    fact = star.fact.select("order_id", "discount_pct", "profit", "ship_days")
+    agg = order_level_aggregate(fact, [], {
+        "high_discount_orders": F.col("discount_pct") > high_discount_above,
+        "loss_orders": F.col("profit") < 0,
+        "late_shipments": F.col("ship_days") > late_above})
     pct = safe_ratio(F.col("late_shipments"), F.col("total_orders"), scale=100.0)
     return agg.select("total_orders", "high_discount_orders", "loss_orders", "late_shipments",
                       pct.alias("late_shipment_pct"), (pct > alert_above_pct).alias("late_alert"))

@@ -71,3 +71,28 @@ def test_core_measures_total_matches_fact(odd):
     by_year = measures.core_measures_by_year(odd).agg(F.sum("total_sales")).collect()[0][0]
     assert by_year == odd.fact.agg(F.sum("sales_amount")).collect()[0][0]
     assert isinstance(by_year, Decimal)
+
+
+def test_two_level_order_counts_equal_direct_distinct_counts(odd):
+    from salesstar.operators.dimensions import with_customer
+    asked = ["total_sales", "total_orders", "total_customers", "high_discount_orders", "late_shipments",
+             "loss_orders", "avg_discount_pct", "avg_ship_days", "total_units_sold"]
+    got = measures.evaluate(odd, asked, by=["region"])
+    rows_ = with_customer(odd, odd.fact, ("region",), how="left")
+    oid = F.col("order_id")
+    direct = rows_.groupBy("region").agg(
+        F.sum("sales_amount").alias("total_sales"), F.count_distinct(oid).alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.count_distinct(F.when(F.col("discount_pct") > 15, oid)).alias("high_discount_orders"),
+        F.count_distinct(F.when(F.col("ship_days") > 5, oid)).alias("late_shipments"),
+        F.count_distinct(F.when(F.col("profit") < 0, oid)).alias("loss_orders"),
+        F.avg("discount_pct").alias("avg_discount_pct"), F.avg("ship_days").alias("avg_ship_days"),
+        F.sum("quantity").alias("total_units_sold"))
+    assert got.schema["total_sales"].dataType == direct.schema["total_sales"].dataType
+    a = {r["region"]: r for r in got.collect()}
+    b = {r["region"]: r for r in direct.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for m in asked:
+            x, y = a[k][m], b[k][m]
+            assert (abs(x - y) < 1e-9) if isinstance(x, float) else x == y, (k, m, x, y)
