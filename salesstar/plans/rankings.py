@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesstar.functions import margin_band, round_pct, safe_ratio
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import with_customer, with_product
+from salesstar.operators.ranking import dense_rank_by
 from salesstar.plans.sqltext import exact_round
 from salesstar.star import Star
 
@@ -47,10 +48,13 @@ SELECT * FROM r WHERE revenue_rank <= 5
 
 
 def product_sales_rank(star: Star, top: int = 5) -> DataFrame:
-    """Dense sales rank of product names within each category with a top-``top`` flag."""
+    """Dense sales rank of product names within each category with a top-``top`` flag.
+
+    Every name is ranked, so a category's names are never sorted in a single
+    task: the ranks come from a range-partitioned distributed dense rank.
+    """
     agg = _by_category_name(star, F.sum("sales_amount").alias("total_sales"))
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_sales"))
-    ranked = agg.withColumn("sales_rank", F.dense_rank().over(w))
+    ranked = dense_rank_by(agg, "category", "total_sales", "sales_rank")
     return ranked.select("category", "product_name", "total_sales", "sales_rank",
                          (F.col("sales_rank") <= top).cast("int").alias("is_top5"))
 

@@ -96,3 +96,15 @@ def test_two_level_order_counts_equal_direct_distinct_counts(odd):
         for m in asked:
             x, y = a[k][m], b[k][m]
             assert (abs(x - y) < 1e-9) if isinstance(x, float) else x == y, (k, m, x, y)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_distributed_dense_rank_equals_window_rank(spark, partitions):
+    from pyspark.sql import Window
+    from salesstar.operators.ranking import dense_rank_by
+    # Made-up groups with ties, nulls and one large group.
+    data = [("a", v % 7) for v in range(200)] + [("b", 5), ("b", 5), ("b", None), (None, 1), (None, 3)]
+    df = spark.createDataFrame(data, "g string, v int")
+    got = dense_rank_by(df, "g", "v", "r", partitions=partitions)
+    want = df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
