@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions import canonical_segment, safe_ratio, strip_spaces
@@ -198,10 +198,15 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
         if m in MEASURES:
             out.append(MEASURES[m].value().alias(m))
         else:
+            # The share's denominator: sales of the same cell with one attribute
+            # removed, aggregated separately and joined back by the remaining
+            # keys (a window would hold each such group in one task).
             removed, scale = SHARE_MEASURES[m]
             part = [b for b in by if b != removed]
-            w = Window.partitionBy(*part) if part else Window.partitionBy()
-            out.append(safe_ratio(F.col("total_sales"), F.sum("total_sales").over(w), scale=scale).alias(m))
+            totals = grouped.groupBy(*part).agg(F.sum("total_sales").alias(f"_whole_{m}")) if part \
+                else grouped.agg(F.sum("total_sales").alias(f"_whole_{m}"))
+            grouped = join_on_keys(grouped, totals, part)
+            out.append(safe_ratio(F.col("total_sales"), F.col(f"_whole_{m}"), scale=scale).alias(m))
     return grouped.select(*out)
 
 

@@ -160,3 +160,12 @@ def test_city_category_matrix_matches_grouped_sales(spark):
              .groupBy("city", "category").agg(F.sum("sales_amount").alias("s")))
     expected = {(r["city"], r["category"]): r["s"] for r in brute.collect() if r["s"] is not None}
     assert cells == expected
+
+
+def test_share_measures_in_evaluate(star):
+    rows = by(measures.evaluate(star, ["total_sales", "sales_intensity", "category_mix_pct"],
+                                by=["region", "category"]), "region", "category")
+    assert round(rows[("North", "Tools")]["sales_intensity"], 4) == 0.4152
+    assert round(rows[("South", "Games")]["category_mix_pct"], 2) == 29.82
+    whole = measures.evaluate(star, ["category_mix_pct"], by=["category"]).collect()
+    assert abs(sum(r["category_mix_pct"] for r in whole) - 100) < 1e-9
