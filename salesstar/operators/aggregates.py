@@ -60,3 +60,19 @@ def join_on_keys(left: DataFrame, right: DataFrame, by) -> DataFrame:
         c = left[b].eqNullSafe(r[f"_r_{b}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, "left").drop(*[f"_r_{b}" for b in by])
+
+
+def sums_by_key(fact: DataFrame, key: str, sums: dict) -> DataFrame:
+    """Per value of ``key`` (nulls included): the sums ``{name: column}``.
+
+    Used before joining a dimension whose size is not bounded: the fact is
+    collapsed to one row per key (after per-task partial aggregation), the
+    result is already partitioned by the join key, and only the dimension
+    side of the join is shuffled.
+    """
+    return fact.groupBy(key).agg(*[F.sum(col).alias(name) for name, col in sums.items()])
+
+
+def resum(name: str, dtype: str = "decimal(22,2)") -> Column:
+    """Sum of per-key partial sums, typed as a single-level sum of the original column."""
+    return F.sum(name).cast(dtype).alias(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import pct_change, round_div, round_pct, safe_ratio, ship_speed_bucket, strip_spaces
-from salesstar.operators.aggregates import order_level_aggregate
+from salesstar.operators.aggregates import order_level_aggregate, resum, sums_by_key
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.sqltext import exact_round
@@ -247,9 +247,9 @@ FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP B
 
 def sales_by_region(star: Star) -> DataFrame:
     """Sales per customer region, largest first; unmatched rows under null."""
-    fact = star.fact.select("customer_key", "sales_amount")
-    return (with_customer(star, fact, ("region",), how="left")
-            .groupBy("region").agg(F.sum("sales_amount").alias("total_sales"))
+    per_customer = sums_by_key(star.fact, "customer_key", {"total_sales": F.col("sales_amount")})
+    return (with_customer(star, per_customer, ("region",), how="left")
+            .groupBy("region").agg(resum("total_sales"))
             .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("region")))
 
 
@@ -261,9 +261,9 @@ FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_key = c.customer_key GR
 
 def sales_by_category(star: Star) -> DataFrame:
     """Sales per product category and its percentage of all selected sales."""
-    fact = star.fact.select("product_key", "sales_amount")
-    cats = (with_product(star, fact, ("category",), how="left")
-            .groupBy("category").agg(F.sum("sales_amount").alias("total_sales")))
+    per_product = sums_by_key(star.fact, "product_key", {"total_sales": F.col("sales_amount")})
+    cats = (with_product(star, per_product, ("category",), how="left")
+            .groupBy("category").agg(resum("total_sales")))
     both = attach_totals(cats, F.sum("total_sales").alias("_all"))
     return both.select("category", "total_sales",
                        safe_ratio(F.col("total_sales"), F.col("_all"), scale=100.0).alias("pct_of_total"))

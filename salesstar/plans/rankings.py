@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import margin_band, round_pct, safe_ratio
+from salesstar.operators.aggregates import resum, sums_by_key
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import with_customer, with_product
 from salesstar.operators.ranking import dense_rank_by
@@ -20,18 +21,23 @@ from salesstar.plans.sqltext import exact_round
 from salesstar.star import Star
 
 
-def _by_category_name(star: Star, *aggs) -> DataFrame:
-    fact = star.fact.select("product_key", "sales_amount", "profit", "quantity")
-    rows = with_product(star, fact, ("category", "product_name"))
-    return rows.groupBy("category", "product_name").agg(*aggs)
+def _per_product(star: Star) -> DataFrame:
+    return sums_by_key(star.fact, "product_key", {"_sales": F.col("sales_amount"), "_profit": F.col("profit"),
+                                                  "_units": F.col("quantity")})
+
+
+def _by_category_name(star: Star, how: str = "inner", attrs=("category", "product_name")) -> DataFrame:
+    """Sales, profit and units per (category, product name), aggregated per
+    product key before the product join."""
+    rows = with_product(star, _per_product(star), attrs, how=how)
+    return rows.groupBy(*attrs).agg(resum("_sales").alias("total_sales"), resum("_profit").alias("total_profit"),
+                                    resum("_units", "bigint").alias("units_sold"))
 
 
 def top_products_per_category(star: Star, n: int = 5) -> DataFrame:
     """The top ``n`` product names by revenue in each category; ties share a
     rank and leave gaps, so more than ``n`` rows can appear on ties."""
-    agg = _by_category_name(star, F.sum("sales_amount").alias("total_revenue"),
-                            F.sum("profit").alias("total_profit"),
-                            F.sum("quantity").alias("units_sold"))
+    agg = _by_category_name(star).withColumnRenamed("total_sales", "total_revenue")
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_revenue"))
     return (agg.withColumn("revenue_rank", F.rank().over(w))
             .where(F.col("revenue_rank") <= n)
@@ -53,7 +59,7 @@ def product_sales_rank(star: Star, top: int = 5) -> DataFrame:
     Every name is ranked, so a category's names are never sorted in a single
     task: the ranks come from a range-partitioned distributed dense rank.
     """
-    agg = _by_category_name(star, F.sum("sales_amount").alias("total_sales"))
+    agg = _by_category_name(star).select("category", "product_name", "total_sales")
     ranked = dense_rank_by(agg, "category", "total_sales", "sales_rank")
     return ranked.select("category", "product_name", "total_sales", "sales_rank",
                          (F.col("sales_rank") <= top).cast("int").alias("is_top5"))
@@ -71,7 +77,7 @@ SELECT category, product_name, total_sales, sales_rank, CASE WHEN sales_rank <=
 def top_n_sales(star: Star, n: int = 10) -> DataFrame:
     """Per category, the combined sales of its ``n`` best product names,
     every name tied at the cut included."""
-    agg = _by_category_name(star, F.sum("sales_amount").alias("total_sales"))
+    agg = _by_category_name(star).select("category", "product_name", "total_sales")
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_sales"))
     return (agg.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n)
             .groupBy("category").agg(F.sum("total_sales").alias("top_n_sales")))
@@ -90,10 +96,7 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` best-selling (product name, category) groups with profit,
     unrounded margin and a Green / Yellow / Red margin band.  Fact rows with
     an unmatched product form one group with null name and category."""
-    fact = star.fact.select("product_key", "sales_amount", "profit")
-    rows = with_product(star, fact, ("product_name", "category"), how="left")
-    agg = rows.groupBy("product_name", "category").agg(F.sum("sales_amount").alias("total_sales"),
-                                                       F.sum("profit").alias("total_profit"))
+    agg = _by_category_name(star, how="left", attrs=("product_name", "category"))
     margin = safe_ratio(F.col("total_profit"), F.col("total_sales"), scale=100.0)
     return (agg.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("product_name"),
                         F.asc_nulls_last("category")).limit(n)
@@ -149,9 +152,7 @@ WHERE t.sales_rank <= 10
 
 def profit_status_by_product(star: Star) -> DataFrame:
     """Total profit per product name with a Profitable / Loss status."""
-    fact = star.fact.select("product_key", "profit")
-    agg = (with_product(star, fact, ("product_name",))
-           .groupBy("product_name").agg(F.sum("profit").alias("total_profit")))
+    agg = _by_category_name(star, attrs=("product_name",))
     return agg.select("product_name", "total_profit",
                       F.when(F.coalesce(F.col("total_profit"), F.lit(0)) >= 0, "Profitable")
                       .otherwise("Loss").alias("profit_status"))
