@@ -35,16 +35,26 @@ def split_valid(df: DataFrame, table: str):
     return valid, rejected
 
 
-def load_star(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_star(spark: SparkSession, source: str, target: str, source_format: str = "parquet",
+              file_names: dict | None = None) -> DataFrame:
     """Load the five delivered sources into ``target``.
 
-    Valid rows are written unchanged (the fact partitioned by order year),
-    invalid rows to ``target/_quarantine/{table}``.  Returns one row per
-    source with loaded and rejected row counts, read from the written tables.
+    Sources are ``{source}/{table}.parquet`` (typed) or, with
+    ``source_format="csv"``, ``{source}/{table}.csv`` text files (names can
+    be overridden per table with ``file_names``).  Valid rows are written
+    unchanged (the fact partitioned by order year), invalid rows to
+    ``target/_quarantine/{table}`` with their failing columns.  Returns one
+    row per source with loaded and rejected row counts, read from the
+    written tables.
     """
+    from salesstar.sources.csv import load_csv
     counts = []
     for table in LOAD_ORDER:
-        valid, rejected = split_valid(read_source(spark, source, table), table)
+        if source_format == "csv":
+            name = (file_names or {}).get(table, f"{table}.csv")
+            valid, rejected = load_csv(spark, f"{source.rstrip('/')}/{name}", table)
+        else:
+            valid, rejected = split_valid(read_source(spark, source, table), table)
         if table == "fact_sales":
             loaded_path = write_fact(valid, target)
         else:
