@@ -327,9 +327,11 @@ def feed_schema_rejects(spark: SparkSession, path: str) -> DataFrame:
 def ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine rejected feed lines and write the merged fact; returns the stored fact."""
     root = run_folder(spark, "ingest_sales_feed")
-    raw = read_feed(spark, path)
-    write_table(feed.feed_schema_rejects(raw), f"{root}/{loading.QUARANTINE}", "fact_sales_feed")
-    write_fact(feed.merge_feed(read_star(spark, path), raw), root)
+    staged = spark.read.parquet(write_table(feed.staged_feed(read_feed(spark, path)), f"{root}/_staging",
+                                            "fact_sales_feed"))
+    write_table(feed.rejects_from_staged(staged), f"{root}/{loading.QUARANTINE}", "fact_sales_feed")
+    valid = staged.where("size(bad_columns) = 0").drop("bad_columns")
+    write_fact(feed.merge_valid_lines(read_star(spark, path), valid), root)
     return spark.read.parquet(f"{root}/fact_sales").drop("order_year")
 
 

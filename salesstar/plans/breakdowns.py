@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import pct_change, round_div, round_pct, safe_ratio, ship_speed_bucket, strip_spaces
-from salesstar.operators.aggregates import order_level_aggregate, resum, sums_by_key
+from salesstar.operators.aggregates import (distinct_count, join_on_keys, order_level_aggregate, resum,
+                                            sums_by_key)
 from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.sqltext import exact_round
@@ -71,17 +72,31 @@ FROM r, a
 def segment_rollup(star: Star) -> DataFrame:
     """Orders, customers, sales, profit, margin and revenue per customer by
     (segment, region), with segment subtotals and a grand total
-    (``grouping_level`` 0, 1 and 2)."""
+    (``grouping_level`` 0, 1 and 2).
+
+    Each joined row is emitted once per grouping level (three rows), and the
+    exact distinct counts are taken in two levels - per (level keys, order)
+    and per (level keys, customer) - rather than by ``rollup`` with two
+    ``count(DISTINCT)``, which would copy every row once per level and again
+    per distinct column.
+    """
     fact = star.fact.select("customer_key", "order_id", "sales_amount", "profit")
     rows = with_customer(star, fact, ("segment", "region"))
-    agg = (rows.rollup("segment", "region")
-           .agg(F.count_distinct("order_id").alias("orders"),
-                F.count_distinct("customer_key").alias("unique_customers"),
-                F.sum("sales_amount").alias("total_sales"),
-                F.sum("profit").alias("total_profit"),
-                (F.grouping("segment") + F.grouping("region")).cast("int").alias("grouping_level")))
+    no_text = F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(F.col("segment"), F.col("region"), F.lit(0).alias("grouping_level")),
+        F.struct(F.col("segment"), no_text.alias("region"), F.lit(1).alias("grouping_level")),
+        F.struct(no_text.alias("segment"), no_text.alias("region"), F.lit(2).alias("grouping_level")))
+    expanded = rows.select(F.inline(levels), "order_id", "customer_key", "sales_amount", "profit")
+    keys = ["segment", "region", "grouping_level"]
+    orders = order_level_aggregate(expanded, keys, {}, {"total_sales": F.col("sales_amount"),
+                                                        "total_profit": F.col("profit")})
+    customers = distinct_count(expanded, keys, "customer_key", "unique_customers")
+    agg = join_on_keys(orders, customers, keys).withColumn(
+        "unique_customers", F.coalesce(F.col("unique_customers"), F.lit(0)).cast("long"))
     return agg.select(
-        "segment", "region", "grouping_level", "orders", "unique_customers", "total_sales", "total_profit",
+        "segment", "region", "grouping_level", F.col("total_orders").alias("orders"), "unique_customers",
+        "total_sales", "total_profit",
         round_pct(F.col("total_profit"), F.col("total_sales"), 2).alias("profit_margin_pct"),
         F.when(F.col("unique_customers") == 0, F.lit(0.0))
         .otherwise(round_div(F.col("total_sales"), F.col("unique_customers"), 2)).alias("revenue_per_customer"),

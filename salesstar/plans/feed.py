@@ -61,7 +61,24 @@ def merge_feed(star: Star, feed: DataFrame) -> DataFrame:
     by that single line; new order ids are added.  Merging the same feed
     into the result again changes nothing.
     """
-    winners = latest_per_order(valid_lines(feed)).select(*FACT_NAMES)
+    return merge_valid_lines(star, valid_lines(feed))
+
+
+def staged_feed(feed: DataFrame) -> DataFrame:
+    """Every feed line parsed once: typed fields, arrival columns and
+    ``bad_columns`` (empty for a valid line).  Written as a staging table,
+    it feeds both the quarantine and the merge without parsing twice."""
+    return parse_feed(feed).withColumnRenamed("_bad", "bad_columns")
+
+
+def rejects_from_staged(staged: DataFrame) -> DataFrame:
+    return (staged.where(F.size("bad_columns") > 0)
+            .select("file_name", "line_no", "received_at", "bad_columns").dropDuplicates(list(LINE_ID)))
+
+
+def merge_valid_lines(star: Star, valid: DataFrame) -> DataFrame:
+    """The fact after upserting typed valid feed lines (see :func:`merge_feed`)."""
+    winners = latest_per_order(valid).select(*FACT_NAMES)
     ids = winners.select(F.col("order_id").alias("_oid"))
     # The winners hold one row per order id of the feed; they are joined by
     # shuffle unless the feed is small enough to broadcast.
