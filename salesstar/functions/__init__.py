@@ -7,12 +7,12 @@ from salesstar.functions.numeric import (
 )
 from salesstar.functions.dates import key_to_date, date_to_key, add_days_to_key
 from salesstar.functions.flags import (
-    risk_flag, margin_pct, ship_speed_bucket, margin_band, RISK_FLAGS,
+    risk_flag, margin_pct, ship_speed_bucket, margin_band, line_amounts, RISK_FLAGS,
 )
 
 __all__ = [
     "strip_spaces", "canonical_segment", "CANONICAL_SEGMENTS",
     "safe_ratio", "pct_change", "round_pct", "round_div", "share_pct", "to_double",
     "key_to_date", "date_to_key", "add_days_to_key",
-    "risk_flag", "margin_pct", "ship_speed_bucket", "margin_band", "RISK_FLAGS",
+    "risk_flag", "margin_pct", "ship_speed_bucket", "margin_band", "line_amounts", "RISK_FLAGS",
 ]

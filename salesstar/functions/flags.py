@@ -51,3 +51,15 @@ def margin_band(margin: Column) -> Column:
     return (F.when(margin > 20, F.lit("Green"))
             .when((margin >= 10) & (margin <= 20), F.lit("Yellow"))
             .otherwise(F.lit("Red")))
+
+
+def line_amounts(cost_ratio: Column, price="unit_price", pct="discount_pct", qty="quantity") -> dict:
+    """The derived money columns of an order line, each rounded to 2 places
+    half away from zero: per-unit discount = price x pct / 100; sales =
+    (price - discount) x quantity; cost = price x quantity x ``cost_ratio``;
+    profit = sales - cost.  Returns ``{column: expression}``."""
+    discount = F.round(F.col(price) * F.col(pct) / F.lit(100), 2).cast("decimal(10,2)")
+    sales = F.round((F.col(price) - discount) * F.col(qty), 2).cast("decimal(12,2)")
+    cost = F.round(F.col(price) * F.col(qty) * cost_ratio, 2).cast("decimal(12,2)")
+    return {"discount_amount": discount, "sales_amount": sales, "cost_amount": cost,
+            "profit": (sales - cost).cast("decimal(12,2)")}

@@ -54,6 +54,30 @@ def region_vs_average(star: Star) -> DataFrame:
     ).orderBy(F.desc_nulls_last("region_sales"), F.asc_nulls_last("region"))
 
 
+def region_vs_average_window(star: Star) -> DataFrame:
+    """The same rows as :func:`region_vs_average`, with the mean of the region
+    totals taken by a window over the (few) aggregated regions instead of a
+    joined one-row total.  Kept as the window formulation of the comparison;
+    the region count bounds the window's single partition."""
+    fact = star.fact.select("customer_key", "order_id", "sales_amount", "profit")
+    regions = (with_customer(star, fact, ("region",)).groupBy("region")
+               .agg(F.sum("sales_amount").alias("region_sales"), F.sum("profit").alias("region_profit"),
+                    F.count_distinct("order_id").alias("total_orders"),
+                    F.sum("sales_amount").alias("_s"), F.count("sales_amount").alias("_n")))
+    everything = Window.partitionBy()
+    with_all = regions.withColumn("_all", F.sum("region_sales").over(everything)) \
+        .withColumn("_regions", F.count(F.lit(1)).over(everything))
+    diff = F.col("region_sales") * F.col("_regions") - F.col("_all")
+    return with_all.select(
+        "region", "region_sales", "region_profit", "total_orders",
+        round_div(F.col("_s"), F.col("_n"), 2).alias("avg_order_value"),
+        (F.col("_all").cast("double") / F.col("_regions")).alias("nat_avg_sales"),
+        round_pct(diff, F.col("_all"), 2).alias("vs_national_avg_pct"),
+        F.when(diff > 0, "Above Average").when(diff < 0, "Below Average").otherwise("At Average")
+        .alias("performance_status"),
+    ).orderBy(F.desc_nulls_last("region_sales"), F.asc_nulls_last("region"))
+
+
 REGION_VS_AVERAGE_SQL = f"""
 WITH r AS (
   SELECT trim(c.region, ' ') AS region, sum(f.sales_amount) AS region_sales, sum(f.profit) AS region_profit,

@@ -124,14 +124,19 @@ FROM dim_product
 """
 
 
+def build_lookup_dim(df: DataFrame, column: str, key: str) -> DataFrame:
+    """A lookup dimension of the distinct non-null labels of ``column``
+    (outer spaces removed, case kept) with surrogate keys 1, 2, ... in
+    code-point order of the label.  Meant for low-cardinality labels: the
+    numbering window runs over the distinct labels in one task."""
+    labels = df.select(strip_spaces(column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return labels.select(F.row_number().over(Window.orderBy(column)).cast("int").alias(key), column)
+
+
 def build_ship_mode_dim(star: Star) -> DataFrame:
     """Ship-mode lookup from the modes in the fact: trimmed, case kept,
     keys 1, 2, ... in code-point order of the label."""
-    modes = (star.fact.select(strip_spaces("ship_mode").alias("ship_mode"))
-             .where(F.col("ship_mode").isNotNull()).distinct())
-    # The distinct labels are few (the window numbers a handful of rows).
-    return modes.select(F.row_number().over(Window.orderBy("ship_mode")).cast("int").alias("ship_mode_key"),
-                        "ship_mode")
+    return build_lookup_dim(star.fact, "ship_mode", "ship_mode_key")
 
 
 BUILD_SHIP_MODE_DIM_SQL = """

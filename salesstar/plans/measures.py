@@ -148,6 +148,14 @@ def select_fact(star: Star, filters: dict | None = None) -> DataFrame:
     return fact
 
 
+def drill_through(star: Star, region: str, filters: dict | None = None) -> DataFrame:
+    """Fact rows of the current selection narrowed to one customer region,
+    as the regional drill-through page sees them."""
+    narrowed = dict(filters or {})
+    narrowed["region"] = [region]
+    return select_fact(star, narrowed)
+
+
 def attach_attributes(star: Star, fact: DataFrame, by, date_role: str = "order", how: str = "left") -> DataFrame:
     """Join the dimensions holding the ``by`` attributes (and only those)."""
     date_attrs = [a for a in by if a in DATE_ATTRS]

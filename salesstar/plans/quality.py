@@ -49,10 +49,14 @@ FROM fact_sales
 """
 
 
+def duplicate_keys(df: DataFrame, keys) -> DataFrame:
+    """Key values found on two or more rows, with ``dupe_count`` (nulls form one group)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dupe_count")).where(F.col("dupe_count") > 1)
+
+
 def duplicate_order_ids(star: Star) -> DataFrame:
     """Order ids on two or more fact rows with their row count (nulls form one group)."""
-    return (star.fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("dupe_count"))
-            .where(F.col("dupe_count") > 1))
+    return duplicate_keys(star.fact, ["order_id"])
 
 
 DUPLICATE_ORDER_IDS_SQL = """

@@ -108,3 +108,25 @@ def test_distributed_dense_rank_equals_window_rank(spark, partitions):
     got = dense_rank_by(df, "g", "v", "r", partitions=partitions)
     want = df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_region_vs_average_forms_agree(odd):
+    a = breakdowns.region_vs_average(odd)
+    b = breakdowns.region_vs_average_window(odd)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_derived_line_amounts_pass_the_line_checks(spark, odd):
+    from salesstar.functions import line_amounts
+    from salesstar.plans.quality import line_amount_check
+    from salesstar.star import Star
+    base = odd.fact.where("unit_price IS NOT NULL AND quantity IS NOT NULL")
+    derived = base.withColumns(line_amounts(F.lit("0.75").cast("decimal(3,2)")))
+    assert line_amount_check(Star(derived, odd.date, odd.product, odd.customer)).count() == 0
+
+
+def test_drill_through_keeps_only_the_region(odd):
+    from salesstar.plans.measures import drill_through
+    from salesstar.operators.dimensions import with_customer
+    rows = with_customer(odd, drill_through(odd, "North", {"year": [2024]}), ("region",), how="left")
+    assert {r["region"] for r in rows.select("region").distinct().collect()} == {"North"}
