@@ -247,6 +247,10 @@ def approx_frequent_products(spark: SparkSession, path: str) -> DataFrame:
     return approximate.approx_frequent_products(read_star(spark, path))
 
 
+def category_yoy_growth_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return measures.category_yoy_growth_by_year(read_star(spark, path))
+
+
 def region_vs_average_window(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.region_vs_average_window(read_star(spark, path))
 

@@ -181,13 +181,25 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     ``date_role="ship"`` places rows by ship date instead of order date.
     Share measures (``sales_intensity``, ``category_mix_pct``) divide a
     cell's sales by the sum over the grouping without region (respectively
-    category), within the selection.
+    category), within the selection.  Time measures (prior year / month,
+    year / quarter to date, running total and growth) are computed by
+    :mod:`salesstar.plans.time_measures` and joined on the grouping keys.
     """
+    from salesstar.plans.time_measures import TIME_MEASURES, time_measures
     by = list(by)
     measures = list(measures)
     for m in measures:
-        if m not in MEASURES and m not in SHARE_MEASURES:
+        if m not in MEASURES and m not in SHARE_MEASURES and m not in TIME_MEASURES:
             raise ValueError(f"unknown measure {m!r}")
+    timed = [m for m in measures if m in TIME_MEASURES]
+    if timed:
+        others = [m for m in measures if m not in TIME_MEASURES]
+        result = time_measures(star, timed, by, filters, date_role)
+        if not others:
+            return result
+        rest = evaluate(star, others, by, filters, date_role, high_discount_above, late_above)
+        return join_on_keys(result, rest, by).select(*by, *measures) if by else \
+            join_on_keys(result, rest, []).select(*measures)
     base = _base_aggregates(high_discount_above, late_above)
     needed = []
     for m in measures:
@@ -280,3 +292,26 @@ def evaluate_measures(star: Star, measures=CORE_MEASURES + ("profit_status", "la
                       by=("region", "category"), filters: dict | None = None) -> DataFrame:
     """A report visual's request: the given measures by ``by`` under ``filters``."""
     return evaluate(star, measures, by=by, filters=filters)
+
+
+def category_yoy_growth_by_year(star: Star) -> DataFrame:
+    """Per product category and order year: sales, the prior year's sales and
+    year-over-year growth (unrounded; 0 on a missing or zero base, -100 when
+    only the prior year sold).  Unmatched products fall under a null category."""
+    return evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct"], by=["category", "year"])
+
+
+CATEGORY_YOY_GROWTH_BY_YEAR_SQL = """
+WITH s AS (SELECT trim(p.category, ' ') AS category, d.year, sum(f.sales_amount) AS total
+           FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+           LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
+firsts AS (SELECT category, min(year) AS first_year FROM s GROUP BY 1),
+grid AS (SELECT k.category, y.year FROM firsts k JOIN (SELECT DISTINCT year FROM dim_date) y
+         ON y.year >= k.first_year)
+SELECT g.category, g.year, a.total AS total_sales, b.total AS sales_py,
+       CASE WHEN coalesce(b.total, 0) = 0 THEN 0.0 ELSE (coalesce(a.total, 0) - b.total) / b.total * 100 END
+         AS yoy_growth_pct
+FROM grid g LEFT JOIN s a ON a.category IS NOT DISTINCT FROM g.category AND a.year = g.year
+LEFT JOIN s b ON b.category IS NOT DISTINCT FROM g.category AND b.year = g.year - 1
+WHERE a.total IS NOT NULL OR b.total IS NOT NULL
+"""
