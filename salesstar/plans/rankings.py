@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import margin_band, round_pct, safe_ratio
 from salesstar.operators.aggregates import resum, sums_by_key
-from salesstar.operators.calendar import attach_totals
 from salesstar.operators.dimensions import with_customer, with_product
 from salesstar.operators.ranking import dense_rank_by
 from salesstar.plans.sqltext import exact_round

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import safe_ratio, strip_spaces
 from salesstar.operators.aggregates import order_level_aggregate
-from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
+from salesstar.operators.dimensions import semi_join, with_date, with_product
 from salesstar.star import Star
 
 DEFAULT_AS_OF = _dt.date(2026, 1, 15)
