@@ -2,7 +2,7 @@
 
 * :func:`start_current_lines` keeps a *current* table of order lines, one per
   order id (the line received last wins), and optionally the daily sales
-  totals derived from it.  Each micro-batch is upserted with
+  totals, maintained from per-batch deltas (replaced lines out, new lines in).  Each micro-batch is upserted with
   ``foreachBatch``: the batch's winners meet only the stored rows of the
   hash buckets they touch, the merged buckets are checkpointed (cutting the
   lineage to the files being replaced) and written back with dynamic
@@ -58,11 +58,15 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quarantine: str, batch_id: int,
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int = 64, deltas: str | None = None) -> DataFrame:
     """Merge one micro-batch of raw feed lines into the current-lines table.
 
     Rejected lines go to ``quarantine/batch=<id>`` (replaced on replay).
-    Returns the batch's winning lines.
+    With ``deltas``, the batch's change to the daily totals (its new winning
+    lines in, the lines they replace out) is stored as ``deltas/batch=<id>``
+    *before* the current table changes; a replay of the batch finds it and
+    does not recompute it from the already updated table.  Returns the
+    batch's winning lines.
     """
     parsed = parse_feed(batch)
     rejected = parsed.where(F.size("_bad") > 0).select(*LINE_ID, "received_at",
@@ -77,14 +81,49 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quaranti
         merged = latest_per_order(stored.unionByName(winners.select(*stored.columns)))
         merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
     else:
+        stored = None
         merged = winners
     # Checkpointing cuts the lineage to the stored buckets about to be replaced.
     merged = merged.checkpoint()
+    delta_path = f"{deltas}/batch={batch_id}" if deltas else None
+    if delta_path and not _table_exists(spark, delta_path):
+        ids = winners.select("order_id")
+        new = merged.join(ids, "order_id", "left_semi")
+        old = stored.join(ids, "order_id", "left_semi") if stored is not None else None
+        write_table(daily_delta(new, old), deltas, f"batch={batch_id}")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(current))
     return winners
 
 
+def _day_contributions(lines: DataFrame, sign: int) -> DataFrame:
+    dated = lines.withColumn("order_date", key_to_date("order_date_key")).where(F.col("order_date").isNotNull())
+    return dated.select("order_date", F.lit(sign).cast("long").alias("lines"),
+                        (F.col("sales_amount") * sign).alias("total_sales"),
+                        (F.col("profit") * sign).alias("total_profit"))
+
+
+def daily_delta(new_lines: DataFrame, old_lines: DataFrame | None) -> DataFrame:
+    """Per order date, the change in lines, sales and profit when ``old_lines``
+    are replaced by ``new_lines`` in the current table."""
+    parts = _day_contributions(new_lines, 1)
+    if old_lines is not None:
+        parts = parts.unionByName(_day_contributions(old_lines, -1))
+    return parts.groupBy("order_date").agg(F.sum("lines").alias("lines"),
+                                           F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"),
+                                           F.sum("total_profit").cast("decimal(22,2)").alias("total_profit"))
+
+
+def daily_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
+    """Daily totals as the sum of every batch's stored delta (dates whose
+    lines cancel out are left out)."""
+    d = spark.read.parquet(deltas)
+    return (d.groupBy("order_date").agg(F.sum("lines").cast("long").alias("lines"),
+                                        F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"),
+                                        F.sum("total_profit").cast("decimal(22,2)").alias("total_profit"))
+            .where(F.col("lines") != 0))
+
+
 def current_lines(spark: SparkSession, current: str) -> DataFrame:
     """The current table: one row per order id with its fifteen fields and arrival time."""
     return spark.read.parquet(current).select(*CURRENT_COLUMNS)
@@ -102,15 +141,18 @@ def start_current_lines(spark: SparkSession, stream: DataFrame, root: str, check
                         daily: bool = False, buckets: int = 64, available_now: bool = True):
     """Start the upserting stream; tables live under ``root``:
     ``current`` (bucketed by order id), ``_quarantine`` and, with ``daily``,
-    ``daily_sales`` rewritten after every batch from the current table."""
+    ``daily_sales`` rewritten after every batch from the per-batch deltas."""
     current = f"{root}/current"
     quarantine = f"{root}/_quarantine"
 
+    deltas = f"{root}/_daily_deltas" if daily else None
+
     def each_batch(batch: DataFrame, batch_id: int):
-        upsert_current(spark, batch, current, quarantine, batch_id, buckets)
+        upsert_current(spark, batch, current, quarantine, batch_id, buckets, deltas)
         if daily:
-            totals = daily_sales(current_lines(spark, current)).checkpoint()
-            write_table(totals, root, "daily_sales")
+            # The deltas hold at most one row per date and batch: summing them
+            # all stays small, unlike re-aggregating the current table.
+            write_table(daily_from_deltas(spark, deltas).checkpoint(), root, "daily_sales")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -69,3 +69,21 @@ def test_streams_survive_restart(spark, scratch):
     assert rows(spark.read.parquet(f"{scratch}/files/file_counts"), count_cols) == \
         rows(fs.file_counts(batch), count_cols)
     assert len(table) > 0
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "fact_sales_feed.parquet"))
+    files = sorted(r[0] for r in feed.select("file_name").distinct().collect())
+    first = feed.where(feed.file_name.isin(files[: len(files) // 2]))
+    second = feed.where(~feed.file_name.isin(files[: len(files) // 2]))
+    cur, quar, deltas = f"{scratch}/current", f"{scratch}/q", f"{scratch}/deltas"
+    fs.upsert_current(spark, first, cur, quar, 0, buckets=8, deltas=deltas)
+    fs.upsert_current(spark, second, cur, quar, 1, buckets=8, deltas=deltas)
+    cols = ["order_date", "lines", "total_sales", "total_profit"]
+    once_daily = rows(fs.daily_from_deltas(spark, deltas), cols)
+    once_current = rows(fs.current_lines(spark, cur), fs.CURRENT_COLUMNS)
+    # The same batch again, as after a failure before its commit was recorded.
+    fs.upsert_current(spark, second, cur, quar, 1, buckets=8, deltas=deltas)
+    assert rows(fs.daily_from_deltas(spark, deltas), cols) == once_daily
+    assert rows(fs.current_lines(spark, cur), fs.CURRENT_COLUMNS) == once_current
+    assert once_daily == rows(fs.daily_sales(fs.current_lines(spark, cur)), cols)
