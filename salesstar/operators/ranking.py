@@ -22,11 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesstar.session import checkpoint_root
+
 
 def dense_rank_by(df: DataFrame, group: str, value: str, name: str, descending: bool = True,
                   partitions: int | None = None) -> DataFrame:
     """``df`` with ``name``: the dense rank of ``value`` within ``group``
     (1 for the largest when ``descending``; nulls rank last)."""
+    checkpoint_root(df.sparkSession)
     order: Column = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = (df.select(group, value).distinct()

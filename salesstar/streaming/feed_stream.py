@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from salesstar.functions import key_to_date, risk_flag
 from salesstar.plans.feed import (FACT_NAMES, FEED_WINNERS_SQL, LINE_ID, _feed_checks_sql, _typed_feed_sql,
                                   latest_per_order, parse_feed)
+from salesstar.session import checkpoint_root
 from salesstar.sources.store import write_table
 
 FEED_SCHEMA = T.StructType(
@@ -68,6 +69,7 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quaranti
     does not recompute it from the already updated table.  Returns the
     batch's winning lines.
     """
+    checkpoint_root(spark)
     parsed = parse_feed(batch)
     rejected = parsed.where(F.size("_bad") > 0).select(*LINE_ID, "received_at",
                                                        F.col("_bad").alias("bad_columns"))
