@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.functions import margin_band, round_pct, safe_ratio
+from salesstar.functions import margin_band, round_pct, safe_ratio, strip_spaces
 from salesstar.operators.aggregates import resum, sums_by_key
 from salesstar.operators.dimensions import with_customer, with_product
 from salesstar.operators.ranking import dense_rank_by
@@ -128,7 +128,12 @@ def customer_concentration(star: Star, n: int = 10) -> DataFrame:
                         .alias("_cum"))
     grand = F.broadcast(fact.agg(F.sum("sales_amount").alias("_all")).withColumn("_one", F.lit(1)))
     with_total = ranked.withColumn("_one", F.lit(1)).join(grand, "_one")
-    named = with_customer(star, with_total, ("customer_name",), how="left")
+    # Only the n listed customers are looked up: the n keys (bounded by n) are
+    # broadcast into a semi-join, so a large customer table is filtered, not shuffled.
+    listed = F.broadcast(top.select(F.col("customer_key").alias("_ck")))
+    names = (star.customer.join(listed, star.customer["customer_key"] == listed["_ck"], "left_semi")
+             .select(F.col("customer_key").alias("_nk"), strip_spaces("customer_name").alias("customer_name")))
+    named = with_total.join(F.broadcast(names), with_total["customer_key"] == names["_nk"], "left")
     return named.select(
         "sales_rank", "customer_key", "customer_name", "total_sales",
         round_pct(F.col("total_sales"), F.col("_all"), 2, on_zero=0.0).alias("share_pct"),
