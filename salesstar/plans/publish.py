@@ -84,6 +84,13 @@ JOIN dim_customer c ON f.customer_key = c.customer_key
 """
 
 
+def register_views(star: Star) -> None:
+    """Register the two published row-level views over the (lazy) star, so
+    SQL can query ``v_sales_risk_flags`` and ``v_executive_summary``."""
+    sales_risk_flags(star).createOrReplaceTempView("v_sales_risk_flags")
+    executive_summary(star).createOrReplaceTempView("v_executive_summary")
+
+
 def risk_preview(star: Star, n: int = 10) -> DataFrame:
     """The first ``n`` risk-view rows by flag text (alphabetical), then order id."""
     view = sales_risk_flags(star)

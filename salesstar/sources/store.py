@@ -70,3 +70,33 @@ def publish_view(spark: SparkSession, df: DataFrame, root: str, name: str, view:
     if view:
         stored.createOrReplaceTempView(view)
     return stored
+
+
+def write_star_tables(spark: SparkSession, star: Star, database: str, location: str | None = None) -> list:
+    """Write the star as catalog tables of ``database`` (created if missing,
+    optionally at ``location``), replacing earlier contents; the fact is
+    partitioned by order year.  Returns the qualified table names."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    tables = {"dim_product": star.product, "dim_customer": star.customer, "dim_date": star.date,
+              "dim_ship_mode": star.ship_mode, "fact_sales": with_order_year(star.fact)}
+    names = []
+    for name, df in tables.items():
+        if df is None:
+            continue
+        writer = df.write.mode("overwrite").format("parquet")
+        if name == "fact_sales":
+            writer = writer.partitionBy(PARTITION_COLUMN)
+        writer.saveAsTable(f"{database}.{name}")
+        names.append(f"{database}.{name}")
+    return names
+
+
+def read_star_tables(spark: SparkSession, database: str, small_dimensions=BOUNDED_DIMENSIONS) -> Star:
+    """Read a star written by :func:`write_star_tables`."""
+    def table(name):
+        return spark.table(f"{database}.{name}")
+
+    return Star(fact=table("fact_sales"), date=table("dim_date"), product=table("dim_product"),
+                customer=table("dim_customer"), ship_mode=table("dim_ship_mode"),
+                small_dimensions=frozenset(small_dimensions))

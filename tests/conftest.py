@@ -13,7 +13,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="salesstar-tests")
+    warehouse = tempfile.mkdtemp(prefix="salesstar-test-warehouse-")
+    session = build_session("local[*]", shuffle_partitions=8, app_name="salesstar-tests",
+                            extra={"spark.sql.warehouse.dir": warehouse})
     sc = session.sparkContext
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesstar-test-checkpoints-"))
