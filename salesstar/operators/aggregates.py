@@ -48,8 +48,12 @@ def distinct_count(df: DataFrame, by, column: str, name: str) -> DataFrame:
     return pairs.groupBy(*by).agg(F.count(F.lit(1)).alias(name)) if by else pairs.agg(F.count(F.lit(1)).alias(name))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, by) -> DataFrame:
-    """Join two per-group results on their (nullable) group keys."""
+def join_on_keys(left: DataFrame, right: DataFrame, by, how: str = "left") -> DataFrame:
+    """Join two per-group results on their (nullable) group keys.
+
+    ``how="full"`` keeps groups found on either side, with the keys taken
+    from whichever side has them.
+    """
     by = list(by)
     if not by:
         return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one") \
@@ -59,7 +63,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, by) -> DataFrame:
     for b in by:
         c = left[b].eqNullSafe(r[f"_r_{b}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{b}" for b in by])
+    joined = left.join(r, cond, how)
+    if how == "full":
+        rest = [c for c in joined.columns if c not in by and not c.startswith("_r_")]
+        return joined.select(*[F.coalesce(left[b], r[f"_r_{b}"]).alias(b) for b in by], *rest)
+    return joined.drop(*[f"_r_{b}" for b in by])
 
 
 def sums_by_key(fact: DataFrame, key: str, sums: dict) -> DataFrame:

@@ -193,12 +193,16 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
             raise ValueError(f"unknown measure {m!r}")
     timed = [m for m in measures if m in TIME_MEASURES]
     if timed:
-        others = [m for m in measures if m not in TIME_MEASURES]
+        # Sales of the cell itself come with the time measures: placed on the
+        # calendar, like the comparisons made with them.
+        timed = [m for m in measures if m in TIME_MEASURES or m == "total_sales"]
+        others = [m for m in measures if m not in timed]
         result = time_measures(star, timed, by, filters, date_role)
         if not others:
             return result
         rest = evaluate(star, others, by, filters, date_role, high_discount_above, late_above)
-        return join_on_keys(result, rest, by).select(*by, *measures) if by else \
+        # Groups with only ordinary values or only time values both stay.
+        return join_on_keys(result, rest, by, how="full").select(*by, *measures) if by else \
             join_on_keys(result, rest, []).select(*measures)
     base = _base_aggregates(high_discount_above, late_above)
     needed = []

@@ -66,3 +66,9 @@ def test_agrees_with_monthly_queries(spark, dataset):
     got = measures.evaluate(star, ["total_sales", "sales_running_total"], by=["category", "year", "month"])
     want = trends.running_total_by_category_month(star)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_mixed_measures_keep_groups_without_time_values(star):
+    rows = {r["year"]: r for r in measures.evaluate(star, ["total_orders", "sales_py"], by=["year"]).collect()}
+    assert rows[2023]["total_orders"] == 4 and rows[2023]["sales_py"] is None
+    assert rows[2024]["total_orders"] == 3 and rows[2024]["sales_py"] == Decimal("654.00")
