@@ -117,13 +117,15 @@ CORE_MEASURES = ("total_sales", "total_profit", "total_orders", "total_units_sol
 SHARE_MEASURES = {"sales_intensity": ("region", 1.0), "category_mix_pct": ("category", 100.0)}
 
 
-def select_fact(star: Star, filters: dict | None = None) -> DataFrame:
+def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_date_key") -> DataFrame:
     """Fact rows inside a slicer selection ``{attribute: [values]}``.
 
     Values of one attribute are alternatives, attributes must all hold, an
     empty list does not filter.  Dimension text is compared cleansed; a fact
     row with a null or unmatched key fails every non-empty filter on that
-    dimension.  Filters become left-semi joins, so the fact keeps its columns.
+    dimension.  Date attributes select through ``date_key`` (the order date
+    by default, or ``ship_date_key``).  Filters become left-semi joins, so
+    the fact keeps its columns.
     """
     fact = star.fact
     for attr, values in (filters or {}).items():
@@ -131,10 +133,10 @@ def select_fact(star: Star, filters: dict | None = None) -> DataFrame:
         if not values:
             continue
         if attr in DATE_ATTRS:
-            if attr == "year" and "order_year" in fact.columns:
+            if attr == "year" and date_key == "order_date_key" and "order_year" in fact.columns:
                 # A stored fact partitioned by order year reads only the selected years.
                 fact = fact.where(F.col("order_year").isin(values))
-            fact = semi_join(star, fact, "date", "order_date_key", "date_key", F.col(attr).isin(values))
+            fact = semi_join(star, fact, "date", date_key, "date_key", F.col(attr).isin(values))
         elif attr in PRODUCT_ATTRS:
             fact = semi_join(star, fact, "product", "product_key", "product_key",
                              strip_spaces(attr).isin(values))
@@ -210,7 +212,8 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
         for n in (MEASURES[m].needs if m in MEASURES else ("total_sales",)):
             if n not in needed:
                 needed.append(n)
-    fact = attach_attributes(star, select_fact(star, filters), by, date_role)
+    date_key = "order_date_key" if date_role == "order" else "ship_date_key"
+    fact = attach_attributes(star, select_fact(star, filters, date_key), by, date_role)
     order_counts = [n for n in needed if n in ORDER_COUNTS]
     if len(order_counts) >= 2:
         grouped = _order_level(fact, by, needed, high_discount_above, late_above)

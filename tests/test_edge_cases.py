@@ -169,3 +169,9 @@ def test_share_measures_in_evaluate(star):
     assert round(rows[("South", "Games")]["category_mix_pct"], 2) == 29.82
     whole = measures.evaluate(star, ["category_mix_pct"], by=["category"]).collect()
     assert abs(sum(r["category_mix_pct"] for r in whole) - 100) < 1e-9
+
+
+def test_ship_date_role_filters_by_ship_date(star):
+    by_ship = measures.evaluate(star, ["total_sales"], filters={"year": [2024]}, date_role="ship").collect()[0]
+    by_order = measures.evaluate(star, ["total_sales"], filters={"year": [2024]}).collect()[0]
+    assert by_ship["total_sales"] == Decimal("284.00") and by_order["total_sales"] == Decimal("200.00")
