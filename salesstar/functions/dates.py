@@ -24,3 +24,15 @@ def add_days_to_key(key: Column | str, days: Column | str) -> Column:
     """Key of the date ``days`` after the date of ``key`` (null if the key is not a date)."""
     n = F.col(days) if isinstance(days, str) else days
     return date_to_key(F.date_add(key_to_date(key), n.cast("int")))
+
+
+def keys_in_years(key: Column | str, years) -> Column:
+    """``key`` lies in ``[y0101, y1231]`` for one of ``years``: a range test the
+    Parquet scan can use to skip row groups.  Every day of year ``y`` has its
+    key in that range, so the test never drops a row of those years."""
+    k = F.col(key) if isinstance(key, str) else key
+    cond = None
+    for y in sorted({int(y) for y in years}):
+        c = k.between(y * 10000 + 101, y * 10000 + 1231)
+        cond = c if cond is None else cond | c
+    return cond if cond is not None else F.lit(False)

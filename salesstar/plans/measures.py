@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.functions import canonical_segment, safe_ratio, strip_spaces
+from salesstar.functions import canonical_segment, keys_in_years, safe_ratio, strip_spaces
 from salesstar.operators.aggregates import distinct_count, join_on_keys, order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.star import Star
@@ -133,9 +133,12 @@ def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_
         if not values:
             continue
         if attr in DATE_ATTRS:
-            if attr == "year" and date_key == "order_date_key" and "order_year" in fact.columns:
-                # A stored fact partitioned by order year reads only the selected years.
-                fact = fact.where(F.col("order_year").isin(values))
+            if attr == "year":
+                # A range test on the key lets the scan skip row groups; a
+                # stored fact partitioned by order year reads only those years.
+                fact = fact.where(keys_in_years(date_key, values))
+                if date_key == "order_date_key" and "order_year" in fact.columns:
+                    fact = fact.where(F.col("order_year").isin(values))
             fact = semi_join(star, fact, "date", date_key, "date_key", F.col(attr).isin(values))
         elif attr in PRODUCT_ATTRS:
             fact = semi_join(star, fact, "product", "product_key", "product_key",

@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.functions import safe_ratio, strip_spaces
+from salesstar.functions import keys_in_years, safe_ratio, strip_spaces
 from salesstar.operators.aggregates import order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_date, with_product
 from salesstar.star import Star
@@ -23,7 +23,8 @@ def executive_kpis(star: Star, year: int = 2025) -> DataFrame:
     feeds ``sales_py`` alone.  Growth counts a missing current total as 0 and
     is 0 on a missing or zero prior total; ratios fall back to 0.
     """
-    fact = star.fact.select("order_date_key", "order_id", "sales_amount", "profit")
+    fact = (star.fact.select("order_date_key", "order_id", "sales_amount", "profit")
+            .where(keys_in_years("order_date_key", (year - 1, year))))
     cal = star.date.where(F.col("year").isin(year, year - 1)).select(F.col("date_key").alias("_dk"), "year")
     rows = fact.join(star.small("date", cal), fact["order_date_key"] == F.col("_dk"))
     cur = F.col("year") == year

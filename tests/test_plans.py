@@ -50,3 +50,11 @@ def test_year_selection_prunes_partitions(spark, scratch):
     direct = measures.select_fact(read_star(spark, data_dir("sf0.001")), {"year": [2025]})
     assert df.exceptAll(direct.select(*publish.FACT_COLUMNS)).count() == 0
     assert df.count() == direct.count() > 0
+
+
+def test_year_selection_reaches_the_scan(star):
+    from salesstar.plans import reports
+    for df in (publish.filtered_fact_slice(star, years=(2025,), regions=(), segments=()),
+               reports.executive_kpis(star, 2025)):
+        scans = [line for line in plan(df).splitlines() if "fact_sales" in line and "PushedFilters" in line]
+        assert scans and all("GreaterThanOrEqual(order_date_key" in s for s in scans)
