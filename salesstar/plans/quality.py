@@ -190,14 +190,15 @@ def data_quality_checks(star: Star) -> DataFrame:
              for c, label in (("_sales", ANOMALY_SALES), ("_profit", ANOMALY_PROFIT), ("_ship", ANOMALY_SHIP))]
     report = one.select(F.inline(F.array(*rows)))
 
-    profile = key_profile(star)
-    missing = (profile.where(F.col("subject") != "order_id")
-               .join(_dimension_keys(star), ["subject", "key"], "left_anti"))
-    dupes = (profile.where((F.col("subject") == "order_id") & (F.col("rows") > 1))
-             .groupBy("subject").agg(F.count(F.lit(1)).alias("dupes")))
-    orphans = missing.groupBy("subject").agg(
-        F.count(F.lit(1)).alias("orphans"),
-        F.sum(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
+    # One pass over the key profile: each (subject, key) is looked up among
+    # the tagged dimension keys, then counted per subject.
+    found = _dimension_keys(star).distinct().withColumn("_found", F.lit(True))
+    profile = key_profile(star).join(found, ["subject", "key"], "left")
+    missing = F.col("_found").isNull()
+    per_subject = profile.groupBy("subject").agg(
+        F.count_if((F.col("subject") == "order_id") & (F.col("rows") > 1)).alias("dupes"),
+        F.count_if(missing).alias("orphans"),
+        F.sum(F.when(missing & F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
     # The fixed list of key checks: (check, reported subject, key column, count).
     names = {fk[1]: fk[0] for fk in FOREIGN_KEYS}
     checks = [("duplicate", "order_id", "order_id", "dupes"),
@@ -207,7 +208,7 @@ def data_quality_checks(star: Star) -> DataFrame:
                for k in ("order_date_key", "ship_date_key", "product_key", "customer_key")]
     spark = star.fact.sparkSession
     wanted = spark.createDataFrame(checks, "check string, label string, subject string, measure string")
-    counts = wanted.join(dupes, "subject", "left").join(orphans, "subject", "left")
+    counts = wanted.join(F.broadcast(per_subject), "subject", "left")
     value = (F.when(F.col("measure") == "dupes", F.col("dupes"))
              .when(F.col("measure") == "orphans", F.col("orphans")).otherwise(F.col("violations")))
     counted = counts.select("check", F.col("label").alias("subject"),

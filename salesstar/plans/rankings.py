@@ -117,16 +117,21 @@ FROM t
 def customer_concentration(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` largest customers by sales with their share and cumulative
     share of all sales (2 places, from exact values)."""
-    fact = star.fact.select("customer_key", "sales_amount")
-    per_customer = (fact.where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key").agg(F.sum("sales_amount").alias("total_sales")))
-    top = per_customer.orderBy(F.desc_nulls_last("total_sales"), "customer_key").limit(n)
+    # One aggregate serves both the ranking and the grand total (which also
+    # counts lines without a customer), so the fact is scanned once.
+    per_key = star.fact.groupBy("customer_key").agg(F.sum("sales_amount").alias("total_sales"))
+    # The group of lines without a customer is dropped after taking n + 1
+    # groups (it can hold at most one place), so the filter is not pushed
+    # below the shared aggregate.
+    order = [F.desc_nulls_last("total_sales"), F.asc_nulls_last("customer_key")]
+    top = (per_key.orderBy(*order).limit(n + 1).where(F.col("customer_key").isNotNull())
+           .orderBy(*order).limit(n))
     # The window below runs over the n rows of the top list only.
     w = Window.orderBy(F.desc_nulls_last("total_sales"), "customer_key")
     ranked = top.select("customer_key", "total_sales", F.row_number().over(w).alias("sales_rank"),
                         F.sum("total_sales").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                         .alias("_cum"))
-    grand = F.broadcast(fact.agg(F.sum("sales_amount").alias("_all")).withColumn("_one", F.lit(1)))
+    grand = F.broadcast(per_key.agg(F.sum("total_sales").alias("_all")).withColumn("_one", F.lit(1)))
     with_total = ranked.withColumn("_one", F.lit(1)).join(grand, "_one")
     # Only the n listed customers are looked up: the n keys (bounded by n) are
     # broadcast into a semi-join, so a large customer table is filtered, not shuffled.

@@ -58,3 +58,14 @@ def test_year_selection_reaches_the_scan(star):
                reports.executive_kpis(star, 2025)):
         scans = [line for line in plan(df).splitlines() if "fact_sales" in line and "PushedFilters" in line]
         assert scans and all("GreaterThanOrEqual(order_date_key" in s for s in scans)
+
+
+@pytest.mark.parametrize("name,scans", [("region_vs_average_window", 1), ("customer_concentration", 1),
+                                        ("data_quality_checks", 2), ("fact_anomaly_counts", 1)])
+def test_fact_scans_after_execution(star, name, scans):
+    from salesstar.plans import breakdowns, quality, rankings
+    fn = next(getattr(m, name) for m in (breakdowns, quality, rankings) if hasattr(m, name))
+    df = fn(star)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("fact_sales.parquet") == scans
