@@ -3,8 +3,7 @@
 Tables are Parquet folders ``{root}/{table}``.  The fact is partitioned by
 order year (``order_year``, derived from the order date key), so reports
 filtered on years read only those partitions.  Writes replace a table
-whole through Spark's commit protocol: a job that dies leaves the previous
-contents, and a rerun writes the same tables again.
+whole, so rerunning a stopped job writes the same tables again.
 """
 
 from __future__ import annotations
