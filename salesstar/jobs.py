@@ -348,4 +348,6 @@ def refresh_report_datasets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, path: str) -> DataFrame:
-    return refresh.full_refresh(spark, path, run_folder(spark, "full_refresh"))
+    """Rebuild the star from the delivered tables and the order feed, then
+    the views, quality report and report datasets; returns the manifest."""
+    return refresh.full_refresh(spark, path, run_folder(spark, "full_refresh"), feed=read_feed(spark, path))

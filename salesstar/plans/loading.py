@@ -192,21 +192,33 @@ SELECT {", ".join(FACT_NAMES)} FROM (
 """
 
 
-def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar: bool = True) -> Star:
+def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar: bool = True,
+                 feed: DataFrame | None = None) -> Star:
     """Rebuild a clean star under ``target/star`` from the delivered ``source``.
 
     Steps, each written before the next reads it (stored tables cut the
     lineage, so a lost executor repeats one step, not the whole chain):
-    load and quarantine; deduplicate the fact (null order ids quarantined);
-    cleanse the dimensions; derive the ship-mode dimension from the stored
-    fact; extend the calendar to every date the fact uses.
+    load and quarantine; merge the raw order ``feed`` if given (rejected
+    lines quarantined, latest delivery per order id wins); deduplicate the
+    fact (null order ids quarantined); cleanse the dimensions; derive the
+    ship-mode dimension from the stored fact; extend the calendar to every
+    date the fact uses.
     """
+    from salesstar.plans import feed as feed_plans
     from salesstar.plans.quality import extended_calendar
     base = target.rstrip("/")
     load_star(spark, source, f"{base}/loaded").collect()
     loaded = read_stored_star(spark, f"{base}/loaded")
+    if feed is not None:
+        staged = spark.read.parquet(write_table(feed_plans.staged_feed(feed), f"{base}/_staging",
+                                                "fact_sales_feed"))
+        write_table(feed_plans.rejects_from_staged(staged), f"{base}/{QUARANTINE}", "fact_sales_feed")
+        valid = staged.where(F.size("bad_columns") == 0).drop("bad_columns")
+        write_fact(feed_plans.merge_valid_lines(loaded.with_fact(loaded.fact.drop("order_year")), valid),
+                   f"{base}/merged")
+        loaded = loaded.with_fact(spark.read.parquet(f"{base}/merged/fact_sales"))
     kept, null_ids = deduplicate_fact(loaded)
-    write_table(null_ids, f"{base}/{QUARANTINE}", "fact_sales_null_order_id")
+    write_table(null_ids.select(*FACT_NAMES), f"{base}/{QUARANTINE}", "fact_sales_null_order_id")
     write_fact(kept, f"{base}/star")
     write_table(cleanse_product(loaded.product), f"{base}/star", "dim_product")
     write_table(cleanse_customer(loaded.customer), f"{base}/star", "dim_customer")

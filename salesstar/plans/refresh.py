@@ -51,13 +51,14 @@ def refresh_report_datasets(spark: SparkSession, star: Star, target: str, year:
 
 
 def full_refresh(spark: SparkSession, source: str, target: str, year: int = 2025,
-                 region: str = "North") -> DataFrame:
+                 region: str = "North", feed: DataFrame | None = None) -> DataFrame:
     """Rebuild everything from the delivered sources, in order: the clean
-    star, the quality report, the published views (also registered as
-    ``v_sales_risk_flags`` and ``v_executive_summary``), the daily aggregate
-    and the report datasets.  Returns a manifest of written tables."""
+    star (with the order ``feed`` merged, if given), the quality report, the
+    published views (also registered as ``v_sales_risk_flags`` and
+    ``v_executive_summary``), the daily aggregate and the report datasets.
+    Returns a manifest of written tables."""
     base = target.rstrip("/")
-    star = loading.refresh_star(spark, source, base)
+    star = loading.refresh_star(spark, source, base, feed=feed)
     written = {f"star/{t}": f"{base}/star/{t}" for t in
                ("dim_product", "dim_customer", "dim_date", "dim_ship_mode", "fact_sales")}
     written["data_quality_checks"] = write_table(quality.data_quality_checks(star), base, "data_quality_checks")

@@ -35,3 +35,20 @@ def test_catalog_tables_and_views(spark, scratch):
     assert rows(flagged) == rows(publish.risk_distribution(star).select("risk_flag", F.col("order_count")))
     assert spark.sql("SELECT count(*) FROM v_executive_summary").collect()[0][0] == \
         publish.executive_summary(star).count()
+
+
+def test_full_refresh_merges_feed_and_dedupes(spark, scratch):
+    from salesstar.plans import feed as feed_plans, loading
+    from salesstar.plans.refresh import full_refresh
+    from salesstar.star import read_feed
+    folder = data_dir("sf0.001")
+    manifest = {r["dataset"]: r["rows"] for r in
+                full_refresh(spark, folder, scratch, feed=read_feed(spark, folder)).collect()}
+    star = read_star(spark, folder)
+    loaded, _ = loading.split_valid(star.fact, "fact_sales")
+    merged = feed_plans.merge_feed(star.with_fact(loaded), read_feed(spark, folder))
+    kept, _ = loading.deduplicate_fact(star.with_fact(merged))
+    assert manifest["star/fact_sales"] == kept.count()
+    assert manifest["reports/risk_kpis"] == 1 and manifest["data_quality_checks"] == 16
+    stored = spark.read.parquet(os.path.join(scratch, "star", "fact_sales")).drop("order_year")
+    assert stored.exceptAll(kept).count() == 0
