@@ -190,15 +190,18 @@ def data_quality_checks(star: Star) -> DataFrame:
              for c, label in (("_sales", ANOMALY_SALES), ("_profit", ANOMALY_PROFIT), ("_ship", ANOMALY_SHIP))]
     report = one.select(F.inline(F.array(*rows)))
 
-    # One pass over the key profile: each (subject, key) is looked up among
-    # the tagged dimension keys, then counted per subject.
-    found = _dimension_keys(star).distinct().withColumn("_found", F.lit(True))
-    profile = key_profile(star).join(found, ["subject", "key"], "left")
-    missing = F.col("_found").isNull()
-    per_subject = profile.groupBy("subject").agg(
-        F.count_if((F.col("subject") == "order_id") & (F.col("rows") > 1)).alias("dupes"),
-        F.count_if(missing).alias("orphans"),
-        F.sum(F.when(missing & F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
+    # Keys without a dimension row: one anti-join on (subject, key) for all
+    # four foreign keys; duplicates come from the order id rows of the profile.
+    profile = key_profile(star)
+    missing = (profile.where(F.col("subject") != "order_id")
+               .join(_dimension_keys(star).distinct(), ["subject", "key"], "left_anti"))
+    dupes = (profile.where((F.col("subject") == "order_id") & (F.col("rows") > 1))
+             .groupBy("subject").agg(F.count(F.lit(1)).alias("dupes")))
+    orphans = missing.groupBy("subject").agg(
+        F.count(F.lit(1)).alias("orphans"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
+    per_subject = dupes.unionByName(orphans, allowMissingColumns=True).groupBy("subject").agg(
+        F.max("dupes").alias("dupes"), F.max("orphans").alias("orphans"), F.max("violations").alias("violations"))
     # The fixed list of key checks: (check, reported subject, key column, count).
     names = {fk[1]: fk[0] for fk in FOREIGN_KEYS}
     checks = [("duplicate", "order_id", "order_id", "dupes"),

@@ -61,7 +61,7 @@ def test_year_selection_reaches_the_scan(star):
 
 
 @pytest.mark.parametrize("name,scans", [("region_vs_average_window", 1), ("customer_concentration", 1),
-                                        ("data_quality_checks", 2), ("fact_anomaly_counts", 1)])
+                                        ("data_quality_checks", 3), ("fact_anomaly_counts", 1)])
 def test_fact_scans_after_execution(star, name, scans):
     from salesstar.plans import breakdowns, quality, rankings
     fn = next(getattr(m, name) for m in (breakdowns, quality, rankings) if hasattr(m, name))
