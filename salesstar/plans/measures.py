@@ -186,7 +186,8 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     ``date_role="ship"`` places rows by ship date instead of order date.
     Share measures (``sales_intensity``, ``category_mix_pct``) divide a
     cell's sales by the sum over the grouping without region (respectively
-    category), within the selection.  Time measures (prior year / month,
+    category); that sum keeps every selection except one on region
+    (respectively category) itself.  Time measures (prior year / month,
     year / quarter to date, running total and growth) are computed by
     :mod:`salesstar.plans.time_measures` and joined on the grouping keys.
     """
@@ -233,8 +234,16 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
             # keys (a window would hold each such group in one task).
             removed, scale = SHARE_MEASURES[m]
             part = [b for b in by if b != removed]
-            totals = grouped.groupBy(*part).agg(F.sum("total_sales").alias(f"_whole_{m}")) if part \
-                else grouped.agg(F.sum("total_sales").alias(f"_whole_{m}"))
+            if (filters or {}).get(removed):
+                # The share ignores a selection on the attribute it spans:
+                # its denominator is summed without that filter.
+                loose = {k: v for k, v in filters.items() if k != removed}
+                wide = attach_attributes(star, select_fact(star, loose, date_key), part, date_role)
+                totals = wide.groupBy(*part).agg(F.sum("sales_amount").alias(f"_whole_{m}")) if part \
+                    else wide.agg(F.sum("sales_amount").alias(f"_whole_{m}"))
+            else:
+                totals = grouped.groupBy(*part).agg(F.sum("total_sales").alias(f"_whole_{m}")) if part \
+                    else grouped.agg(F.sum("total_sales").alias(f"_whole_{m}"))
             grouped = join_on_keys(grouped, totals, part)
             out.append(safe_ratio(F.col("total_sales"), F.col(f"_whole_{m}"), scale=scale).alias(m))
     return grouped.select(*out)

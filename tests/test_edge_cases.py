@@ -175,3 +175,15 @@ def test_ship_date_role_filters_by_ship_date(star):
     by_ship = measures.evaluate(star, ["total_sales"], filters={"year": [2024]}, date_role="ship").collect()[0]
     by_order = measures.evaluate(star, ["total_sales"], filters={"year": [2024]}).collect()[0]
     assert by_ship["total_sales"] == Decimal("284.00") and by_order["total_sales"] == Decimal("200.00")
+
+
+def test_share_denominator_ignores_its_own_slicer(star):
+    plain = by(measures.evaluate(star, ["sales_intensity"], by=["region", "category"]), "region", "category")
+    north = by(measures.evaluate(star, ["sales_intensity"], by=["region", "category"],
+                                 filters={"region": ["North"]}), "region", "category")
+    assert {region for region, _ in north} == {"North"}
+    assert round(north[("North", "Tools")]["sales_intensity"], 4) == 0.4152
+    assert north[("North", "Tools")]["sales_intensity"] == plain[("North", "Tools")]["sales_intensity"]
+    mix = by(measures.evaluate(star, ["category_mix_pct"], by=["region", "category"],
+                               filters={"category": ["Games"]}), "region", "category")
+    assert round(mix[("South", "Games")]["category_mix_pct"], 2) == 29.82
