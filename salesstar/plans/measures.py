@@ -179,15 +179,32 @@ def attach_attributes(star: Star, fact: DataFrame, by, date_role: str = "order",
     return fact
 
 
+def _top_n_sales(star: Star, cell, filters, date_role, n) -> DataFrame:
+    """Per cell, combined sales of its n best product names (ties at the cut
+    included), ranked with every selection except one on product names."""
+    from pyspark.sql import Window
+    loose = {k: v for k, v in (filters or {}).items() if k != "product_name"}
+    date_key = "order_date_key" if date_role == "order" else "ship_date_key"
+    rows = attach_attributes(star, select_fact(star, loose, date_key), [*cell, "product_name"], date_role,
+                             how="inner")
+    names = rows.groupBy(*cell, "product_name").agg(F.sum("sales_amount").alias("_s"))
+    w = (Window.partitionBy(*cell) if cell else Window.partitionBy()).orderBy(F.desc_nulls_last("_s"))
+    best = names.withColumn("_r", F.rank().over(w)).where(F.col("_r") <= n)
+    return best.groupBy(*cell).agg(F.sum("_s").alias("top_n_sales")) if cell \
+        else best.agg(F.sum("_s").alias("top_n_sales"))
+
+
 def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role: str = "order",
-             high_discount_above: int = 15, late_above: int = 5) -> DataFrame:
+             high_discount_above: int = 15, late_above: int = 5, top_n: int = 10) -> DataFrame:
     """Evaluate named ``measures`` grouped by ``by`` under ``filters``.
 
     ``date_role="ship"`` places rows by ship date instead of order date.
     Share measures (``sales_intensity``, ``category_mix_pct``) divide a
     cell's sales by the sum over the grouping without region (respectively
     category); that sum keeps every selection except one on region
-    (respectively category) itself.  Time measures (prior year / month,
+    (respectively category) itself.  ``top_n_sales`` is the combined sales
+    of the cell's ``top_n`` best product names, ties at the cut included,
+    ranked regardless of a product-name selection.  Time measures (prior year / month,
     year / quarter to date, running total and growth) are computed by
     :mod:`salesstar.plans.time_measures` and joined on the grouping keys.
     """
@@ -195,8 +212,18 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     by = list(by)
     measures = list(measures)
     for m in measures:
-        if m not in MEASURES and m not in SHARE_MEASURES and m not in TIME_MEASURES:
+        if m not in MEASURES and m not in SHARE_MEASURES and m not in TIME_MEASURES and m != "top_n_sales":
             raise ValueError(f"unknown measure {m!r}")
+    if "top_n_sales" in measures:
+        others = [m for m in measures if m != "top_n_sales"]
+        cell = [b for b in by if b != "product_name"]
+        top = _top_n_sales(star, cell, filters, date_role, top_n)
+        if not others:
+            return top.select(*cell, "top_n_sales") if cell == by else \
+                join_on_keys(evaluate(star, ["total_sales"], by, filters, date_role).select(*by), top, cell) \
+                .select(*by, "top_n_sales")
+        rest = evaluate(star, others, by, filters, date_role, high_discount_above, late_above, top_n)
+        return join_on_keys(rest, top, cell).select(*by, *measures)
     timed = [m for m in measures if m in TIME_MEASURES]
     if timed:
         # Sales of the cell itself come with the time measures: placed on the

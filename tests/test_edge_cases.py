@@ -187,3 +187,13 @@ def test_share_denominator_ignores_its_own_slicer(star):
     mix = by(measures.evaluate(star, ["category_mix_pct"], by=["region", "category"],
                                filters={"category": ["Games"]}), "region", "category")
     assert round(mix[("South", "Games")]["category_mix_pct"], 2) == 29.82
+
+
+def test_top_n_sales_measure_ignores_name_filter(star):
+    overall = {n: one["top_n_sales"] for n in (1, 2, 3)
+               for one in measures.evaluate(star, ["top_n_sales"], top_n=n).collect()}
+    assert overall == {1: Decimal("600.00"), 2: Decimal("600.00"), 3: Decimal("770.00")}
+    named = measures.evaluate(star, ["top_n_sales", "total_sales"], by=["category"],
+                              filters={"product_name": ["Gamma"]}, top_n=1).collect()
+    assert {r["category"]: (r["top_n_sales"], r["total_sales"]) for r in named} == {
+        "Tools": (Decimal("600.00"), Decimal("84.00"))}
