@@ -219,9 +219,13 @@ FROM g
 
 
 def _region_category(star: Star) -> DataFrame:
-    fact = star.fact.select("customer_key", "product_key", "sales_amount")
-    rows = with_product(star, with_customer(star, fact, ("region",), how="left"), ("category",), how="left")
-    return rows.groupBy("region", "category").agg(F.sum("sales_amount").alias("total_sales"))
+    """Sales per (region, category), aggregating before each dimension join:
+    fact -> (customer, product) pairs -> (region, product) -> (region, category)."""
+    pairs = star.fact.groupBy("customer_key", "product_key").agg(F.sum("sales_amount").alias("_s"))
+    by_region = (with_customer(star, pairs, ("region",), how="left")
+                 .groupBy("region", "product_key").agg(F.sum("_s").alias("_s")))
+    return (with_product(star, by_region, ("category",), how="left")
+            .groupBy("region", "category").agg(F.sum("_s").cast("decimal(22,2)").alias("total_sales")))
 
 
 def sales_intensity(star: Star) -> DataFrame:
