@@ -191,8 +191,10 @@ def yearly_category_pivot(star: Star, years=(2023, 2024, 2025)) -> DataFrame:
     selected by conditional sums rather than a filter.
     """
     fact = star.fact.select("order_date_key", "product_key", "sales_amount")
-    rows = with_product(star, with_date(star, fact, ("year",)), ("category",))
-    sums = [F.coalesce(F.sum(F.when(F.col("year") == y, F.col("sales_amount"))),
+    per_product = (with_date(star, fact, ("year",)).groupBy("product_key", "year")
+                   .agg(F.sum("sales_amount").alias("_s")))
+    rows = with_product(star, per_product, ("category",))
+    sums = [F.coalesce(F.sum(F.when(F.col("year") == y, F.col("_s"))).cast("decimal(22,2)"),
                        F.lit(0).cast("decimal(22,2)")).alias(f"sales_{y}") for y in years]
     agg = rows.groupBy("category").agg(*sums)
     growth = []
