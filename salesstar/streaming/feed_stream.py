@@ -143,7 +143,9 @@ def start_current_lines(spark: SparkSession, stream: DataFrame, root: str, check
                         daily: bool = False, buckets: int = 64, available_now: bool = True):
     """Start the upserting stream; tables live under ``root``:
     ``current`` (bucketed by order id), ``_quarantine`` and, with ``daily``,
-    ``daily_sales`` rewritten after every batch from the per-batch deltas."""
+    ``daily_sales`` rewritten after every batch from the per-batch deltas.
+    ``buckets`` must stay the same for the life of a current table; size it
+    so one bucket of the table is a comfortable task (a few hundred MB)."""
     current = f"{root}/current"
     quarantine = f"{root}/_quarantine"
 
