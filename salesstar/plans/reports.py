@@ -89,8 +89,11 @@ def monthly_category_sales(star: Star, region: str = "North") -> DataFrame:
     """Sales per month name and category for one region, all years pooled."""
     fact = star.fact.select("customer_key", "order_date_key", "product_key", "sales_amount")
     rows = with_date(star, _region_rows(star, fact, region), ("month", "month_name"), how="left")
-    rows = with_product(star, rows, ("category",), how="left")
-    return (rows.groupBy("month", "month_name", "category").agg(F.sum("sales_amount").alias("total_sales"))
+    # Collapsed per (product, month) before the product join.
+    per_product = rows.groupBy("product_key", "month", "month_name").agg(F.sum("sales_amount").alias("_s"))
+    named = with_product(star, per_product, ("category",), how="left")
+    return (named.groupBy("month", "month_name", "category")
+            .agg(F.sum("_s").cast("decimal(22,2)").alias("total_sales"))
             .orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("category")))
 
 
