@@ -57,6 +57,38 @@ def _base_aggregates(high_discount_above=15, late_above=5) -> dict:
 ORDER_COUNTS = ("total_orders", "high_discount_orders", "late_shipments", "loss_orders")
 
 
+# Base aggregates that add up across any split of the rows.
+ADDITIVE = ("total_sales", "total_profit", "total_units_sold", "avg_discount_pct", "avg_ship_days")
+
+
+def _additive(star: Star, fact: DataFrame, by, needed, date_role: str) -> DataFrame:
+    """Additive base aggregates, summed per join key before the dimension
+    joins: the fact is collapsed to one row per (keys the grouping needs)
+    and task, so a dimension too large to broadcast is joined to partial
+    sums instead of fact rows."""
+    date_key = "order_date_key" if date_role == "order" else "ship_date_key"
+    keys = [b for b in by if b in FACT_ATTRS]
+    if any(b in DATE_ATTRS for b in by):
+        keys.append(date_key)
+    if any(b in PRODUCT_ATTRS for b in by):
+        keys.append("product_key")
+    if any(b in CUSTOMER_ATTRS for b in by):
+        keys.append("customer_key")
+    keys = list(dict.fromkeys(keys))
+    partial = fact.groupBy(*keys).agg(
+        F.sum("sales_amount").alias("_sales"), F.sum("profit").alias("_profit"), F.sum("quantity").alias("_units"),
+        F.sum("discount_pct").alias("_disc"), F.count("discount_pct").alias("_disc_n"),
+        F.sum("ship_days").alias("_ship"), F.count("ship_days").alias("_ship_n"))
+    joined = attach_attributes(star, partial, [b for b in by if b not in FACT_ATTRS], date_role)
+    agg = joined.groupBy(*by).agg(
+        F.sum("_sales").cast("decimal(22,2)").alias("total_sales"),
+        F.sum("_profit").cast("decimal(22,2)").alias("total_profit"),
+        F.sum("_units").cast("long").alias("total_units_sold"),
+        (F.sum("_disc").cast("double") / F.nullif(F.sum("_disc_n"), F.lit(0))).alias("avg_discount_pct"),
+        (F.sum("_ship").cast("double") / F.nullif(F.sum("_ship_n"), F.lit(0))).alias("avg_ship_days"))
+    return agg.select(*by, *needed)
+
+
 def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above) -> DataFrame:
     """The base aggregates in two levels (orders, then groups), for requests
     with several distinct order counts; see ``operators.aggregates``."""
@@ -246,7 +278,9 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     date_key = "order_date_key" if date_role == "order" else "ship_date_key"
     fact = attach_attributes(star, select_fact(star, filters, date_key), by, date_role)
     order_counts = [n for n in needed if n in ORDER_COUNTS]
-    if len(order_counts) >= 2:
+    if all(n in ADDITIVE for n in needed) and any(b not in FACT_ATTRS for b in by):
+        grouped = _additive(star, select_fact(star, filters, date_key), by, needed, date_role)
+    elif len(order_counts) >= 2:
         grouped = _order_level(fact, by, needed, high_discount_above, late_above)
     else:
         aggs = [base[n].alias(n) for n in needed]

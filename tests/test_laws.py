@@ -130,3 +130,23 @@ def test_drill_through_keeps_only_the_region(odd):
     from salesstar.operators.dimensions import with_customer
     rows = with_customer(odd, drill_through(odd, "North", {"year": [2024]}), ("region",), how="left")
     assert {r["region"] for r in rows.select("region").distinct().collect()} == {"North"}
+
+
+@pytest.mark.parametrize("by", [["category"], ["region", "segment"], ["year", "category", "ship_mode"], ["city"]])
+def test_additive_measures_summed_before_joins_equal_direct(odd, by):
+    from salesstar.plans.measures import attach_attributes
+    asked = ["total_sales", "total_profit", "total_units_sold", "avg_discount_pct", "avg_ship_days"]
+    got = measures.evaluate(odd, asked, by=by, filters={"region": ["North", "South"]})
+    rows_ = attach_attributes(odd, measures.select_fact(odd, {"region": ["North", "South"]}), by)
+    direct = rows_.groupBy(*by).agg(
+        F.sum("sales_amount").alias("total_sales"), F.sum("profit").alias("total_profit"),
+        F.sum("quantity").alias("total_units_sold"), F.avg("discount_pct").alias("avg_discount_pct"),
+        F.avg("ship_days").alias("avg_ship_days"))
+    assert [f.dataType for f in got.schema] == [f.dataType for f in direct.schema]
+    a = {tuple(r[b] for b in by): r for r in got.collect()}
+    b = {tuple(r[x] for x in by): r for r in direct.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for m in asked:
+            x, y = a[k][m], b[k][m]
+            assert (x is None and y is None) or (abs(x - y) < 1e-9 if isinstance(x, float) else x == y), (k, m)
