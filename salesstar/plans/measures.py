@@ -236,9 +236,10 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     category); that sum keeps every selection except one on region
     (respectively category) itself.  ``top_n_sales`` is the combined sales
     of the cell's ``top_n`` best product names, ties at the cut included,
-    ranked regardless of a product-name selection.  Time measures (prior year / month,
-    year / quarter to date, running total and growth) are computed by
-    :mod:`salesstar.plans.time_measures` and joined on the grouping keys.
+    ranked regardless of a product-name selection.  Time measures (prior
+    year / month, year / quarter to date, running total and growth) are
+    computed by :mod:`salesstar.plans.time_measures` and joined on the
+    grouping keys.
     """
     from salesstar.plans.time_measures import TIME_MEASURES, time_measures
     by = list(by)
