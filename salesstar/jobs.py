@@ -251,6 +251,10 @@ def category_yoy_growth_by_year(spark: SparkSession, path: str) -> DataFrame:
     return measures.category_yoy_growth_by_year(read_star(spark, path))
 
 
+def sales_by_ship_mode_month(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.sales_by_ship_mode_month(read_star(spark, path))
+
+
 def region_vs_average_window(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.region_vs_average_window(read_star(spark, path))
 

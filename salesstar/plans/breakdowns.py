@@ -408,3 +408,22 @@ def city_category_matrix(star: Star, region: str = "North", categories=None) ->
     values = sorted(categories) if categories is not None else None
     return (cells.groupBy("city").pivot("category", values).agg(F.first("total_sales"))
             .orderBy(F.asc_nulls_last("city")))
+
+
+def sales_by_ship_mode_month(star: Star) -> DataFrame:
+    """Per stored ship mode and order month: lines, sales and the mean
+    shipping days (unrounded), to follow shipping volume over time.  Rows
+    whose order date key is null or outside the calendar are left out."""
+    fact = star.fact.select("order_date_key", "ship_mode", "sales_amount", "ship_days")
+    return (with_date(star, fact, ("year", "month"))
+            .groupBy("ship_mode", "year", "month")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("total_sales"),
+                 F.avg(F.col("ship_days").cast("double")).alias("avg_ship_days")))
+
+
+SALES_BY_SHIP_MODE_MONTH_SQL = """
+SELECT f.ship_mode, d.year, d.month, count(*) AS lines, sum(f.sales_amount) AS total_sales,
+       avg(f.ship_days) AS avg_ship_days
+FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+GROUP BY 1, 2, 3
+"""
