@@ -150,3 +150,13 @@ def test_additive_measures_summed_before_joins_equal_direct(odd, by):
         for m in asked:
             x, y = a[k][m], b[k][m]
             assert (x is None and y is None) or (abs(x - y) < 1e-9 if isinstance(x, float) else x == y), (k, m)
+
+
+def test_built_calendar_equals_delivered_calendar(spark, odd):
+    from salesstar.plans.quality import build_calendar
+    built = build_calendar(spark, "2021-01-01", "2025-12-31")
+    assert [(f.name, f.dataType) for f in built.schema] == [(f.name, f.dataType) for f in odd.date.schema]
+    assert built.exceptAll(odd.date).count() == 0 and odd.date.exceptAll(built).count() == 0
+    leap = built.where("date_key = 20240229").collect()[0]
+    assert (leap["day_name"], leap["month_name"], leap["is_weekday"], leap["quarter"]) == \
+        ("Thursday", "February", True, 1)
