@@ -52,3 +52,15 @@ def test_full_refresh_merges_feed_and_dedupes(spark, scratch):
     assert manifest["reports/risk_kpis"] == 1 and manifest["data_quality_checks"] == 16
     stored = spark.read.parquet(os.path.join(scratch, "star", "fact_sales")).drop("order_year")
     assert stored.exceptAll(kept).count() == 0
+
+
+def test_report_datasets_are_written_whole(spark, scratch):
+    from salesstar.plans.refresh import refresh_report_datasets, report_datasets
+    star = read_star(spark, data_dir("odd"))
+    manifest = {r["dataset"]: r["rows"] for r in refresh_report_datasets(spark, star, scratch).collect()}
+    expected = report_datasets(star)
+    assert set(manifest) == set(expected)
+    for name, df in expected.items():
+        stored = spark.read.parquet(os.path.join(scratch, "reports", name))
+        assert manifest[name] == df.count()
+        assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0, name
