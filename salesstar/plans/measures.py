@@ -104,6 +104,8 @@ def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above) -
                .withColumn("avg_ship_days", F.col("_ship").cast("double") / F.nullif(F.col("_ship_n"), F.lit(0))))
     if "total_customers" in needed:
         grouped = join_on_keys(grouped, distinct_count(fact, by, "customer_key", "total_customers"), by)
+        # A group whose customer keys are all null has no customer row: 0.
+        grouped = grouped.withColumn("total_customers", F.coalesce("total_customers", F.lit(0)).cast("long"))
     return grouped
 
 
@@ -281,7 +283,9 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     order_counts = [n for n in needed if n in ORDER_COUNTS]
     if all(n in ADDITIVE for n in needed) and any(b not in FACT_ATTRS for b in by):
         grouped = _additive(star, select_fact(star, filters, date_key), by, needed, date_role)
-    elif len(order_counts) >= 2:
+    elif len(order_counts) >= 2 or (order_counts and "total_customers" in needed):
+        # Several distinct counts: orders in two levels, customers counted
+        # separately, instead of one row copy per distinct expression.
         grouped = _order_level(fact, by, needed, high_discount_above, late_above)
     else:
         aggs = [base[n].alias(n) for n in needed]
