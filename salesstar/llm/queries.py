@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.llm import bpe, decontaminate, simhash, toxicity
+from salesstar.llm import bpe, decontaminate, secrets, simhash, top_k, toxicity, url_filter
+from salesstar.llm.url_filter import UrlRule
 
 TOXIC_FROM = 0.7
+URL_RULES = [UrlRule("org/", "allow"), UrlRule("example.org/es/", "block"), UrlRule("example.org/en/1", "block"),
+             UrlRule("com/fr/", "allow"), UrlRule("com/de/", "block")]
+# Hosts with these words serve as examples of rejected URLs.
+REJECTED_HOST_WORDS = "adult|bets|casino|pills|porn|spam"
 
 
 def table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -51,3 +56,42 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
     return marked.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("bigint").alias("n_items"),
                          F.sha2(F.concat_ws(",", "hit_items").cast("binary"), 256).alias("items_sha256"),
                          (n_hit > 0).alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Secrets in every document: counts per kind and the spans' positions."""
+    docs = table(spark, path, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secrets.extend_ledger(docs)).drop("text")
+    base = F.filter("spans", lambda s: s["rank"] < len(secrets.BASE_RULES))
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(rule.kind) for rule in secrets.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or else by the language models.
+
+    Examples to reject are the hosts with telling words, examples to accept
+    all others but those that a rule blocks: rules block whole sections of
+    otherwise good hosts.
+    """
+    host, url_path = url_filter.host_and_path(F.col("url"))
+    pages = table(spark, path, "pages").select("page_id", host.alias("host"), url_path.alias("path"))
+    judged = pages.select("*", *(url_filter.first_rule(URL_RULES, F.col("host"), F.col("path"), value).alias(name)
+                                 for name, value in (("rule", lambda r: r.place), ("ruled", lambda r: r.verdict))))
+    accepted = F.when(F.col("host").rlike(REJECTED_HOST_WORDS), F.lit(False)).when(
+        F.coalesce("ruled", F.lit("allow")) == "allow", F.lit(True))
+    scored = url_filter.with_url_scores(judged, accepted, F.concat("host", "path"))
+    by_model = F.when(F.col("url_score") >= 0.5, "allow").otherwise("block")
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_model).alias("verdict"), "url_score")
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others, in units of 1/1024."""
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (table(spark, path, "embeddings").filter(sound)
+               .select(F.col("vec_id").alias("id"), whole.alias("vector")))
+    return top_k.top_inner_products(vectors, "id % 100 = 0")

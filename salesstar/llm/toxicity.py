@@ -2,8 +2,9 @@
 
 Terms are words and word beginnings that labelled toxic documents use more
 often than clean ones.  A document is compared with labelled examples by the
-cosine of their TF-IDF vectors over these terms.  An inverted index holds the
-examples in blocks with each term's largest weight per block; blocks are
+cosine of their TF-IDF vectors over these terms and a coordinate for the text's
+length, so that one such term in a long text weighs less than in a short one.
+An inverted index holds the examples in blocks with each term's largest weight per block; blocks are
 visited by the cosine they could reach at most, until none can beat the k-th
 neighbour found, so the neighbours are exact.  Their votes, weighted by
 similarity, are calibrated on the examples themselves, each without its own vote.
@@ -26,6 +27,8 @@ from salesstar.session import checkpoint_root
 BEGINNINGS = range(5, 11)  # lengths of word beginnings, in bytes
 BLOCK = 64
 REMEMBERED = 300_000
+TELLING = 30.0  # least chi-squared statistic of a term
+LENGTH_WEIGHT = 4.0
 
 
 def terms_of(word: bytes) -> list[bytes]:
@@ -34,7 +37,7 @@ def terms_of(word: bytes) -> list[bytes]:
 
 
 class TermCounter:
-    """Counts a fixed list of terms in texts."""
+    """Counts a fixed list of terms in texts; the number after the last term counts all words."""
 
     def __init__(self, terms: list[bytes]):
         self.number = {t: i for i, t in enumerate(terms)}
@@ -44,11 +47,14 @@ class TermCounter:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         found: dict[int, int] = {}
-        for word, n in Counter(words_of((text or "").lower())).items():
+        words = words_of((text or "").lower())
+        for word, n in Counter(words).items():
             if (own := self.known.get(word)) is None:
                 own = self.known[word] = [self.number[t] for t in terms_of(word) if t in self.number]
             for term in own:
                 found[term] = found.get(term, 0) + n
+        if found:
+            found[len(self.number)] = len(words)
         return found
 
 
@@ -110,14 +116,15 @@ class ToxicityModel:
         self.labels = np.array([e[1] for e in used], np.float64)
         self.stands_for = np.array([e[2] for e in used], np.float64)
         vectors = [self.vector(e[3]) for e in used]
-        self.index = NearestExamples(vectors, len(terms))
+        self.index = NearestExamples(vectors, len(terms) + 1)
         self.slope, self.offset = 8.0, -4.0
         if len(used) >= 20 and 0 < self.labels.sum() < len(used):
             self._calibrate(np.array([self.vote(v, i)[0] for i, v in enumerate(vectors)]))
         self.seen: dict[tuple, tuple[float, list[int]]] = {}
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
+        weights = {t: (1 + np.log(n)) * self.idf[t] if t < len(self.terms) else LENGTH_WEIGHT * np.log1p(n / 20)
+                   for t, n in counts.items()}
         length = np.sqrt(sum(w * w for w in weights.values()))
         return {t: w / length for t, w in weights.items()}
 
@@ -194,7 +201,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[bytes]:
     counts = (examples.select("text", "label").mapInArrow(count, "term binary, toxic bigint").groupBy("term")
               .agg(F.sum(F.greatest("toxic", F.lit(0))).alias("a"), F.sum(-F.least("toxic", F.lit(0))).alias("b")))
     best = (counts.filter((a >= 2) & (a / n_toxic > 2 * b / n_clean)).withColumn("chi", chi)
-            .filter(F.col("chi") >= 10.83).orderBy(F.desc("chi"), "term").limit(most))
+            .filter(F.col("chi") >= TELLING).orderBy(F.desc("chi"), "term").limit(most))
     return [bytes(row["term"]) for row in best.select("term").collect()]
 
 
@@ -213,18 +220,18 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     terms = _telling_terms(examples, max_terms)
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, total = TermCounter(terms), np.zeros(len(terms) + 1, np.int64)
+        counter, total = TermCounter(terms), np.zeros(len(terms) + 2, np.int64)
         for batch in batches:
             for one in batch.column(0).to_pylist():
                 total[list(counter.count(one))] += 1
             total[-1] += len(batch)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
 
-    counted = np.zeros(len(terms) + 1)
+    counted = np.zeros(len(terms) + 2)
     for row in (docs.select(text).mapInArrow(frequencies, "term bigint, n bigint")
                 .groupBy("term").agg(F.sum("n").alias("n")).collect()):
         counted[row["term"]] = row["n"]
-    idf = np.log((1 + counted[-1]) / (1 + counted[:-1])) + 1
+    idf = np.log((1 + counted[-1]) / (1 + counted[:-2])) + 1
 
     def make():
         counter = TermCounter(terms)
