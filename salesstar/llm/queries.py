@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.llm import bpe, decontaminate, secrets, simhash, top_k, toxicity, url_filter
+from salesstar.llm import bpe, decontaminate, html_text, repeats, secrets, simhash, top_k, toxicity, url_filter
 from salesstar.llm.url_filter import UrlRule
 
 TOXIC_FROM = 0.7
@@ -95,3 +95,15 @@ def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
     vectors = (table(spark, path, "embeddings").filter(sound)
                .select(F.col("vec_id").alias("id"), whole.alias("vector")))
     return top_k.top_inner_products(vectors, "id % 100 = 0")
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = html_text.extract_text(table(spark, path, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def repeated_text(spark: SparkSession, path: str) -> DataFrame:
+    """Bytes of every document that also occur elsewhere in strings of 200, and a digest of the rest."""
+    found = repeats.with_repeats(table(spark, path, "documents"))
+    return repeats.removal_digests(found).withColumnRenamed("id", "doc_id")
