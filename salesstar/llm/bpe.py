@@ -225,7 +225,7 @@ def decode(tokens: DataFrame, ranks: bytes, token_ids: str = "token_ids") -> Dat
 
 
 def token_digests(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` and SHA-256 digests of the ids and of the decoded bytes.
+    """``docs`` without ``text``, with ``n_tokens`` and SHA-256 digests of the ids and of the decoded bytes.
 
     The ids are written in decimal, joined by single spaces.  Ids and decoded
     text stay in the task, so only digests leave it.
@@ -243,4 +243,5 @@ def token_digests(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFram
             return {"n_tokens": pa.array(sizes, pa.int64()), "ids_sha256": pa.array(ids_hex, pa.string()),
                     "decoded_sha256": pa.array(text_hex, pa.string())}
         return compute
-    return add_columns(docs, text, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", make)
+    return add_columns(docs, text, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", make,
+                       keep_source=False)

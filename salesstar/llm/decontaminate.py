@@ -164,14 +164,15 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
 def _mark_group(docs: DataFrame, items: list[tuple[str, str | None]], window: int, text: str,
                 marked: bool) -> DataFrame:
     """Marks of one group of items, joined with those of earlier groups if ``marked``."""
-    packed = F.struct(F.col(text).alias("text"), *([F.col("hit_runs"), F.col("hit_items")] if marked else []))
+    if marked:
+        docs = docs.withColumn("scanned", F.struct(F.col(text).alias("text"), "hit_runs", "hit_items"))
 
     def make():
         automaton = ItemAutomaton(items, window)
 
         def compute(rows: list) -> dict[str, pa.Array]:
             sizes, runs, found = [], [], []
-            for row in rows:
+            for row in rows if marked else ({"text": one} for one in rows):
                 n, hit, of = automaton.scan(row["text"])
                 sizes.append(n)
                 runs.append(merged_runs(hit.tolist() + (row.get("hit_runs") or [])))
@@ -179,7 +180,7 @@ def _mark_group(docs: DataFrame, items: list[tuple[str, str | None]], window: in
             return {"n_words": pa.array(sizes, pa.int64()), "hit_runs": pa.array(runs, pa.list_(pa.list_(pa.int64()))),
                     "hit_items": pa.array(found, pa.list_(pa.string()))}
         return compute
-    return add_columns(docs.withColumn("scanned_text", packed), "scanned_text", FOUND, make).drop("scanned_text")
+    return add_columns(docs, "scanned", FOUND, make, False) if marked else add_columns(docs, text, FOUND, make)
 
 
 def merged_runs(runs: list[list[int]]) -> list[list[int]]:
@@ -213,7 +214,7 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     covered = F.aggregate("hit_runs", F.lit(0).cast("bigint"), lambda n, run: n + run[1] - run[0])
     kept = marked.filter(covered <= max_coverage * F.col("n_words"))
     cut = add_columns(kept.withColumn("hits", F.struct("text", "hit_runs")).drop("text", *marks), "hits",
-                      "clean_text string", make)
+                      "clean_text string", make, keep_source=False)
     return cut.select(*(F.col("clean_text").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))
 
 

@@ -31,7 +31,7 @@ def toxicity_model(spark: SparkSession, path: str, docs: DataFrame) -> toxicity.
 def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = table(spark, path, "documents").select("doc_id", "text")
-    scored = toxicity.with_toxicity(docs, toxicity_model(spark, path, docs))
+    scored = toxicity.with_toxicity(docs, toxicity_model(spark, path, docs), keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
                          F.col("toxicity_evidence").alias("evidence"))
@@ -45,7 +45,7 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     docs = table(spark, path, "documents").select("doc_id", "text")
-    return bpe.token_digests(docs, bpe.read_ranks()).drop("text")
+    return bpe.token_digests(docs, bpe.read_ranks())
 
 
 def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:

@@ -231,7 +231,7 @@ def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             return {"repeats": pa.array(runs, pa.list_(pa.list_(pa.int64())))}
         return compute
     return add_columns(rows.join(places, "document", "left").drop("document"), "places",
-                       "repeats array<array<bigint>>", make).drop("places")
+                       "repeats array<array<bigint>>", make, keep_source=False)
 
 
 def kept_bytes(text: str | None, repeats: list[list[int]]) -> bytes:
@@ -255,4 +255,5 @@ def removal_digests(docs: DataFrame) -> DataFrame:
                     "kept_sha256": pa.array(digests, pa.string())}
         return compute
     return add_columns(docs.select("id", F.struct("text", "repeats").alias("found")), "found",
-                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string", make).drop("found")
+                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string", make,
+                       keep_source=False)

@@ -61,13 +61,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``docs`` with column ``fingerprint`` (bigint holding the 64 bits)."""
+    """``docs`` without ``text``, with column ``fingerprint`` (bigint holding the 64 bits)."""
     def make():
         def compute(texts: list) -> dict[str, pa.Array]:
             bits = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
             return {"fingerprint": pa.array(bits.view(np.int64))}
         return compute
-    return add_columns(docs, text, "fingerprint bigint", make)
+    return add_columns(docs, text, "fingerprint bigint", make, keep_source=False)
 
 
 def _planes(members: np.ndarray) -> np.ndarray:
@@ -231,7 +231,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     checkpoint_root(docs.sparkSession)
     prints = with_fingerprints(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")),
-                               shingle_words=shingle_words).drop("text").checkpoint()
+                               shingle_words=shingle_words).checkpoint()
     least = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     roots = components(close_links(prints, radius)).withColumnRenamed("node", "fingerprint")
     placed = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

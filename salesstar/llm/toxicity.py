@@ -240,12 +240,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
             return {"counts": pa.array([list(counter.count(t).items()) for t in texts], pa.map_(pa.int32(), pa.int32()))}
         return compute
 
-    rows = add_columns(examples, "text", "counts map<int,int>", make).select("id", "label", "stands_for", "counts")
+    rows = add_columns(examples, "text", "counts map<int,int>", make, keep_source=False).select("id", "label", "stands_for", "counts")
     vectors = [(r["id"], r["label"], r["stands_for"], r["counts"]) for r in rows.orderBy("id").collect()]
     return ToxicityModel(terms, idf, vectors, neighbours)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxicity_evidence`` (ids of the nearest examples).
 
     A text without any of the model's terms, null and empty ones included, has
@@ -260,4 +260,4 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             return {"toxicity": pa.array([s for s, _ in scored], pa.float64()),
                     "toxicity_evidence": pa.array([ids for _, ids in scored], pa.list_(pa.int64()))}
         return compute
-    return add_columns(docs, text, "toxicity double, toxicity_evidence array<bigint>", make)
+    return add_columns(docs, text, "toxicity double, toxicity_evidence array<bigint>", make, keep_text)
