@@ -178,23 +178,57 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edge_windows(length: int):
-    """Two hashes of each window that an edge position covers."""
+    """Two hashes of each window that an edge position covers.
+
+    Windows that repeat among the documents at hand are known to repeat: one of
+    each goes on to its bucket, and all are reported as pairs of rows in a
+    bucket of their own.  So a passage that very many documents share does not
+    fill one bucket.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = map(RollingHash, BASES)
+        hashings = [RollingHash(base) for base in BASES]
         for batch in batches:
-            for document, text, places in zip(batch.column("document").to_pylist(), batch.column("text").to_pylist(),
-                                              batch.column("places").to_pylist()):
-                raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-                places = np.array(places, np.int64)
-                sizes = (places & 255) + 1
-                start = np.repeat(places >> 8, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                hashes = [h.of(h.sums(raw), start, start + length).view(np.int64) for h in (one, two)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, hashes), pa.array(np.full(len(start), document)), pa.array(start << 8)],
-                    ["bucket", "stretch", "document", "place"])
+            parts = [_windows_of(*row, length, hashings) for row in zip(
+                *(batch.column(c).to_pylist() for c in ("document", "text", "places")))]
+            if parts:
+                yield from map(_rows, _known_apart(*np.concatenate(parts, 1)))
     return run
 
 
+def _windows_of(document: int, text: str, places: list[int], length: int, hashings: list[RollingHash]) -> np.ndarray:
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    packed = np.array(places, np.int64)
+    sizes = (packed & 255) + 1
+    start = np.repeat(packed >> 8, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = [h.of(h.sums(raw), start, start + length).view(np.int64) for h in hashings]
+    return np.stack([*hashes, np.full(len(start), document), start << 8])
+
+
+def _known_apart(one: np.ndarray, two: np.ndarray, document: np.ndarray, place: np.ndarray) -> Iterator[tuple]:
+    """One row of each distinct window, and those that repeat here as runs, each twice."""
+    order = np.lexsort((two, one))
+    equal = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
+    first = order[np.concatenate(([True], ~equal))]
+    yield one[first], two[first], document[first], place[first]
+    known = np.zeros(len(one), bool)
+    known[order] = np.concatenate((equal, [False])) | np.concatenate(([False], equal))
+    document, start = document[known], place[known] >> 8
+    in_order = np.lexsort((start, document))
+    document, start = document[in_order], start[in_order]
+    if len(start):
+        # Runs of neighbouring windows, cut where a place could not hold more.
+        joined = (document[1:] == document[:-1]) & (start[1:] - start[:-1] <= 1) & (start[1:] >> 7 == start[:-1] >> 7)
+        begins = np.flatnonzero(np.concatenate(([True], ~joined)))
+        ends = np.append(begins[1:], len(start)) - 1
+        document, place = document[begins], start[begins] << 8 | (start[ends] - start[begins])
+        own = scramble(document.view(np.uint64) + place.view(np.uint64)).view(np.int64)
+        yield tuple(np.repeat(column, 2) for column in (own, document, document, place))
+
+
+def _rows(columns: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "stretch", "document", "place"])
+
+
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, _, equal, _, _ in _neighbours(batches):
         yield pa.RecordBatch.from_arrays([pa.array(rows[2][equal]), pa.array(rows[3][equal])], ["document", "place"])
