@@ -25,7 +25,7 @@ from salesstar.llm.decontaminate import words_of
 from salesstar.session import checkpoint_root
 
 BEGINNINGS = range(5, 11)  # lengths of word beginnings, in bytes
-BLOCK = 64
+BLOCK = 512
 REMEMBERED = 300_000
 TELLING = 30.0  # least chi-squared statistic of a term
 LENGTH_WEIGHT = 4.0
@@ -54,7 +54,7 @@ class TermCounter:
             for term in own:
                 found[term] = found.get(term, 0) + n
         if found:
-            found[len(self.number)] = len(words)
+            found[len(self.number)] = 1 << len(words).bit_length()  # texts of similar length look alike
         return found
 
 
@@ -90,7 +90,7 @@ class NearestExamples:
             for cell, weight in zip((terms * self.n_blocks + block).tolist(), weights.tolist()):
                 a, b = self.start[cell], self.start[cell + 1]
                 cosines[self.place[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            near = np.flatnonzero(cosines > 0)
+            near = np.flatnonzero(cosines >= best[-1] if len(best) == k else cosines > 0)
             examples = self.order[block * BLOCK + near]
             other = examples != without
             best, found = np.append(best, cosines[near[other]]), np.append(found, examples[other])
@@ -206,7 +206,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[bytes]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 16_000, max_terms: int = 3_000, neighbours: int = 15) -> ToxicityModel:
+        max_examples: int = 16_000, max_terms: int = 1_000, neighbours: int = 15) -> ToxicityModel:
     """Learn from labelled documents.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 toxic, 0 clean, null unknown).
