@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.llm.url_filter import host_and_path
+from salesstar.session import checkpoint_root
 
 # Comments, elements whose content is no markup, and tags; quoted values may hold ">".
 MARKUP = re.compile(
@@ -37,6 +38,7 @@ SKIPPED_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "navigation newsletter notice notices pagination popup promo related replies reply share "
                           "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 COHORT = 200  # pages of one host looked at together
+FEW_HOSTS = 100_000  # hosts with several cohorts that every task can hold (some 5 MB)
 FEWEST = 10  # pages that show text to be part of the template
 SHARE = 0.9
 
@@ -125,9 +127,15 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     large = (pages.groupBy(host.alias("site")).count().filter(F.col("count") > COHORT)
              .select("site", F.ceil(F.col("count") / COHORT).alias("cohorts")))
     others = [c for c in pages.columns if c.lower() not in ("text", page.lower(), "site", "cohort", "cohorts")]
+    checkpoint_root(pages.sparkSession)
+    large = large.checkpoint()
+    few = large.count() <= FEW_HOSTS
     dealt = (pages.select(*(f"`{c}`" for c in others), F.col(page).alias("text"), host.alias("site"))
-             .join(large, "site", "left")
+             .join(F.broadcast(large) if few else large, "site", "left")
              .withColumn("cohort", F.pmod(F.xxhash64(*(f"`{c}`" for c in others)), F.coalesce("cohorts", F.lit(1)))))
+    if not few:
+        # The join has left each host in one partition: deal out the cohorts.
+        dealt = dealt.repartition("site", "cohort")
     result = dealt.select(*(f"`{c}`" for c in others), "text").schema
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
