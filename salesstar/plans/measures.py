@@ -12,6 +12,9 @@ the aggregated columns.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -162,6 +165,9 @@ def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_
     the fact keeps its columns.
     """
     fact = star.fact
+    # All conditions on one dimension meet in one semi-join, so that adaptive
+    # execution can still split a hot key of that join.
+    chosen: dict[str, list] = {"date": [], "product": [], "customer": []}
     for attr, values in (filters or {}).items():
         values = list(values or [])
         if not values:
@@ -173,17 +179,20 @@ def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_
                 fact = fact.where(keys_in_years(date_key, values))
                 if date_key == "order_date_key" and "order_year" in fact.columns:
                     fact = fact.where(F.col("order_year").isin(values))
-            fact = semi_join(star, fact, "date", date_key, "date_key", F.col(attr).isin(values))
+            chosen["date"].append(F.col(attr).isin(values))
         elif attr in PRODUCT_ATTRS:
-            fact = semi_join(star, fact, "product", "product_key", "product_key",
-                             strip_spaces(attr).isin(values))
+            chosen["product"].append(strip_spaces(attr).isin(values))
         elif attr in CUSTOMER_ATTRS:
             c = canonical_segment(attr) if attr == "segment" else strip_spaces(attr)
-            fact = semi_join(star, fact, "customer", "customer_key", "customer_key", c.isin(values))
+            chosen["customer"].append(c.isin(values))
         elif attr in FACT_ATTRS:
             fact = fact.where(F.col(attr).isin(values))
         else:
             raise ValueError(f"unknown filter attribute {attr!r}")
+    keys = {"date": (date_key, "date_key"), "product": ("product_key",) * 2, "customer": ("customer_key",) * 2}
+    for dimension, conditions in chosen.items():
+        if conditions:
+            fact = semi_join(star, fact, dimension, *keys[dimension], reduce(and_, conditions))
     return fact
 
 

@@ -79,7 +79,7 @@ def top_n_sales(star: Star, n: int = 10) -> DataFrame:
     agg = _by_category_name(star).select("category", "product_name", "total_sales")
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_sales"))
     return (agg.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n)
-            .groupBy("category").agg(F.sum("total_sales").alias("top_n_sales")))
+            .groupBy("category").agg(F.sum("total_sales").cast("decimal(22,2)").alias("top_n_sales")))
 
 
 TOP_N_SALES_SQL = """

@@ -2,7 +2,7 @@
 
 Files are comma separated with one header row; columns bind by position
 (the header is skipped, not matched), text may be quoted with doubled
-quotes inside (``"Panel 55"" wide"``), and lines may end in CRLF.  Every
+quotes inside (``"Frame 20"" oak"``), and lines may end in CRLF.  Every
 field is read as text and then checked and converted against the table's
 declared schema, so a bad value rejects its row with the failing column
 names instead of silently becoming null.

@@ -50,12 +50,15 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder ``path``.  Errors of the storage surface."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def _is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write of a whole table to ``path`` has completed."""
+    return _exists(spark, f"{path}/_SUCCESS")
 
 
 def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quarantine: str, batch_id: int,
@@ -77,7 +80,14 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quaranti
     valid = parsed.where(F.size("_bad") == 0).drop("_bad")
     winners = latest_per_order(valid).withColumn(BUCKET, F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
     winners = winners.checkpoint()
-    if _table_exists(spark, current):
+    merged_path = f"{current}_merged"
+    if _is_committed(spark, merged_path) and (staged := spark.read.parquet(merged_path)).where(
+            F.col("_batch") == batch_id).limit(1).count():
+        # A replay: the table may have been stopped halfway through the overwrite below.
+        staged.drop("_batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            BUCKET).parquet(current)
+        return winners
+    if _exists(spark, current):
         touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(current).where(F.col(BUCKET).isin(touched))
         merged = latest_per_order(stored.unionByName(winners.select(*stored.columns)))
@@ -85,14 +95,16 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current: str, quaranti
     else:
         stored = None
         merged = winners
-    # Checkpointing cuts the lineage to the stored buckets about to be replaced.
+    # The replaced buckets are complete in checkpointed form before anything changes.
     merged = merged.checkpoint()
     delta_path = f"{deltas}/batch={batch_id}" if deltas else None
-    if delta_path and not _table_exists(spark, delta_path):
+    if delta_path and not _is_committed(spark, delta_path):
         ids = winners.select("order_id")
         new = merged.join(ids, "order_id", "left_semi")
         old = stored.join(ids, "order_id", "left_semi") if stored is not None else None
         write_table(daily_delta(new, old), deltas, f"batch={batch_id}")
+    merged.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(merged_path)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(current))
     return winners

@@ -17,14 +17,14 @@ def write(folder, name, text):
 def test_products_with_doubled_quotes_and_crlf(spark, scratch):
     path = write(scratch, "dim_product.csv",
                  'ProductKey,ProductName,Category,UnitPrice\r\n'
-                 '1,"Panel 55"" wide",Screens,399.00\r\n'
-                 '2,"Slate 15.6""",Laptops,79999.00\r\n'
+                 '1,"Frame 20"" oak",Decor,35.50\r\n'
+                 '2,"Ruler 12""",Office,2.25\r\n'
                  ',No Key,Screens,1.00\r\n'
                  '4,Cheap,Screens,free\r\n'
                  f'5,{"x" * 101},Screens,2.00\r\n')
     valid, rejected = load_csv(spark, path, "dim_product")
     names = {r["product_key"]: r["product_name"] for r in valid.collect()}
-    assert names == {1: 'Panel 55" wide', 2: 'Slate 15.6"'}
+    assert names == {1: 'Frame 20" oak', 2: 'Ruler 12"'}
     assert valid.schema["unit_price"].dataType.simpleString() == "decimal(10,2)"
     reasons = {r["product_name"][:6]: r["bad_columns"] for r in rejected.collect()}
     assert reasons == {"No Key": ["product_key"], "Cheap": ["unit_price"], "xxxxxx": ["product_name"]}
