@@ -87,3 +87,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert rows(fs.daily_from_deltas(spark, deltas), cols) == once_daily
     assert rows(fs.current_lines(spark, cur), fs.CURRENT_COLUMNS) == once_current
     assert once_daily == rows(fs.daily_sales(fs.current_lines(spark, cur)), cols)
+
+
+def test_replay_restores_a_bucket_lost_in_a_stopped_overwrite(spark, scratch):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "fact_sales_feed.parquet"))
+    files = sorted(r[0] for r in feed.select("file_name").distinct().collect())
+    first = feed.where(feed.file_name.isin(files[: len(files) // 2]))
+    second = feed.where(~feed.file_name.isin(files[: len(files) // 2]))
+    cur, quar, deltas = f"{scratch}/current", f"{scratch}/q", f"{scratch}/deltas"
+    fs.upsert_current(spark, first, cur, quar, 0, buckets=8, deltas=deltas)
+    fs.upsert_current(spark, second, cur, quar, 1, buckets=8, deltas=deltas)
+    lines = lambda: sorted(map(tuple, spark.read.parquet(cur).select("order_id", "received_at").collect()))
+    complete = lines()
+    # As if the overwrite had stopped between removing a bucket and moving its replacement in.
+    stored = sorted(name for name in os.listdir(cur) if "=" in name)
+    os.rename(os.path.join(cur, stored[0]), os.path.join(scratch, "lost"))
+    assert len(lines()) < len(complete)
+    fs.upsert_current(spark, second, cur, quar, 1, buckets=8, deltas=deltas)
+    assert lines() == complete
