@@ -56,6 +56,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, by, how: str = "left") -> Da
     """
     by = list(by)
     if not by:
+        # Two one-row results.
         return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one") \
             .drop("_one")
     r = right.select(*[F.col(b).alias(f"_r_{b}") for b in by], *[c for c in right.columns if c not in by])

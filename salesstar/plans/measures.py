@@ -12,8 +12,9 @@ the aggregated columns.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from dataclasses import dataclass
 
@@ -32,6 +33,18 @@ FACT_ATTRS = ("ship_mode", "payment_method", "discount_pct", "ship_days", "order
               "ship_date_key", "product_key", "customer_key")
 
 
+@dataclass(frozen=True)
+class Between:
+    """A from-to selection with both ends included, as a date slicer sets it."""
+    first: object
+    last: object
+
+
+def chosen_values(column: Column, values) -> Column:
+    """``column`` lies in a selection: a list of values or a :class:`Between`."""
+    return column.between(values.first, values.last) if isinstance(values, Between) else column.isin(list(values))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A named measure: base aggregates it needs and the column computing it."""
@@ -158,7 +171,7 @@ def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_
     """Fact rows inside a slicer selection ``{attribute: [values]}``.
 
     Values of one attribute are alternatives, attributes must all hold, an
-    empty list does not filter.  Dimension text is compared cleansed; a fact
+    empty list does not filter; :class:`Between` selects a range.  Dimension text is compared cleansed; a fact
     row with a null or unmatched key fails every non-empty filter on that
     dimension.  Date attributes select through ``date_key`` (the order date
     by default, or ``ship_date_key``).  Filters become left-semi joins, so
@@ -169,24 +182,23 @@ def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_
     # execution can still split a hot key of that join.
     chosen: dict[str, list] = {"date": [], "product": [], "customer": []}
     for attr, values in (filters or {}).items():
-        values = list(values or [])
         if not values:
             continue
         if attr in DATE_ATTRS:
-            if attr == "year":
+            if attr == "year" and not isinstance(values, Between):
                 # A range test on the key lets the scan skip row groups; a
                 # stored fact partitioned by order year reads only those years.
                 fact = fact.where(keys_in_years(date_key, values))
                 if date_key == "order_date_key" and "order_year" in fact.columns:
-                    fact = fact.where(F.col("order_year").isin(values))
-            chosen["date"].append(F.col(attr).isin(values))
+                    fact = fact.where(F.col("order_year").isin(list(values)))
+            chosen["date"].append(chosen_values(F.col(attr), values))
         elif attr in PRODUCT_ATTRS:
-            chosen["product"].append(strip_spaces(attr).isin(values))
+            chosen["product"].append(chosen_values(strip_spaces(attr), values))
         elif attr in CUSTOMER_ATTRS:
             c = canonical_segment(attr) if attr == "segment" else strip_spaces(attr)
-            chosen["customer"].append(c.isin(values))
+            chosen["customer"].append(chosen_values(c, values))
         elif attr in FACT_ATTRS:
-            fact = fact.where(F.col(attr).isin(values))
+            fact = fact.where(chosen_values(F.col(attr), values))
         else:
             raise ValueError(f"unknown filter attribute {attr!r}")
     keys = {"date": (date_key, "date_key"), "product": ("product_key",) * 2, "customer": ("customer_key",) * 2}
@@ -252,7 +264,7 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     computed by :mod:`salesstar.plans.time_measures` and joined on the
     grouping keys.
     """
-    from salesstar.plans.time_measures import TIME_MEASURES, time_measures
+    from salesstar.plans.time_measures import GROWTH, TIME_MEASURES, time_measures
     by = list(by)
     measures = list(measures)
     for m in measures:
@@ -270,17 +282,17 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
         return join_on_keys(rest, top, cell).select(*by, *measures)
     timed = [m for m in measures if m in TIME_MEASURES]
     if timed:
-        # Sales of the cell itself come with the time measures: placed on the
-        # calendar, like the comparisons made with them.
-        timed = [m for m in measures if m in TIME_MEASURES or m == "total_sales"]
+        compared = time_measures(star, timed, by, filters, date_role)
         others = [m for m in measures if m not in timed]
-        result = time_measures(star, timed, by, filters, date_role)
         if not others:
-            return result
+            return compared.select(*by, *measures)
         rest = evaluate(star, others, by, filters, date_role, high_discount_above, late_above)
-        # Groups with only ordinary values or only time values both stay.
-        return join_on_keys(result, rest, by, how="full").select(*by, *measures) if by else \
-            join_on_keys(result, rest, []).select(*measures)
+        if by:
+            # A group stays if it has an ordinary value or a time value.
+            rest = rest.where(reduce(or_, [F.col(m).isNotNull() for m in others]))
+        both = join_on_keys(compared, rest, by, how="full")
+        growth = {m: F.coalesce(m, F.lit(0.0)) for m in timed if m in GROWTH}
+        return both.select(*by, *[growth[m].alias(m) if m in growth else m for m in measures])
     base = _base_aggregates(high_discount_above, late_above)
     needed = []
     for m in measures:
@@ -391,8 +403,79 @@ def evaluate_measures(star: Star, measures=CORE_MEASURES + ("profit_status", "la
 def category_yoy_growth_by_year(star: Star) -> DataFrame:
     """Per product category and order year: sales, the prior year's sales and
     year-over-year growth (unrounded; 0 on a missing or zero base, -100 when
-    only the prior year sold).  Unmatched products fall under a null category."""
-    return evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct"], by=["category", "year"])
+    only the prior year sold).  Unmatched products fall under a null category;
+    sales without a calendar day are left out."""
+    return evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct"],
+                    by=["category", "year"]).where(F.col("year").isNotNull())
+
+
+def time_measures_by_region_quarter(star: Star, segments=("Consumer",)) -> DataFrame:
+    """Per customer region and calendar quarter, for customers of ``segments``:
+    sales, those of the same quarter a year earlier, to date within the quarter
+    and since the beginning.  From a region's first sales on, every quarter has a row."""
+    return evaluate(star, ["total_sales", "sales_py", "sales_qtd", "sales_running_total"],
+                    by=["region", "year", "quarter"], filters={"segment": list(segments)}
+                    ).where(F.col("year").isNotNull())
+
+
+TIME_MEASURES_BY_REGION_QUARTER_SQL = """
+WITH r AS (SELECT trim(c.region, ' ') AS region, d.year * 4 + d.quarter - 1 AS q, f.sales_amount
+           FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+           JOIN dim_customer c ON f.customer_key = c.customer_key
+           WHERE upper(trim(c.segment, ' ')) = 'CONSUMER'),
+cal AS (SELECT DISTINCT year, quarter, year * 4 + quarter - 1 AS q FROM dim_date),
+g AS (SELECT region, cal.* FROM (SELECT DISTINCT region FROM r), cal)
+SELECT * FROM (
+  SELECT g.region, g.year, g.quarter,
+         sum(r.sales_amount) FILTER (WHERE r.q = g.q) AS total_sales,
+         sum(r.sales_amount) FILTER (WHERE r.q = g.q - 4) AS sales_py,
+         sum(r.sales_amount) FILTER (WHERE r.q = g.q) AS sales_qtd,
+         sum(r.sales_amount) AS sales_running_total
+  FROM g JOIN r ON r.region IS NOT DISTINCT FROM g.region AND r.q <= g.q GROUP BY ALL)
+WHERE sales_running_total IS NOT NULL
+"""
+
+
+def date_range_vs_prior_year(star: Star, first: dt.date = dt.date(2025, 2, 10),
+                             last: dt.date = dt.date(2025, 3, 15)) -> DataFrame:
+    """Per product category: sales from ``first`` through ``last``, those of the
+    same days a year earlier with the growth over them, and sales from the
+    start of the year through ``last``."""
+    return evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct", "sales_ytd"], by=["category"],
+                    filters={"full_date": Between(first, last)})
+
+
+DATE_RANGE_VS_PRIOR_YEAR_SQL = """
+SELECT category, total_sales, sales_py,
+       CASE WHEN coalesce(sales_py, 0) = 0 THEN 0.0
+            ELSE (coalesce(total_sales, 0) - sales_py) / sales_py * 100 END AS yoy_growth_pct, sales_ytd
+FROM (SELECT trim(p.category, ' ') AS category,
+             sum(f.sales_amount) FILTER (WHERE d.full_date BETWEEN '2025-02-10' AND '2025-03-15') AS total_sales,
+             sum(f.sales_amount) FILTER (WHERE d.full_date BETWEEN '2024-02-10' AND '2024-03-15') AS sales_py,
+             sum(f.sales_amount) FILTER (WHERE d.full_date BETWEEN '2025-01-01' AND '2025-03-15') AS sales_ytd
+      FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+      LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1)
+WHERE total_sales IS NOT NULL OR sales_py IS NOT NULL OR sales_ytd IS NOT NULL
+"""
+
+
+def sales_intensity_with_region_slicer(star: Star, year: int = 2025, regions=("North", "East")) -> DataFrame:
+    """Each selected region's part of a category's sales in all regions of one
+    year: the region slicer chooses the rows shown, not what they are compared with."""
+    return evaluate(star, ["total_sales", "sales_intensity"], by=["region", "category"],
+                    filters={"year": [year], "region": list(regions)})
+
+
+SALES_INTENSITY_WITH_REGION_SLICER_SQL = """
+WITH s AS (SELECT trim(c.region, ' ') AS region, trim(p.category, ' ') AS category, sum(f.sales_amount) AS total_sales
+           FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+           LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+           LEFT JOIN dim_product p ON f.product_key = p.product_key WHERE d.year = 2025 GROUP BY 1, 2),
+w AS (SELECT category, sum(total_sales) AS whole FROM s GROUP BY 1)
+SELECT s.region, s.category, s.total_sales,
+       CASE WHEN coalesce(w.whole, 0) = 0 THEN 0.0 ELSE s.total_sales / w.whole END AS sales_intensity
+FROM s JOIN w ON s.category IS NOT DISTINCT FROM w.category WHERE s.region IN ('North', 'East')
+"""
 
 
 CATEGORY_YOY_GROWTH_BY_YEAR_SQL = """

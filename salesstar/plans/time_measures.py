@@ -1,124 +1,131 @@
-"""Time-intelligence measures at any grouping.
+"""Time-intelligence measures at any grouping and selection of days.
 
-Measures: ``sales_py`` (the cell's dates moved back one year), ``yoy_growth_pct``,
-``sales_pm`` (the whole calendar month before the cell's first date),
+Measures: ``sales_py`` (the cell's days moved back one year), ``yoy_growth_pct``,
+``sales_pm`` (the whole calendar month before the cell's first day),
 ``mom_growth_pct``, ``sales_ytd`` and ``sales_qtd`` (from the start of the
-year / quarter through the cell's last date) and ``sales_running_total``
-(all history through the cell's last date).
-
-Date filters choose the output periods but never hide the months a
-comparison looks back to, as with a report's marked date table:
-
-1. non-date filters select fact rows, which are summed per (keys, month);
-2. each key combination that occurs gets a dense monthly series from its
-   first month to the calendar's last (``explode(sequence(...))``, no join),
-   and windows partitioned by the keys - each holding at most the
-   calendar's months - give the shifted and cumulative monthly values;
-3. a month-to-period bridge from the filtered calendar (bounded by the
-   calendar) rolls the months up to the output periods: sums over the
-   period's months, the prior month at its first month, running values at
-   its last month;
-4. rows where every requested measure is null are dropped.
-
-Growth treats a missing current total as 0 and is 0 when the base is
-missing or 0 (a period with only prior sales reads -100).
+year / quarter through the cell's last day) and ``sales_running_total``
+(all history through the cell's last day).
+
+Date filters choose the days of each cell but never hide the days a
+comparison looks back to, as with a report's marked date table.  Sales are
+summed per (keys, day) first.  Each output period then lists the days of its
+comparisons, at most two years of them, so the list grows with the calendar
+alone and is joined by broadcast.  Running totals are cumulated over the
+periods' last days.
+
+29 February counts in a prior year when the days around it do, or when the
+whole of February is compared.  Growth treats a missing current total as 0
+and is 0 when the base is missing or 0 (a period with only prior sales reads
+-100); it compares the sales that have a calendar day.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import pct_change
-from salesstar.operators.calendar import calendar_months, month_index, with_constant_key
+from salesstar.operators.dimensions import with_date
 from salesstar.star import Star
 
+GROWTH = {"yoy_growth_pct": "sales_py", "mom_growth_pct": "sales_pm"}
 TIME_MEASURES = ("sales_py", "yoy_growth_pct", "sales_pm", "mom_growth_pct", "sales_ytd", "sales_qtd",
                  "sales_running_total")
 PERIOD_ATTRS = ("year", "quarter", "month")
+# Sums over days that a period lists; the running total is cumulated instead.
+LISTED = ("_now", "sales_py", "sales_pm", "sales_ytd", "sales_qtd")
+
+
+def _days_a_year_before(selected: DataFrame, period) -> DataFrame:
+    """The selected days of each period, one year earlier."""
+    day = F.col("full_date")
+    followed = F.lead(day).over(Window.orderBy(day)) == F.date_add(day, 1)
+    whole_month = F.count(day).over(Window.partitionBy(F.trunc(day, "month"))) == F.day(F.last_day(day))
+    before = F.add_months(day, -12)
+    last = F.when((day == F.last_day(day)) & (followed | whole_month), F.last_day(before)).otherwise(before)
+    marked = selected.select(*period, before.alias("_from"), last.alias("_to"))
+    return marked.select(*period, F.lit("sales_py").alias("part"), F.explode(F.sequence("_from", "_to")).alias("day"))
+
+
+def _listed_days(selected: DataFrame, cells: DataFrame, period) -> DataFrame:
+    """One row per output period and day: the ``parts`` whose sums take that day."""
+    month = F.trunc("first_day", "month")
+    spans = {"sales_pm": (F.add_months(month, -1), F.date_sub(month, 1)),
+             "sales_ytd": (F.trunc("last_day", "year"), F.col("last_day")),
+             "sales_qtd": (F.trunc("last_day", "quarter"), F.col("last_day"))}
+    days = selected.select(*period, F.lit("_now").alias("part"), F.col("full_date").alias("day"))
+    days = days.union(_days_a_year_before(selected, period))
+    for part, (first, last) in spans.items():
+        days = days.union(cells.select(*period, F.lit(part), F.explode(F.sequence(first, last))))
+    return days.groupBy(*period, "day").agg(F.collect_set("part").alias("parts"))
+
+
+def _running_totals(daily: DataFrame, date: DataFrame, cells: DataFrame, keys, period) -> DataFrame:
+    """Per keys and output period: all sales through the period's last day."""
+    # Every calendar day belongs to the first period ending on or after it.
+    numbered = cells.select(*period, "last_day", F.row_number().over(Window.orderBy("last_day")).alias("n"))
+    ends = numbered.select("last_day", "n")
+    onward = Window.orderBy("full_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    slots = (date.select("full_date").distinct().join(ends, F.col("full_date") == F.col("last_day"), "left")
+             .select(F.col("full_date").alias("_day"), F.first("n", ignorenulls=True).over(onward).alias("n"),
+                     F.max("n").over(Window.partitionBy()).alias("n_periods"))
+             .where(F.col("n").isNotNull()))
+    sums = (daily.join(F.broadcast(slots), F.col("full_date") == F.col("_day"))
+            .groupBy(*keys, "n", "n_periods").agg(F.sum("_sales").alias("_sales")))
+    in_order = Window.partitionBy(*keys).orderBy("n")
+    held = sums.select(*keys, F.sum("_sales").over(in_order).alias("sales_running_total"), "n",
+                       F.coalesce(F.lead("n").over(in_order) - 1, "n_periods").alias("until"))
+    # A total holds until the next period with rows.
+    held = held.select(*keys, "sales_running_total", F.explode(F.sequence("n", "until")).alias("n"))
+    return held.join(F.broadcast(numbered.drop("last_day")), "n").select(*keys, *period, "sales_running_total")
 
 
 def time_measures(star: Star, measures, by=(), filters: dict | None = None, date_role: str = "order") -> DataFrame:
-    """The time measures (and ``total_sales``) per ``by`` under ``filters``.
+    """The time ``measures`` per ``by`` under ``filters``.
 
     ``by`` may hold ``year``, ``quarter`` and ``month`` (``month`` or
     ``quarter`` only together with ``year``) and any non-date attributes.
+    Groups without any sales to compare are left out; without ``by`` there
+    is always one row.
     """
-    from salesstar.plans.measures import DATE_ATTRS, attach_attributes, select_fact
+    from salesstar.plans.measures import DATE_ATTRS, attach_attributes, chosen_values, select_fact
     by = list(by)
     period = [b for b in PERIOD_ATTRS if b in by]
     other_dates = [b for b in by if b in DATE_ATTRS and b not in PERIOD_ATTRS]
     if other_dates or (period and "year" not in period):
         raise ValueError("time measures group by year, quarter and month only (with year)")
     keys = [b for b in by if b not in PERIOD_ATTRS]
-    date_filters = {k: v for k, v in (filters or {}).items() if k in DATE_ATTRS and v}
-    other_filters = {k: v for k, v in (filters or {}).items() if k not in DATE_ATTRS}
 
-    # 1. non-date selection, summed per (keys, month) of the chosen date role.
-    fact = select_fact(star, other_filters)
+    fact = attach_attributes(star, select_fact(star, {k: v for k, v in (filters or {}).items() if k not in DATE_ATTRS}),
+                             keys)
     date_key = "order_date_key" if date_role == "order" else "ship_date_key"
-    cal = star.small("date", star.date.select(F.col("date_key").alias("_dk"), "year", "month"))
-    placed = attach_attributes(star, fact, keys).join(cal, F.col(date_key) == F.col("_dk"))
-    monthly = (placed.groupBy(*keys, month_index().alias("month_idx"))
-               .agg(F.sum("sales_amount").alias("_sales")))
-
-    # 2. dense monthly series per key combination, with shifted and running values.
-    months = calendar_months(star.date)
-    last = with_constant_key(months.agg(F.max("month_idx").alias("_last")))
-    firsts = with_constant_key(monthly.groupBy(*keys).agg(F.min("month_idx").alias("_first")) if keys
-                               else monthly.agg(F.min("month_idx").alias("_first")))
-    series = (firsts.join(F.broadcast(last), "_one")
-              .select(*keys, F.explode(F.sequence("_first", "_last")).alias("month_idx")))
-    m = monthly.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("month_idx").alias("_m"), "_sales")
-    cond = series["month_idx"] == m["_m"]
-    for k in keys:
-        cond = cond & series[k].eqNullSafe(m[f"_k_{k}"])
-    dense = (series.join(m, cond, "left").select(*keys, "month_idx", "_sales")
-             .withColumn("_year", (F.col("month_idx") / 12).cast("int"))
-             .withColumn("_quarter", ((F.col("month_idx") % 12) / 3).cast("int")))
-    by_key = Window.partitionBy(*keys).orderBy("month_idx") if keys else Window.orderBy("month_idx")
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    dense = dense.select(
-        *keys, "month_idx", "_sales",
-        F.sum("_sales").over(by_key.rangeBetween(-12, -12)).alias("_py"),
-        F.sum("_sales").over(by_key.rangeBetween(-1, -1)).alias("_pm"),
-        F.sum("_sales").over(by_key.rowsBetween(*upto)).alias("_run"),
-        F.sum("_sales").over(Window.partitionBy(*keys, "_year").orderBy("month_idx").rowsBetween(*upto))
-        .alias("_ytd"),
-        F.sum("_sales").over(Window.partitionBy(*keys, "_year", "_quarter").orderBy("month_idx")
-                             .rowsBetween(*upto)).alias("_qtd"))
-
-    # 3. month -> output period bridge from the filtered calendar.
+    daily = (with_date(star, fact, ("full_date",), key=date_key)
+             .groupBy(*keys, "full_date").agg(F.sum("sales_amount").alias("_sales")))
+
     selected = star.date
-    for attr, values in date_filters.items():
-        selected = selected.where(F.col(attr).isin(list(values)))
-    sel_months = calendar_months(selected)
-    if period:
-        bounds = sel_months.groupBy(*period).agg(F.min("month_idx").alias("_p_first"),
-                                                 F.max("month_idx").alias("_p_last"))
-        bridge = sel_months.join(bounds, period).select(*period, "month_idx", "_p_first", "_p_last")
-    else:
-        bounds = with_constant_key(sel_months.agg(F.min("month_idx").alias("_p_first"),
-                                                  F.max("month_idx").alias("_p_last")))
-        bridge = with_constant_key(sel_months.select("month_idx")).join(bounds, "_one").drop("_one")
-    joined = dense.join(F.broadcast(bridge), "month_idx")
-    is_first = F.col("month_idx") == F.col("_p_first")
-    is_last = F.col("month_idx") == F.col("_p_last")
-    out = joined.groupBy(*keys, *period).agg(
-        F.sum("_sales").alias("total_sales"), F.sum("_py").alias("sales_py"),
-        F.max(F.when(is_first, F.col("_pm"))).alias("sales_pm"),
-        F.max(F.when(is_last, F.col("_ytd"))).alias("sales_ytd"),
-        F.max(F.when(is_last, F.col("_qtd"))).alias("sales_qtd"),
-        F.max(F.when(is_last, F.col("_run"))).alias("sales_running_total"))
-    out = (out.withColumn("yoy_growth_pct", pct_change(F.col("total_sales"), F.col("sales_py"), places=None,
-                                                       null_current_as_zero=True, on_zero=0.0))
-           .withColumn("mom_growth_pct", pct_change(F.col("total_sales"), F.col("sales_pm"), places=None,
-                                                    null_current_as_zero=True, on_zero=0.0)))
-    wanted = [c for c in measures if c in TIME_MEASURES or c == "total_sales"]
-    # 4. growth alone is never null, so it does not keep a row alive.
-    sources = {"yoy_growth_pct": ("total_sales", "sales_py"), "mom_growth_pct": ("total_sales", "sales_pm")}
-    alive = None
-    for c in wanted:
-        for src in sources.get(c, (c,)):
-            alive = F.col(src).isNotNull() if alive is None else alive | F.col(src).isNotNull()
-    return out.where(alive).select(*by, *wanted)
+    for attr, values in (filters or {}).items():
+        if attr in DATE_ATTRS and values:
+            selected = selected.where(chosen_values(F.col(attr), values))
+    selected = selected.select(*period, "full_date").distinct()
+    cells = selected.groupBy(*period).agg(F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"))
+    cells = cells.where(F.col("last_day").isNotNull())
+
+    listed = daily.join(F.broadcast(_listed_days(selected, cells, period)), F.col("full_date") == F.col("day"))
+    found = listed.groupBy(*by).agg(*[
+        F.sum(F.when(F.array_contains("parts", part), F.col("_sales"))).cast("decimal(22,2)").alias(part)
+        for part in LISTED])
+    if "sales_running_total" in measures:
+        running = _running_totals(daily, star.date, cells, keys, period)
+        found = (found.unionByName(running, allowMissingColumns=True).groupBy(*by)
+                 .agg(*[F.max(c).cast("decimal(22,2)").alias(c) for c in (*LISTED, "sales_running_total")]))
+    for growth, base in GROWTH.items():
+        found = found.withColumn(growth, pct_change(F.col("_now"), F.col(base), places=None,
+                                                    null_current_as_zero=True, on_zero=0.0))
+    if by:
+        # Growth is never null, so what it compares decides whether a row has a value.
+        compared = {c for m in measures for c in (("_now", GROWTH[m]) if m in GROWTH else (m,))}
+        found = found.where(reduce(or_, [F.col(c).isNotNull() for c in sorted(compared)]))
+    return found.select(*by, *measures)

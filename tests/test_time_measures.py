@@ -1,11 +1,13 @@
 """Time measures at any grouping agree with the monthly queries and with
 hand-computed values on the seven-order star."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from salesstar.plans import measures, trends
+from salesstar.plans.quality import build_calendar
 from salesstar.star import read_star
 from tests.conftest import data_dir
 from tests.fixtures import seven_order_star
@@ -54,16 +56,21 @@ def test_year_cells_and_mixed_measures(star):
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_agrees_with_monthly_queries(spark, dataset):
     star = read_star(spark, data_dir(dataset))
-    got = measures.evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct"], by=["year", "month"])
+
+    def evaluate(*asked, **by):
+        # Only ordinary measures have rows for sales without a calendar day.
+        return measures.evaluate(star, *asked, **by).where("year is not null")
+
+    got = evaluate(["total_sales", "sales_py", "yoy_growth_pct"], by=["year", "month"])
     want = trends.prior_year_sales_by_month(star)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    got = measures.evaluate(star, ["total_sales", "sales_pm", "mom_growth_pct"], by=["year", "month"])
+    got = evaluate(["total_sales", "sales_pm", "mom_growth_pct"], by=["year", "month"])
     want = trends.prior_month_sales_by_month(star)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    got = measures.evaluate(star, ["total_sales", "sales_ytd", "sales_qtd"], by=["year", "month"])
+    got = evaluate(["total_sales", "sales_ytd", "sales_qtd"], by=["year", "month"])
     want = trends.sales_ytd_qtd_by_month(star)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    got = measures.evaluate(star, ["total_sales", "sales_running_total"], by=["category", "year", "month"])
+    got = evaluate(["total_sales", "sales_running_total"], by=["category", "year", "month"])
     want = trends.running_total_by_category_month(star)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -72,3 +79,35 @@ def test_mixed_measures_keep_groups_without_time_values(star):
     rows = {r["year"]: r for r in measures.evaluate(star, ["total_orders", "sales_py"], by=["year"]).collect()}
     assert rows[2023]["total_orders"] == 4 and rows[2023]["sales_py"] is None
     assert rows[2024]["total_orders"] == 3 and rows[2024]["sales_py"] == Decimal("654.00")
+
+
+def test_total_sales_do_not_depend_on_other_measures(spark):
+    star = read_star(spark, data_dir("sf0.001"))
+    weekends = {"year": [2025], "is_weekday": [False]}
+    for filters in (None, weekends, {"full_date": measures.Between(dt.date(2025, 1, 10), dt.date(2025, 2, 3))}):
+        alone = one(measures.evaluate(star, ["total_sales"], filters=filters))["total_sales"]
+        both = one(measures.evaluate(star, ["total_sales", "sales_py", "yoy_growth_pct"], filters=filters))
+        assert both["total_sales"] == alone
+    by_day = measures.evaluate(star, ["total_sales"], by=["full_date"], filters={"year": [2024]})
+    days = {r["full_date"]: r["total_sales"] for r in by_day.collect()}
+    moved = {day.replace(year=2024) for day in (dt.date(2025, 1, 1) + dt.timedelta(n) for n in range(365))
+             if day.weekday() > 4}
+    got = one(measures.evaluate(star, ["sales_py"], filters=weekends))["sales_py"]
+    assert got == sum(days[d] for d in moved if days.get(d))
+
+
+def test_part_months_and_the_leap_day(star):
+    def sales(measure, first, last):
+        chosen = measures.Between(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+        return one(measures.evaluate(star, [measure], filters={"full_date": chosen}))[measure]
+
+    assert sales("total_sales", "2024-01-16", "2024-12-31") == Decimal("100.00")
+    assert sales("sales_py", "2024-01-16", "2024-02-29") == Decimal("200.00")
+    assert sales("sales_py", "2024-01-16", "2024-02-27") is None
+    assert sales("sales_ytd", "2024-02-10", "2024-02-28") == Decimal("100.00")
+    assert sales("sales_running_total", "2023-03-05", "2023-04-09") == Decimal("400.00")
+    longer = seven_order_star(star.fact.sparkSession)
+    longer.date = build_calendar(star.fact.sparkSession, "2023-01-01", "2025-12-31")
+    for last, expected in ((dt.date(2025, 2, 28), None), (dt.date(2025, 3, 1), Decimal("100.00"))):
+        chosen = {"full_date": measures.Between(dt.date(2025, 2, 10), last)}
+        assert one(measures.evaluate(longer, ["sales_py"], filters=chosen))["sales_py"] == expected
