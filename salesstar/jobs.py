@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans import (approximate, breakdowns, feed, loading, measures, publish, quality, rankings,
+from salesstar.plans import (approximate, breakdowns, customers, feed, loading, measures, publish, quality, rankings,
                              refresh, reports, trends)
 from salesstar.session import run_folder
-from salesstar.sources.store import publish_view, write_fact, write_table
+from salesstar.sources.store import current_fact, publish_view, read_fact, replace_fact, write_fact, write_table
 from salesstar.star import read_feed, read_star
 
 
@@ -263,6 +263,42 @@ def city_category_matrix(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.city_category_matrix(read_star(spark, path))
 
 
+def customer_retention_by_cohort(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_retention_by_cohort(read_star(spark, path))
+
+
+def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_rfm_scores(read_star(spark, path))
+
+
+def cross_sell_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cross_sell_pairs(read_star(spark, path))
+
+
+def date_range_vs_prior_year(spark: SparkSession, path: str) -> DataFrame:
+    return measures.date_range_vs_prior_year(read_star(spark, path))
+
+
+def time_measures_by_region_quarter(spark: SparkSession, path: str) -> DataFrame:
+    return measures.time_measures_by_region_quarter(read_star(spark, path))
+
+
+def sales_intensity_with_region_slicer(spark: SparkSession, path: str) -> DataFrame:
+    return measures.sales_intensity_with_region_slicer(read_star(spark, path))
+
+
+def product_rank_movement(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.product_rank_movement(read_star(spark, path))
+
+
+def top_n_sales_ignoring_name_filter(spark: SparkSession, path: str) -> DataFrame:
+    return rankings.top_n_sales_ignoring_name_filter(read_star(spark, path))
+
+
+def forecast_category_sales(spark: SparkSession, path: str) -> DataFrame:
+    return trends.forecast_category_sales(read_star(spark, path))
+
+
 # ------------------------------------------------------------ writing jobs
 
 def load_star(spark: SparkSession, path: str) -> DataFrame:
@@ -298,7 +334,7 @@ def deduplicate_fact(spark: SparkSession, path: str) -> DataFrame:
     kept, null_ids = loading.deduplicate_fact(read_star(spark, path))
     write_table(null_ids, f"{root}/{loading.QUARANTINE}", "fact_sales_null_order_id")
     write_fact(kept, root)
-    return spark.read.parquet(f"{root}/fact_sales").drop("order_year")
+    return read_fact(spark, root)
 
 
 def calendar_check(spark: SparkSession, path: str) -> DataFrame:
@@ -336,15 +372,38 @@ def feed_schema_rejects(spark: SparkSession, path: str) -> DataFrame:
     return feed.feed_schema_rejects(read_feed(spark, path))
 
 
-def ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantine rejected feed lines and write the merged fact; returns the stored fact."""
-    root = run_folder(spark, "ingest_sales_feed")
+def _merged_fact(spark: SparkSession, path: str, root: str, fact: DataFrame) -> DataFrame:
+    """``fact`` merged with the order feed; rejected feed lines are quarantined under ``root``."""
     staged = spark.read.parquet(write_table(feed.staged_feed(read_feed(spark, path)), f"{root}/_staging",
                                             "fact_sales_feed"))
     write_table(feed.rejects_from_staged(staged), f"{root}/{loading.QUARANTINE}", "fact_sales_feed")
     valid = staged.where("size(bad_columns) = 0").drop("bad_columns")
-    write_fact(feed.merge_valid_lines(read_star(spark, path), valid), root)
-    return spark.read.parquet(f"{root}/fact_sales").drop("order_year")
+    return feed.merge_valid_lines(read_star(spark, path).with_fact(fact), valid)
+
+
+def ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine rejected feed lines and write the merged fact; returns the stored fact."""
+    root = run_folder(spark, "ingest_sales_feed")
+    write_fact(_merged_fact(spark, path, root, read_star(spark, path).fact), root)
+    return read_fact(spark, root)
+
+
+def restate_sales_from_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Put the fact merged with the order feed in place of the stored one;
+    returns the order days whose totals this changed."""
+    root = run_folder(spark, "restate_sales_from_feed")
+    replace_fact(read_star(spark, path).fact, root)
+    before = current_fact(spark, root)
+    replace_fact(_merged_fact(spark, path, root, before), root)
+    return feed.changed_days(before, current_fact(spark, root))
+
+
+def report_totals_check(spark: SparkSession, path: str) -> DataFrame:
+    """Write both pages' datasets for one selection; returns each one's total against its page's cards."""
+    selection = {"year": [2025], "region": ["North", "East"], "segment": ["Consumer", "Corporate"],
+                 "category": ["Audio", "Garden", "Kitchen"]}
+    return refresh.report_totals_check(spark, read_star(spark, path), run_folder(spark, "report_totals"), selection,
+                                       region="North")
 
 
 def refresh_report_datasets(spark: SparkSession, path: str) -> DataFrame:

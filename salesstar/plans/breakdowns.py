@@ -96,30 +96,37 @@ FROM r, a
 def segment_rollup(star: Star) -> DataFrame:
     """Orders, customers, sales, profit, margin and revenue per customer by
     (segment, region), with segment subtotals and a grand total
-    (``grouping_level`` 0, 1 and 2).
+    (``grouping_level`` 0, 1 and 2); the grand total is there without sales too.
 
-    Each joined row is emitted once per grouping level (three rows), and the
-    exact distinct counts are taken in two levels - per (level keys, order)
-    and per (level keys, customer) - rather than by ``rollup`` with two
-    ``count(DISTINCT)``, which would copy every row once per level and again
-    per distinct column.
+    A customer has one segment and region, so money and customers are summed
+    per customer first and then added up over the levels.  Only orders can
+    span customers: each order's few (segment, region) pairs are gathered, and
+    it counts once per level.
     """
     fact = star.fact.select("customer_key", "order_id", "sales_amount", "profit")
-    rows = with_customer(star, fact, ("segment", "region"))
-    no_text = F.lit(None).cast("string")
-    levels = F.array(
-        F.struct(F.col("segment"), F.col("region"), F.lit(0).alias("grouping_level")),
-        F.struct(F.col("segment"), no_text.alias("region"), F.lit(1).alias("grouping_level")),
-        F.struct(no_text.alias("segment"), no_text.alias("region"), F.lit(2).alias("grouping_level")))
-    expanded = rows.select(F.inline(levels), "order_id", "customer_key", "sales_amount", "profit")
-    keys = ["segment", "region", "grouping_level"]
-    orders = order_level_aggregate(expanded, keys, {}, {"total_sales": F.col("sales_amount"),
-                                                        "total_profit": F.col("profit")})
-    customers = distinct_count(expanded, keys, "customer_key", "unique_customers")
-    agg = join_on_keys(orders, customers, keys).withColumn(
-        "unique_customers", F.coalesce(F.col("unique_customers"), F.lit(0)).cast("long"))
-    return agg.select(
-        "segment", "region", "grouping_level", F.col("total_orders").alias("orders"), "unique_customers",
+    text, keys = F.lit(None).cast("string"), ["segment", "region", "grouping_level"]
+
+    def levels(segment, region):
+        return [F.struct(s.alias("segment"), r.alias("region"), F.lit(n).alias("grouping_level"))
+                for n, (s, r) in enumerate([(segment, region), (segment, text), (text, text)])]
+
+    money = sums_by_key(fact, "customer_key", {"_sales": F.col("sales_amount"), "_profit": F.col("profit")})
+    cells = with_customer(star, money, ("segment", "region")).groupBy("segment", "region").agg(
+        F.count("*").alias("_customers"), F.sum("_sales").alias("_sales"), F.sum("_profit").alias("_profit"))
+    cells = cells.select(F.inline(F.array(*levels(F.col("segment"), F.col("region")))), "_customers", "_sales", "_profit")
+    grand_total = fact.sparkSession.range(1).select(
+        text.alias("segment"), text.alias("region"), F.lit(2).alias("grouping_level"), F.lit(0).alias("_customers"))
+    sums = cells.unionByName(grand_total, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("_customers").alias("unique_customers"), resum("_sales").alias("total_sales"),
+        resum("_profit").alias("total_profit"))
+
+    ordered = fact.select("customer_key", "order_id").where(F.col("order_id").isNotNull()).distinct()
+    places = (with_customer(star, ordered, ("segment", "region")).groupBy("order_id")
+              .agg(F.collect_set(F.struct("segment", "region")).alias("_places")))
+    counted = F.flatten(F.transform("_places", lambda p: F.array(*levels(p["segment"], p["region"]))))
+    orders = places.select(F.inline(F.array_distinct(counted))).groupBy(*keys).agg(F.count("*").alias("orders"))
+    return join_on_keys(sums, orders, keys).select(
+        *keys, F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "unique_customers",
         "total_sales", "total_profit",
         round_pct(F.col("total_profit"), F.col("total_sales"), 2).alias("profit_margin_pct"),
         F.when(F.col("unique_customers") == 0, F.lit(0.0))
@@ -393,17 +400,18 @@ WHERE f.customer_key IS NOT NULL GROUP BY 1
 
 def city_category_matrix(star: Star, region: str = "North", categories=None) -> DataFrame:
     """Sales for one region with cities as rows and product categories as
-    columns; a city without sales in a category keeps a null cell.
+    columns; a city without sales in a category keeps a null cell.  Sales of
+    products without a category stand under ``No category``.
 
     ``categories`` fixes the columns (and spares Spark a pass to find them);
-    by default every non-null category with sales in the region becomes a
+    by default every category with sales in the region becomes a
     column, so the category list must stay small, as for any wide report.
     """
     fact = star.fact.select("customer_key", "product_key", "sales_amount")
     cust = star.customer.where(strip_spaces("region") == region).select(
         F.col("customer_key").alias("_ck"), strip_spaces("city").alias("city"))
     rows = fact.join(star.small("customer", cust), fact["customer_key"] == F.col("_ck"))
-    rows = with_product(star, rows, ("category",)).where(F.col("category").isNotNull())
+    rows = with_product(star, rows, ("category",), how="left").fillna("No category", ["category"])
     cells = rows.groupBy("city", "category").agg(F.sum("sales_amount").alias("total_sales"))
     values = sorted(categories) if categories is not None else None
     return (cells.groupBy("city").pivot("category", values).agg(F.first("total_sales"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.functions.dates import key_to_date
 from salesstar.sources.schemas import FACT_COLUMNS
 from salesstar.sources.validate import parse_text
 from salesstar.star import Star
@@ -141,3 +142,29 @@ WHERE f.order_id IS NULL OR f.order_id NOT IN (SELECT order_id FROM w)
 UNION ALL
 SELECT {", ".join(FACT_NAMES)} FROM w
 """
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Order days whose number of lines, sales or profit differ between two
+    facts, with both sides' totals.  Keys that are no real date form the null day."""
+    sides = [fact.select(key_to_date("order_date_key").alias("order_date"), F.lit(side).alias("_side"),
+                         "sales_amount", "profit") for side, fact in (("before", before), ("after", after))]
+    totals = []
+    for name, column in (("lines", None), ("sales", "sales_amount"), ("profit", "profit")):
+        for side in ("before", "after"):
+            value = F.when(F.col("_side") == side, F.lit(1) if column is None else F.col(column))
+            kind = "bigint" if column is None else "decimal(22,2)"
+            totals.append(F.coalesce(F.sum(value), F.lit(0)).cast(kind).alias(f"{name}_{side}"))
+    return (sides[0].union(sides[1]).groupBy("order_date").agg(*totals)
+            .where("lines_before <> lines_after or sales_before <> sales_after or profit_before <> profit_after"))
+
+
+RESTATE_SALES_FROM_FEED_SQL = f"""
+WITH a AS ({INGEST_SALES_FEED_SQL}),
+u AS (SELECT order_date_key AS k, 1 AS lb, 0 AS la, sales_amount AS sb, 0 AS sa, profit AS pb, 0 AS pa FROM fact_sales
+      UNION ALL SELECT order_date_key, 0, 1, 0, sales_amount, 0, profit FROM a),
+t AS (SELECT try_strptime(CAST(k AS VARCHAR), '%Y%m%d')::DATE AS order_date, sum(lb) AS lines_before,
+             sum(la) AS lines_after, coalesce(sum(sb), 0) AS sales_before, coalesce(sum(sa), 0) AS sales_after,
+             coalesce(sum(pb), 0) AS profit_before, coalesce(sum(pa), 0) AS profit_after FROM u GROUP BY 1)
+SELECT * FROM t WHERE lines_before <> lines_after OR sales_before <> sales_after OR profit_before <> profit_after
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import canonical_segment, strip_spaces
 from salesstar.sources.schemas import FACT_COLUMNS, LOAD_ORDER, TABLES, schema_of
-from salesstar.sources.store import read_stored_star, write_fact, write_table
+from salesstar.sources.store import read_stored_star, stored_schema, write_fact, write_table
 from salesstar.sources.validate import tag_typed
 from salesstar.star import Star
 
@@ -60,7 +60,7 @@ def load_star(spark: SparkSession, source: str, target: str, source_format: str
         else:
             loaded_path = write_table(valid, target, table)
         rejected_path = write_table(rejected, f"{target.rstrip('/')}/{QUARANTINE}", table)
-        loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        loaded = spark.read.schema(stored_schema(table)).parquet(loaded_path).agg(F.count(F.lit(1)).alias("loaded_rows"))
         rej = spark.read.parquet(rejected_path).agg(F.count(F.lit(1)).alias("rejected_rows"))
         counts.append(loaded.withColumn("_one", F.lit(1)).join(rej.withColumn("_one", F.lit(1)), "_one")
                       .select(F.lit(table).alias("table_name"), "loaded_rows", "rejected_rows"))
@@ -216,13 +216,13 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
         valid = staged.where(F.size("bad_columns") == 0).drop("bad_columns")
         write_fact(feed_plans.merge_valid_lines(loaded.with_fact(loaded.fact.drop("order_year")), valid),
                    f"{base}/merged")
-        loaded = loaded.with_fact(spark.read.parquet(f"{base}/merged/fact_sales"))
+        loaded = loaded.with_fact(spark.read.schema(stored_schema("fact_sales")).parquet(f"{base}/merged/fact_sales"))
     kept, null_ids = deduplicate_fact(loaded)
     write_table(null_ids.select(*FACT_NAMES), f"{base}/{QUARANTINE}", "fact_sales_null_order_id")
     write_fact(kept, f"{base}/star")
     write_table(cleanse_product(loaded.product), f"{base}/star", "dim_product")
     write_table(cleanse_customer(loaded.customer), f"{base}/star", "dim_customer")
-    fact = spark.read.parquet(f"{base}/star/fact_sales")
+    fact = spark.read.schema(stored_schema("fact_sales")).parquet(f"{base}/star/fact_sales")
     partial = Star(fact=fact, date=loaded.date, product=loaded.product, customer=loaded.customer,
                    small_dimensions=loaded.small_dimensions)
     write_table(build_ship_mode_dim(partial), f"{base}/star", "dim_ship_mode")

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.functions import margin_band, round_pct, safe_ratio, strip_spaces
-from salesstar.operators.aggregates import resum, sums_by_key
-from salesstar.operators.dimensions import with_customer, with_product
+from salesstar.functions import keys_in_years, margin_band, round_pct, safe_ratio, strip_spaces
+from salesstar.operators.aggregates import join_on_keys, resum, sums_by_key
+from salesstar.operators.dimensions import with_customer, with_date, with_product
 from salesstar.operators.ranking import dense_rank_by
+from salesstar.plans.measures import select_fact
 from salesstar.plans.sqltext import exact_round
+from salesstar.session import checkpoint_root
 from salesstar.star import Star
 
 
@@ -172,3 +174,79 @@ SELECT trim(p.product_name, ' ') AS product_name, sum(f.profit) AS total_profit,
        CASE WHEN coalesce(sum(f.profit), 0) >= 0 THEN 'Profitable' ELSE 'Loss' END AS profit_status
 FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1
 """
+
+
+def product_rank_movement(star: Star, year: int = 2025, top: int = 5) -> DataFrame:
+    """Each region's products ranked by sales in ``year`` and the year before,
+    with the places gained and a flag for the ``top`` ranks.
+
+    Ties share a rank without gaps; products without sales in a year have no
+    rank in it.  Customers without a region form a region of their own.
+    """
+    fact = (star.fact.select("order_date_key", "product_key", "customer_key", "sales_amount")
+            .where(keys_in_years("order_date_key", (year - 1, year))))
+    dated = with_date(star, fact, ("year",)).where(F.col("year").isin(year - 1, year))
+    in_year = {"total_sales": year, "prior_sales": year - 1}
+    # Collapsed per key before the joins of dimensions that may be large.
+    sums = dated.groupBy("product_key", "customer_key").agg(
+        *[F.sum(F.when(F.col("year") == y, F.col("sales_amount"))).alias(name) for name, y in in_year.items()])
+    named = with_customer(star, with_product(star, sums, ("product_name",)), ("region",), how="left")
+    sold = named.groupBy("region", "product_name").agg(
+        *[F.sum(name).cast("decimal(22,2)").alias(name) for name in in_year])
+    checkpoint_root(fact.sparkSession)
+    sold = sold.checkpoint()
+    ranked = dense_rank_by(sold, "region", "total_sales", "_now")
+    ranked = dense_rank_by(ranked, "region", "prior_sales", "_before")
+    now = F.when(F.col("total_sales").isNotNull(), F.col("_now"))
+    before = F.when(F.col("prior_sales").isNotNull(), F.col("_before"))
+    return (ranked.where(F.coalesce("total_sales", "prior_sales").isNotNull())
+            .select("region", "product_name", "total_sales", "prior_sales", now.alias("sales_rank"),
+                    before.alias("prior_rank"), (before - now).alias("rank_change"),
+                    F.coalesce((now <= top).cast("int"), F.lit(0)).alias("is_top5")))
+
+
+PRODUCT_RANK_MOVEMENT_SQL = """
+WITH g AS (SELECT trim(c.region, ' ') AS region, trim(p.product_name, ' ') AS product_name,
+                  sum(f.sales_amount) FILTER (WHERE d.year = 2025) AS total_sales,
+                  sum(f.sales_amount) FILTER (WHERE d.year = 2024) AS prior_sales
+           FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+           JOIN dim_product p ON f.product_key = p.product_key
+           LEFT JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY 1, 2),
+r AS (SELECT *,
+        CASE WHEN total_sales IS NOT NULL THEN dense_rank() OVER (PARTITION BY region ORDER BY total_sales DESC NULLS LAST) END AS sales_rank,
+        CASE WHEN prior_sales IS NOT NULL THEN dense_rank() OVER (PARTITION BY region ORDER BY prior_sales DESC NULLS LAST) END AS prior_rank
+      FROM g)
+SELECT *, prior_rank - sales_rank AS rank_change, CASE WHEN sales_rank <= 5 THEN 1 ELSE 0 END AS is_top5
+FROM r WHERE sales_rank IS NOT NULL OR prior_rank IS NOT NULL
+"""
+
+
+def top_n_sales_ignoring_name_filter(star: Star, name_part: str = "Nordic", year: int = 2025, region: str = "North",
+                                     n: int = 10) -> DataFrame:
+    """Per category, the combined sales of its ``n`` best product names next to
+    the sales of the names that a slicer selects (those holding ``name_part``).
+
+    The name slicer changes ``total_sales`` alone; year and region select for both.
+    """
+    fact = select_fact(star, {"year": [year], "region": [region]}).select("product_key", "sales_amount")
+    names = (with_product(star, fact, ("category", "product_name")).groupBy("category", "product_name")
+             .agg(F.sum("sales_amount").alias("_sales")))
+    # Spark keeps the first n ranks of each task before the shuffle only for a
+    # filtered rank, so the selected names are summed in a branch of their own.
+    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("_sales"))
+    best = (names.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n)
+            .groupBy("category").agg(F.sum("_sales").cast("decimal(22,2)").alias("top_n_sales")))
+    chosen = (names.where(F.col("product_name").contains(name_part))
+              .groupBy("category").agg(F.sum("_sales").cast("decimal(22,2)").alias("total_sales")))
+    return join_on_keys(best, chosen, ["category"])
+
+
+TOP_N_SALES_IGNORING_NAME_FILTER_SQL = """
+WITH g AS (SELECT trim(p.category, ' ') AS category, trim(p.product_name, ' ') AS name, sum(f.sales_amount) AS s
+           FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+           JOIN dim_product p ON f.product_key = p.product_key JOIN dim_customer c ON f.customer_key = c.customer_key
+           WHERE d.year = 2025 AND trim(c.region, ' ') = 'North' GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY s DESC NULLS LAST) AS rk FROM g)
+SELECT category, sum(s) FILTER (WHERE rk <= 10) AS top_n_sales,
+       sum(s) FILTER (WHERE contains(name, 'Nordic')) AS total_sales FROM r GROUP BY 1
+"""

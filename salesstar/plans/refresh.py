@@ -3,33 +3,94 @@ datasets behind the report pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesstar.plans import breakdowns, loading, publish, quality, rankings, reports, trends
-from salesstar.sources.store import publish_view, write_table
+from salesstar.plans import breakdowns, loading, measures, publish, quality, rankings, reports, trends
+from salesstar.sources.store import publish_view, read_fact, write_fact, write_table
 from salesstar.star import Star
 
 
-def report_datasets(star: Star, year: int = 2025, region: str = "North") -> dict:
-    """Every dataset behind the executive, regional and risk pages."""
+def selected_star(star: Star, selection: dict | None) -> Star:
+    """``star`` with the fact rows inside a slicer selection."""
+    return star.with_fact(measures.select_fact(star, selection))
+
+
+def report_datasets(star: Star, year: int = 2025, region: str = "North", selection: dict | None = None) -> dict:
+    """Every dataset behind the executive, regional and risk pages.
+
+    All of them show ``year`` under the other slicers of ``selection``
+    (category, segment, region, ...); the regional page is narrowed to ``region``.
+    """
+    slicers = {k: v for k, v in (selection or {}).items() if k != "year"}
+    chosen = selected_star(star, {**slicers, "year": [year]})
+    # The cards compare the year with the one before, so they see all years.
+    all_years = selected_star(star, {k: v for k, v in slicers.items() if k not in measures.DATE_ATTRS})
     return {
-        "executive_kpis": reports.executive_kpis(star, year),
-        "executive_summary_text": reports.executive_summary_text(star, year),
-        "monthly_sales_profit": trends.monthly_sales_profit(star),
-        "sales_by_category": breakdowns.sales_by_category(star),
-        "sales_by_region": breakdowns.sales_by_region(star),
-        "top_products": rankings.top_products(star),
+        "executive_kpis": reports.executive_kpis(all_years, year),
+        "executive_summary_text": reports.executive_summary_text(all_years, year),
+        "monthly_sales_profit": trends.monthly_sales_profit(chosen),
+        "sales_by_category": breakdowns.sales_by_category(chosen),
+        "sales_by_region": breakdowns.sales_by_region(chosen),
+        "top_products": rankings.top_products(chosen),
         "report_header": reports.report_header(star, [region]),
-        "regional_kpis": reports.regional_kpis(star, region),
-        "monthly_category_sales": reports.monthly_category_sales(star, region),
-        "city_performance": reports.city_performance(star, region),
-        "sales_intensity": breakdowns.sales_intensity(star),
-        "category_mix_by_region": breakdowns.category_mix_by_region(star),
-        "risk_kpis": reports.risk_kpis(star),
-        "risk_distribution": publish.risk_distribution(star),
-        "risk_exceptions": publish.risk_exceptions(star),
+        "regional_kpis": reports.regional_kpis(chosen, region),
+        "monthly_category_sales": reports.monthly_category_sales(chosen, region),
+        "city_performance": reports.city_performance(chosen, region),
+        "city_category_matrix": breakdowns.city_category_matrix(chosen, region),
+        "sales_intensity": breakdowns.sales_intensity(chosen),
+        "category_mix_by_region": breakdowns.category_mix_by_region(chosen),
+        "risk_kpis": reports.risk_kpis(chosen),
+        "risk_distribution": publish.risk_distribution(chosen),
+        "risk_exceptions": publish.risk_exceptions(chosen),
+    }
+
+
+# Pages of the totals check: dataset name and the page's dataset that it stands for.
+CHECKED = {"executive": {"cards": "cards", "months": "monthly_sales_profit", "categories": "sales_by_category",
+                         "regions": "sales_by_region"},
+           "regional": {"cards": "regional_kpis", "months": "monthly_category_sales", "cities": "city_performance",
+                        "city matrix": "city_category_matrix"}}
+
+
+def report_totals_check(spark: SparkSession, star: Star, target: str, selection: dict, region: str) -> DataFrame:
+    """Write the datasets of the executive and regional pages for one
+    ``selection`` and compare the sales that each adds up to with its page's cards.
+
+    The selected fact rows are written once and read by all datasets.
+    """
+    root = target.rstrip("/")
+    write_fact(measures.select_fact(star, selection), root)
+    chosen = star.with_fact(read_fact(spark, root))
+    datasets = {
+        "cards": measures.evaluate(chosen, measures.CORE_MEASURES),
+        "monthly_sales_profit": trends.monthly_sales_profit(chosen),
+        "sales_by_category": breakdowns.sales_by_category(chosen),
+        "sales_by_region": breakdowns.sales_by_region(chosen),
+        "regional_kpis": reports.regional_kpis(chosen, region),
+        "monthly_category_sales": reports.monthly_category_sales(chosen, region),
+        "city_performance": reports.city_performance(chosen, region),
+        "city_category_matrix": breakdowns.city_category_matrix(chosen, region),
     }
+    sums = []
+    for page, names in CHECKED.items():
+        for dataset, name in names.items():
+            stored = spark.read.parquet(write_table(datasets[name], f"{root}/reports", name))
+            if name == "city_category_matrix":
+                cells = F.array(*[F.col(f"`{c}`") for c in stored.columns if c != "city"]).cast("array<decimal(22,2)>")
+                # A city's row is its cells' sum; one without any amount adds nothing.
+                row = F.aggregate(cells, F.lit(None).cast("decimal(22,2)"), lambda total, cell: F.coalesce(
+                    total + cell, total, cell).cast("decimal(22,2)"))
+                stored = stored.select(row.alias("total_sales"))
+            sums.append(stored.agg(F.count("*").alias("dataset_rows"),
+                                   F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"))
+                        .select(F.lit(page).alias("page"), F.lit(dataset).alias("dataset"), "dataset_rows", "total_sales"))
+    every = reduce(DataFrame.union, sums)
+    # Eight rows: a window per page holds four.
+    cards = F.max(F.when(F.col("dataset") == "cards", F.col("total_sales"))).over(Window.partitionBy("page"))
+    return every.withColumn("agrees", F.col("total_sales").eqNullSafe(cards))
 
 
 def _manifest(spark: SparkSession, written: dict) -> DataFrame:
@@ -42,11 +103,11 @@ def _manifest(spark: SparkSession, written: dict) -> DataFrame:
 
 
 def refresh_report_datasets(spark: SparkSession, star: Star, target: str, year: int = 2025,
-                            region: str = "North") -> DataFrame:
+                            region: str = "North", selection: dict | None = None) -> DataFrame:
     """Write every report dataset under ``target/reports``; returns the
     manifest of datasets and their row counts."""
     root = f"{target.rstrip('/')}/reports"
-    written = {name: write_table(df, root, name) for name, df in report_datasets(star, year, region).items()}
+    written = {name: write_table(df, root, name) for name, df in report_datasets(star, year, region, selection).items()}
     return _manifest(spark, written)
 
 

@@ -1,5 +1,9 @@
 """Writing and reading a stored star.
 
+A fact that is replaced while others read it (:func:`replace_fact`) lies in
+one folder per version; the list of versions names a version only once it is
+written whole, and readers take the last one named.
+
 Tables are Parquet folders ``{root}/{table}``.  The fact is partitioned by
 order year (``order_year``, derived from the order date key), so reports
 filtered on years read only those partitions.  Writes replace a table
@@ -8,9 +12,12 @@ whole, so rerunning a stopped job writes the same tables again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesstar.sources.schemas import schema_of
 from salesstar.star import BOUNDED_DIMENSIONS, Star
 
 PARTITION_COLUMN = "order_year"
@@ -34,6 +41,38 @@ def write_fact(fact: DataFrame, root: str, table: str = "fact_sales") -> str:
     return write_table(with_order_year(fact), root, table, PARTITION_COLUMN)
 
 
+def stored_schema(table: str):
+    """The declared columns of a stored table: read with these, a table without rows is no error."""
+    schema = schema_of(table)
+    return schema.add(PARTITION_COLUMN, "integer") if table == "fact_sales" else schema
+
+
+def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen fact columns of the fact that :func:`write_fact` wrote under ``root``."""
+    return spark.read.schema(stored_schema("fact_sales")).parquet(f"{root}/fact_sales").drop(PARTITION_COLUMN)
+
+
+def replace_fact(fact: DataFrame, root: str) -> str:
+    """Put ``fact`` in place of the fact stored under ``root``; returns its path.
+
+    The new version is written beside the old one and then named in the list
+    of versions, by one file.  A stop before that leaves the old fact in
+    place; earlier versions stay readable for those still at them.
+    """
+    spark = fact.sparkSession
+    path = write_fact(fact, f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}")
+    (spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("since")).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/version_list"))
+    return path
+
+
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact last put under ``root`` by :func:`replace_fact`."""
+    listed = spark.read.schema("path string, since timestamp").parquet(f"{root.rstrip('/')}/version_list")
+    last = listed.orderBy(F.desc("since")).first()
+    return spark.read.schema(stored_schema("fact_sales")).parquet(last["path"]).drop(PARTITION_COLUMN)
+
+
 def write_star(star: Star, root: str) -> dict:
     """Write the five star tables under ``root``; returns their paths."""
     paths = {"dim_product": write_table(star.product, root, "dim_product"),
@@ -54,7 +93,7 @@ def read_stored_star(spark: SparkSession, root: str, small_dimensions=BOUNDED_DI
     base = root.rstrip("/")
 
     def read(name):
-        return spark.read.parquet(f"{base}/{name}")
+        return spark.read.schema(stored_schema(name)).parquet(f"{base}/{name}")
 
     return Star(fact=read("fact_sales"), date=read("dim_date"),
                 product=read("dim_product"), customer=read("dim_customer"), ship_mode=read("dim_ship_mode"),

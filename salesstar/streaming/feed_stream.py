@@ -24,6 +24,7 @@ from salesstar.functions import key_to_date, risk_flag
 from salesstar.plans.feed import (FACT_NAMES, FEED_WINNERS_SQL, LINE_ID, _feed_checks_sql, _typed_feed_sql,
                                   latest_per_order, parse_feed)
 from salesstar.session import checkpoint_root
+from salesstar.sources.schemas import schema_of
 from salesstar.sources.store import write_table
 
 FEED_SCHEMA = T.StructType(
@@ -140,7 +141,9 @@ def daily_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
 
 def current_lines(spark: SparkSession, current: str) -> DataFrame:
     """The current table: one row per order id with its fifteen fields and arrival time."""
-    return spark.read.parquet(current).select(*CURRENT_COLUMNS)
+    types = {f.name: f for f in (*FEED_SCHEMA.fields, *schema_of("fact_sales").fields)}
+    schema = T.StructType([types[c] for c in CURRENT_COLUMNS])
+    return spark.read.schema(schema).parquet(current).select(*CURRENT_COLUMNS)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

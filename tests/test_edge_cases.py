@@ -156,9 +156,9 @@ def test_city_category_matrix_matches_grouped_sales(spark):
     f = odd.fact.alias("f")
     c = odd.customer.where(F.trim("region") == "North").select("customer_key", F.trim("city").alias("city"))
     p = odd.product.select("product_key", F.trim("category").alias("category"))
-    brute = (f.join(c, "customer_key").join(p, "product_key").where("category IS NOT NULL")
+    brute = (f.join(c, "customer_key").join(p, "product_key", "left")
              .groupBy("city", "category").agg(F.sum("sales_amount").alias("s")))
-    expected = {(r["city"], r["category"]): r["s"] for r in brute.collect() if r["s"] is not None}
+    expected = {(r["city"], r["category"] or "No category"): r["s"] for r in brute.collect() if r["s"] is not None}
     assert cells == expected
 
 
