@@ -201,8 +201,8 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
     load and quarantine; merge the raw order ``feed`` if given (rejected
     lines quarantined, latest delivery per order id wins); deduplicate the
     fact (null order ids quarantined); cleanse the dimensions; derive the
-    ship-mode dimension from the stored fact; extend the calendar to every
-    date the fact uses.
+    ship-mode dimension from the stored fact; extend the calendar to the
+    dates the fact uses within a year of its ends.
     """
     from salesstar.plans import feed as feed_plans
     from salesstar.plans.quality import extended_calendar
@@ -226,6 +226,6 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
     partial = Star(fact=fact, date=loaded.date, product=loaded.product, customer=loaded.customer,
                    small_dimensions=loaded.small_dimensions)
     write_table(build_ship_mode_dim(partial), f"{base}/star", "dim_ship_mode")
-    calendar = extended_calendar(partial) if extend_calendar else loaded.date
+    calendar = extended_calendar(partial, most_days_beyond=366) if extend_calendar else loaded.date
     write_table(calendar, f"{base}/star", "dim_date")
     return read_stored_star(spark, f"{base}/star", loaded.small_dimensions)

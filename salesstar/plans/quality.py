@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import add_days_to_key, date_to_key, key_to_date
 from salesstar.plans.sqltext import exact_round
+from salesstar.operators.calendar import with_constant_key
 from salesstar.star import Star
 
 # Fact columns whose nulls the profile counts, with the profile's column names.
@@ -379,9 +380,18 @@ def calendar_check(star: Star) -> DataFrame:
     return wrong.unionByName(gaps).unionByName(not_covered).distinct()
 
 
-def extended_calendar(star: Star) -> DataFrame:
-    """The calendar plus one full row per missing or uncovered date."""
+def extended_calendar(star: Star, most_days_beyond: int | None = None) -> DataFrame:
+    """The calendar plus one full row per missing or uncovered date.
+
+    Dates more than ``most_days_beyond`` days outside the calendar are taken
+    for errors and left out: running totals would otherwise go on to them.
+    """
     _, _, _, missing_days, uncovered = _calendar_issues(star)
+    if most_days_beyond is not None:
+        ends = with_constant_key(star.date.agg(F.date_sub(F.min("full_date"), most_days_beyond).alias("_from"),
+                                               F.date_add(F.max("full_date"), most_days_beyond).alias("_to")))
+        uncovered = (with_constant_key(uncovered).join(F.broadcast(ends), "_one")
+                     .where("full_date between _from and _to").select("full_date"))
     added = calendar_rows(missing_days.unionByName(uncovered).distinct())
     return star.date.unionByName(added)
 

@@ -2,10 +2,11 @@
 
 Files are comma separated with one header row; columns bind by position
 (the header is skipped, not matched), text may be quoted with doubled
-quotes inside (``"Frame 20"" oak"``), and lines may end in CRLF.  Every
+quotes inside (``"The ""Lark"" kettle"``), and lines may end in CRLF.  Every
 field is read as text and then checked and converted against the table's
 declared schema, so a bad value rejects its row with the failing column
-names instead of silently becoming null.
+names instead of silently becoming null.  Text stays as delivered, outer
+spaces included.
 """
 
 from __future__ import annotations
@@ -18,13 +19,18 @@ from salesstar.sources.schemas import TABLES
 from salesstar.sources.validate import parse_text
 
 
+MISFIT = "_misfit"
+SURPLUS = "surplus fields"
+
+
 def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The file's fields as strings, named by the table's columns in order."""
-    schema = T.StructType([T.StructField(c.name, T.StringType()) for c in TABLES[table]])
+    """The file's fields as strings, named by the table's columns in order, and
+    ``_misfit``: the whole line if it has more or fewer fields."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*(c.name for c in TABLES[table]), MISFIT)])
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", True)
             .option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").option("multiLine", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MISFIT).option("multiLine", False)
             .csv(path))
 
 
@@ -36,8 +42,12 @@ def load_csv(spark: SparkSession, path: str, table: str):
     raw = read_csv_text(spark, path, table)
     cols = TABLES[table]
     names = [c.name for c in cols]
-    parsed = parse_text(raw.select(*names, *[F.col(n).alias(f"_text_{n}") for n in names]), cols,
-                        keep=[f"_text_{n}" for n in names])
+    texts = [F.col(n).alias(f"_text_{n}") for n in names]
+    parsed = parse_text(raw.select(*names, MISFIT, *texts), cols, keep=[MISFIT, *(f"_text_{n}" for n in names)],
+                        trim_text=False)
+    # A missing field is null and already named; only surplus ones are left to tell.
+    surplus = F.col(MISFIT).isNotNull() & (F.size("_bad") == 0)
+    parsed = parsed.withColumn("_bad", F.when(surplus, F.array(F.lit(SURPLUS))).otherwise(F.col("_bad")))
     valid = parsed.where(F.size("_bad") == 0).select(*names)
     rejected = parsed.where(F.size("_bad") > 0).select(
         *[F.col(f"_text_{n}").alias(n) for n in names], F.col("_bad").alias("bad_columns"))

@@ -90,15 +90,20 @@ def text_failure(col: Col, value: Column, typed: Column) -> Column:
     return value.isNull() | ~F.coalesce(ok, F.lit(False))
 
 
-def parse_text(df: DataFrame, cols, keep=()) -> DataFrame:
+def parse_text(df: DataFrame, cols, keep=(), trim_text: bool = True) -> DataFrame:
     """Validate and type raw text columns.
 
+    Outer white space never counts in numbers, dates and booleans; in text
+    columns it is removed only with ``trim_text``.
+
     Returns ``keep`` columns, the typed ``cols`` and ``_bad``, the failing
     column names in ``cols`` order; only rows with an empty ``_bad`` are
     valid (a value may convert yet break a rule, such as ``1e3``).  Each field is
     cleaned and converted once; the checks read both forms.
     """
-    cleaned = df.select(*keep, *[clean_text_field(c.name).alias(f"_raw_{c.name}") for c in cols])
+    cleaned = df.select(*keep, *[
+        (clean_text_field(c.name) if trim_text or c.kind != "text" else F.col(c.name)).alias(f"_raw_{c.name}")
+        for c in cols])
     typed = cleaned.select(*keep, *[F.col(f"_raw_{c.name}") for c in cols],
                            *[text_value(c, F.col(f"_raw_{c.name}")).alias(c.name) for c in cols])
     bad = F.array_compact(F.array(*[

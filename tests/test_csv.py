@@ -17,14 +17,14 @@ def write(folder, name, text):
 def test_products_with_doubled_quotes_and_crlf(spark, scratch):
     path = write(scratch, "dim_product.csv",
                  'ProductKey,ProductName,Category,UnitPrice\r\n'
-                 '1,"Frame 20"" oak",Decor,35.50\r\n'
-                 '2,"Ruler 12""",Office,2.25\r\n'
+                 '71,"The ""Lark"" kettle",Kitchen,18.40\r\n'
+                 '72,"Hooks, ""S""",Garden,4.75\r\n'
                  ',No Key,Screens,1.00\r\n'
                  '4,Cheap,Screens,free\r\n'
                  f'5,{"x" * 101},Screens,2.00\r\n')
     valid, rejected = load_csv(spark, path, "dim_product")
     names = {r["product_key"]: r["product_name"] for r in valid.collect()}
-    assert names == {1: 'Frame 20" oak', 2: 'Ruler 12"'}
+    assert names == {71: 'The "Lark" kettle', 72: 'Hooks, "S"'}
     assert valid.schema["unit_price"].dataType.simpleString() == "decimal(10,2)"
     reasons = {r["product_name"][:6]: r["bad_columns"] for r in rejected.collect()}
     assert reasons == {"No Key": ["product_key"], "Cheap": ["unit_price"], "xxxxxx": ["product_name"]}
@@ -72,3 +72,12 @@ def test_load_star_from_csv_files(spark, scratch):
                    "fact_sales": (1, 0)}
     fact = spark.read.parquet(os.path.join(scratch, "star", "fact_sales"))
     assert [r["order_year"] for r in fact.collect()] == [2023]
+
+
+def test_text_stays_as_delivered_and_surplus_fields_are_rejected(spark, scratch):
+    path = write(scratch, "dim_ship_mode.csv",
+                 "k,m\n 1 ,  Barge \n2,Tram,extra,more\n3,Cart,\n4\n5," + " " * 28 + "Van\n6,Sled\n")
+    valid, rejected = load_csv(spark, path, "dim_ship_mode")
+    assert {r["ship_mode_key"]: r["ship_mode"] for r in valid.collect()} == {1: "  Barge ", 6: "Sled"}
+    assert {r["ship_mode_key"]: r["bad_columns"] for r in rejected.collect()} == {
+        "2": ["surplus fields"], "3": ["surplus fields"], "4": ["ship_mode"], "5": ["ship_mode"]}

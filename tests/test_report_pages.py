@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from salesstar import jobs
 from salesstar.plans import breakdowns, feed, loading, refresh, trends
+from salesstar.plans.quality import extended_calendar
 from salesstar.sources.schemas import schema_of
 from salesstar.sources.store import current_fact, read_stored_star, replace_fact, write_star
 from salesstar.star import read_star
 from tests.conftest import data_dir
-from tests.fixtures import seven_order_star
+from tests.fixtures import fact_row, seven_order_star
 
 
 def test_cards_and_charts_add_up(spark):
@@ -84,3 +85,12 @@ def test_star_without_order_lines(spark, scratch):
               loading.load_star(spark, f"{scratch}/delivered", f"{scratch}/loaded").collect()}
     assert counts["fact_sales"] == 0 and counts["dim_product"] == 5
     assert jobs.deduplicate_fact(spark, f"{scratch}/delivered").count() == 0
+
+
+def test_error_dates_stay_out_of_the_extended_calendar(spark):
+    # Made-up order lines just after and far after the calendar.
+    late = [fact_row(8, dt.date(2025, 1, 20), 1, 1, 1, "Standard", 1, 0, "1"),
+            fact_row(9, dt.date(2099, 12, 30), 1, 1, 1, "Standard", 1, 0, "1")]
+    star = seven_order_star(spark, late)
+    last = {n: extended_calendar(star, n).agg(F.max("full_date")).first()[0] for n in (None, 366)}
+    assert last == {None: dt.date(2099, 12, 31), 366: dt.date(2025, 1, 21)}
