@@ -52,11 +52,11 @@ def _with_weight_before(df: DataFrame, group: list, value: str, weight: Column,
     return df.join(before, reduce(and_, own)).drop(*[f"_b_{c}" for c in (*group, value)])
 
 
-def dense_rank_by(df: DataFrame, group: str, value: str, name: str, descending: bool = True,
+def dense_rank_by(df: DataFrame, group: str | list, value: str, name: str, descending: bool = True,
                   partitions: int | None = None) -> DataFrame:
     """``df`` with ``name``: the dense rank of ``value`` within ``group``
     (1 for the largest when ``descending``; nulls rank last)."""
-    ranked = _with_weight_before(df, [group], value, F.max(F.lit(1)), name, descending, partitions)
+    ranked = _with_weight_before(df, [group] if isinstance(group, str) else group, value, F.max(F.lit(1)), name, descending, partitions)
     return ranked.withColumn(name, (F.col(name) + 1).cast("int"))
 
 

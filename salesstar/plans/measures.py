@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesstar.functions import canonical_segment, keys_in_years, safe_ratio, strip_spaces
 from salesstar.operators.aggregates import distinct_count, join_on_keys, order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
+from salesstar.operators.ranking import dense_rank_by
 from salesstar.star import Star
 
 DATE_ATTRS = ("year", "quarter", "month", "month_name", "day_name", "is_weekday", "full_date", "date_key")
@@ -167,6 +168,14 @@ CORE_MEASURES = ("total_sales", "total_profit", "total_orders", "total_units_sol
 SHARE_MEASURES = {"sales_intensity": ("region", 1.0), "category_mix_pct": ("category", 100.0)}
 
 
+# Measures of a product name's place among the selected names of its cell.
+RANK_MEASURES = ("product_sales_rank", "is_top_product")
+
+# The column whose values a measure's own condition chooses.
+CONDITION_COLUMNS = {"high_discount_orders": "discount_pct", "late_shipments": "ship_days",
+                     "late_shipment_pct": "ship_days"}
+
+
 def select_fact(star: Star, filters: dict | None = None, date_key: str = "order_date_key") -> DataFrame:
     """Fact rows inside a slicer selection ``{attribute: [values]}``.
 
@@ -262,14 +271,30 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     ranked regardless of a product-name selection.  Time measures (prior
     year / month, year / quarter to date, running total and growth) are
     computed by :mod:`salesstar.plans.time_measures` and joined on the
-    grouping keys.
+    grouping keys.  ``product_sales_rank`` is the dense rank of a product
+    name's sales among the selected names of the same cell, and
+    ``is_top_product`` is 1 for the first five ranks; both need
+    ``product_name`` in ``by``.  A measure that chooses its orders by a column
+    cannot be filtered or grouped by that column.
     """
     from salesstar.plans.time_measures import GROWTH, TIME_MEASURES, time_measures
     by = list(by)
     measures = list(measures)
     for m in measures:
-        if m not in MEASURES and m not in SHARE_MEASURES and m not in TIME_MEASURES and m != "top_n_sales":
+        if m not in MEASURES and m not in SHARE_MEASURES and m not in TIME_MEASURES and m != "top_n_sales" \
+                and m not in RANK_MEASURES:
             raise ValueError(f"unknown measure {m!r}")
+        own = CONDITION_COLUMNS.get(m)
+        if own in by or (filters or {}).get(own):
+            raise ValueError(f"{m} sets its own condition on {own}")
+    if any(m in RANK_MEASURES for m in measures):
+        if "product_name" not in by:
+            raise ValueError("product ranks are taken by product_name")
+        others = list(dict.fromkeys(["total_sales", *(m for m in measures if m not in RANK_MEASURES)]))
+        rest = evaluate(star, others, by, filters, date_role, high_discount_above, late_above, top_n)
+        ranked = dense_rank_by(rest, [b for b in by if b != "product_name"], "total_sales", "product_sales_rank")
+        top = (F.col("product_sales_rank") <= 5).cast("int")
+        return ranked.withColumn("is_top_product", top).select(*by, *measures)
     if "top_n_sales" in measures:
         others = [m for m in measures if m != "top_n_sales"]
         cell = [b for b in by if b != "product_name"]

@@ -111,3 +111,19 @@ def test_part_months_and_the_leap_day(star):
     for last, expected in ((dt.date(2025, 2, 28), None), (dt.date(2025, 3, 1), Decimal("100.00"))):
         chosen = {"full_date": measures.Between(dt.date(2025, 2, 10), last)}
         assert one(measures.evaluate(longer, ["sales_py"], filters=chosen))["sales_py"] == expected
+
+
+def test_product_ranks_follow_the_selection(star):
+    asked = ["product_sales_rank", "is_top_product", "total_sales"]
+    rows = measures.evaluate(star, asked, by=["category", "product_name"]).collect()
+    # Alpha and Beta both sold for 300.
+    assert {r["product_name"]: r["product_sales_rank"] for r in rows} == {"Alpha": 1, "Beta": 1, "Gamma": 2, "Delta": 1}
+    rows = measures.evaluate(star, asked, by=["product_name"], filters={"product_name": ["Gamma", "Delta"]}).collect()
+    assert sorted(r["product_sales_rank"] for r in rows) == [1, 2] and all(r["is_top_product"] == 1 for r in rows)
+
+
+def test_a_measure_rejects_a_filter_on_its_own_condition(star):
+    with pytest.raises(ValueError, match="discount_pct"):
+        measures.evaluate(star, ["high_discount_orders"], filters={"discount_pct": [10]})
+    with pytest.raises(ValueError, match="ship_days"):
+        measures.evaluate(star, ["late_shipment_pct"], by=["ship_days"])
