@@ -4,6 +4,7 @@ Every function takes a :class:`~salesstar.star.Star` (plus parameters) and
 returns a lazy DataFrame.  Modules:
 
 * ``trends``        month / quarter trends and calendar time comparisons
+* ``customers``     retention, customer scores and products bought together
 * ``rankings``      product and customer rankings, top-N tables
 * ``breakdowns``    sales by region, segment, category, ship mode, payment, discount
 * ``measures``      the report's named measures at any grouping and selection
