@@ -1,23 +1,26 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and word beginnings that labelled toxic documents use more
-often than clean ones.  A document is compared with labelled examples by the
-cosine of their TF-IDF vectors over these terms and a coordinate for the text's
-length, so that one such term in a long text weighs less than in a short one.
-An inverted index holds the examples in blocks with each term's largest weight per block; blocks are
-visited by the cosine they could reach at most, until none can beat the k-th
-neighbour found, so the neighbours are exact.  Their votes, weighted by
-similarity, are calibrated on the examples themselves, each without its own vote.
+A document is compared with labelled examples by the cosine of their TF-IDF
+vectors over all words of the examples and the beginnings of these words.  A
+term weighs more the better it tells toxic examples from clean ones, and a
+coordinate for the text's length makes one such term in a long text weigh less
+than in a short one.  The neighbours are exact: all examples are compared in
+single precision, then those that may be among the nearest in double precision.
+Their votes, weighted by similarity, are calibrated on the examples themselves,
+each without its own vote.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstar.llm.columns import add_columns
@@ -25,10 +28,13 @@ from salesstar.llm.decontaminate import words_of
 from salesstar.session import checkpoint_root
 
 BEGINNINGS = range(5, 11)  # lengths of word beginnings, in bytes
-BLOCK = 512
-REMEMBERED = 300_000
-TELLING = 30.0  # least chi-squared statistic of a term
+REMEMBERED = 100_000
+TELLING = 30.0  # chi-squared statistic at which a term has a quarter of the greatest weight
+LEAST_WEIGHT = 0.001  # of a term that tells nothing, as a share of the greatest
 LENGTH_WEIGHT = 4.0
+COMMON = 0.06  # share of the examples from which a term is kept as a dense column
+QUERIES = 256  # texts compared at once
+ROUNDING = 3e-6  # more than single precision may err on a cosine
 
 
 def terms_of(word: bytes) -> list[bytes]:
@@ -59,81 +65,137 @@ class TermCounter:
 
 
 class NearestExamples:
-    """Exact k nearest examples by cosine, from a block-max inverted index."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        # Examples that share their heaviest term lie together, which tightens the block maxima.
-        heaviest = [max(v, key=v.get) if v else -1 for v in vectors]
-        self.order = np.argsort(heaviest, kind="stable")
-        n_blocks = -(-max(len(vectors), 1) // BLOCK)
-        rows = [(t, place, w) for place, i in enumerate(self.order.tolist()) for t, w in vectors[i].items()]
-        rows.sort()
-        term = np.array([r[0] for r in rows], np.int64)
-        self.place = np.array([r[1] for r in rows], np.int64)
-        self.weight = np.array([r[2] for r in rows], np.float64)
-        self.top = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self.top, (term, self.place // BLOCK), self.weight)
-        ends = np.arange(n_terms * n_blocks + 1)
-        self.start = np.searchsorted(term * n_blocks + self.place // BLOCK, ends)
-        self.n_blocks = n_blocks
+    """Exact k nearest examples by cosine; weights must not be negative."""
+
+    def __init__(self, vectors: Iterable[dict[int, float]], n_terms: int):
+        parts = [(np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v))) for v in vectors]
+        self._build(np.array([len(terms) for terms, _ in parts], np.int64), np.concatenate([terms for terms, _ in parts]),
+                    np.concatenate([weights for _, weights in parts]), n_terms)
+
+    @classmethod
+    def of_arrays(cls, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> NearestExamples:
+        """From all vectors' terms and weights one after the other, and the vectors' sizes."""
+        index = cls.__new__(cls)
+        index._build(sizes, term, weight, n_terms)
+        return index
+
+    def _build(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> None:
+        self.begin, self.term, self.weight = np.append(0, np.cumsum(sizes)), term, weight
+        example = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        spread = np.bincount(self.term, minlength=n_terms)
+        common = np.flatnonzero(spread > COMMON * len(sizes))
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        column = self.column[self.term]
+        dense = column >= 0
+        self.common = np.zeros((len(common), len(sizes)), np.float32)
+        self.common[column[dense], example[dense]] = self.weight[dense]
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(self.term[rare], kind="stable")]
+        self.example, self.rare_weight = example[rare], self.weight[rare]
+        spread[common] = 0
+        self.start = np.append(0, np.cumsum(spread))
+
+    def vector(self, example: int) -> dict[int, float]:
+        own = slice(self.begin[example], self.begin[example + 1])
+        return dict(zip(self.term[own].tolist(), self.weight[own].tolist()))
 
     def search(self, vector: dict[int, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k nearest examples with a cosine over 0, nearest first."""
-        terms = np.fromiter(vector, np.int64, len(vector))
-        weights = np.fromiter(vector.values(), np.float64, len(vector))
-        reach = weights @ self.top[terms]
-        best, found = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-reach, kind="stable").tolist():
-            if reach[block] <= 0 or len(best) == k and reach[block] <= best[-1]:
-                break
-            cosines = np.zeros(BLOCK)
-            for cell, weight in zip((terms * self.n_blocks + block).tolist(), weights.tolist()):
-                a, b = self.start[cell], self.start[cell + 1]
-                cosines[self.place[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            near = np.flatnonzero(cosines >= best[-1] if len(best) == k else cosines > 0)
-            examples = self.order[block * BLOCK + near]
-            other = examples != without
-            best, found = np.append(best, cosines[near[other]]), np.append(found, examples[other])
-            first = np.lexsort((found, -best))[:k]
-            best, found = best[first], found[first]
-        return found, best
+        return next(self.search_all([vector], k, [without]))
+
+    def search_all(self, vectors: list[dict[int, float]], k: int,
+                   without: Iterable[int] = repeat(-1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``search`` for each of many vectors."""
+        without, whole = iter(without), np.zeros(len(self.column))
+        for first in range(0, len(vectors), QUERIES):
+            some = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), np.float64, len(v)))
+                    for v in vectors[first:first + QUERIES]]
+            queries = np.zeros((len(some), len(self.common)), np.float32)
+            for query, (terms, weights) in zip(queries, some):
+                column = self.column[terms]
+                query[column[column >= 0]] = weights[column >= 0]
+            for cosines, (terms, weights) in zip(queries @ self.common, some):
+                places, sizes = _ranges(self.start[terms], self.start[terms + 1])
+                cosines = cosines + np.bincount(self.example[places], self.rare_weight[places] * np.repeat(weights, sizes),
+                                                minlength=len(cosines))
+                if (own := next(without)) >= 0:
+                    cosines[own] = 0
+                least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+                near = np.flatnonzero((cosines > 0) & (cosines >= least - ROUNDING * max(1, least)))
+                whole[terms] = weights
+                places, sizes = _ranges(self.begin[near], self.begin[near + 1])
+                exact = np.add.reduceat(whole[self.term[places]] * self.weight[places], np.cumsum(sizes) - sizes) \
+                    if len(near) else np.zeros(0)
+                whole[terms] = 0
+                best = np.lexsort((near, -exact))[:k]
+                yield near[best], exact[best]
+
+
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end, one range after the other, and the ranges' sizes."""
+    sizes = end - start
+    return np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
 
 class ToxicityModel:
     """Scores texts by the votes of their nearest examples."""
 
-    def __init__(self, terms: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, float, dict[int, int]]],
-                 neighbours: int):
-        """``examples``: id, label, number of labelled documents it stands for, term counts."""
-        self.terms, self.idf, self.neighbours = terms, idf, neighbours
-        total = sum(w for _, _, w, _ in examples)
-        self.base_rate = sum(w for _, y, w, _ in examples if y) / total if total else 0.0
-        blank = [(y, w) for _, y, w, counts in examples if not counts]
+    def __init__(self, terms: list[bytes], term_weights: np.ndarray, examples: pa.Table, neighbours: int):
+        """``examples``: ``id``, ``label``, ``stands_for`` (a number of labelled documents), packed ``terms`` and ``counts``."""
+        self.terms, self.term_weights, self.neighbours = terms, term_weights, neighbours
+        labels, stands_for = examples["label"].to_numpy(), examples["stands_for"].to_numpy()
+        total = stands_for.sum()
+        self.base_rate = float(stands_for @ labels / total) if total else 0.0
+        sizes = pc.binary_length(examples["terms"]).to_numpy() // 4
+        blank = sizes == 0
         # Documents without any term share the rate of such examples.
-        self.blank_rate = ((sum(w for y, w in blank if y) + self.base_rate) / (sum(w for _, w in blank) + 1))
-        used = [e for e in examples if e[3]]
-        self.ids = np.array([e[0] for e in used], np.int64)
-        self.labels = np.array([e[1] for e in used], np.float64)
-        self.stands_for = np.array([e[2] for e in used], np.float64)
-        vectors = [self.vector(e[3]) for e in used]
-        self.index = NearestExamples(vectors, len(terms) + 1)
+        self.blank_rate = float((stands_for[blank] @ labels[blank] + self.base_rate) / (stands_for[blank].sum() + 1))
+        self.ids, self.labels = examples["id"].to_numpy()[~blank], labels[~blank].astype(float)
+        self.stands_for, self.sizes = stands_for[~blank], sizes[~blank].astype(np.int64)
+        unpack = lambda name: np.frombuffer(b"".join(v.as_py() for v in examples[name]), np.int32)
+        self.example_terms, self.example_counts = unpack("terms"), unpack("counts")
         self.slope, self.offset = 8.0, -4.0
-        if len(used) >= 20 and 0 < self.labels.sum() < len(used):
-            self._calibrate(np.array([self.vote(v, i)[0] for i, v in enumerate(vectors)]))
-        self.seen: dict[tuple, tuple[float, list[int]]] = {}
+
+    @cached_property
+    def index(self) -> NearestExamples:
+        """Made in each task, as it is several times as large as the counts it comes from."""
+        weights = self._weights(self.example_terms, self.example_counts)
+        squares = np.bincount(np.repeat(np.arange(len(self.sizes)), self.sizes), weights * weights, len(self.sizes))
+        weights = (weights / np.repeat(np.sqrt(squares), self.sizes)).astype(np.float32)
+        return NearestExamples.of_arrays(self.sizes, self.example_terms, weights, len(self.terms) + 1)
+
+    def calibrate(self, spark: SparkSession) -> None:
+        """Fit the scores to the examples' labels, each example judged by the others."""
+        if len(self.ids) < 20 or not 0 < self.labels.sum() < len(self.ids):
+            return
+
+        def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = batch.column(0).to_pylist()
+                votes = [vote for vote, _ in self.votes([self.index.vector(i) for i in own], own)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], ["id", "vote"])
+
+        judged = spark.range(len(self.ids)).mapInArrow(judge, "id bigint, vote double").toArrow()
+        votes = np.zeros(len(self.ids))
+        votes[judged["id"].to_numpy()] = judged["vote"].to_numpy()
+        self._calibrate(votes)
+
+    def _weights(self, terms: np.ndarray, n: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(n)) * self.term_weights[np.minimum(terms, len(self.terms) - 1)]
+        return np.where(terms < len(self.terms), weights, LENGTH_WEIGHT * np.log1p(n / 20))
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] if t < len(self.terms) else LENGTH_WEIGHT * np.log1p(n / 20)
-                   for t, n in counts.items()}
-        length = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / length for t, w in weights.items()}
-
-    def vote(self, vector: dict[int, float], without: int = -1) -> tuple[float, list[int]]:
-        """Toxic share among the neighbours, weighted by similarity, and their ids."""
-        near, cosines = self.index.search(vector, self.neighbours, without)
-        weights = cosines * self.stands_for[near]
-        share = (weights @ self.labels[near] + self.base_rate) / (weights.sum() + 1)
-        return float(share), self.ids[near].tolist()
+        weights = self._weights(np.fromiter(counts, np.int64, len(counts)),
+                                np.fromiter(counts.values(), np.float64, len(counts)))
+        return dict(zip(counts, (weights / np.sqrt(weights @ weights)).tolist()))
+
+    def votes(self, vectors: list[dict[int, float]], without: Iterable[int] = repeat(-1)) -> Iterator[tuple[float, list[int]]]:
+        """Toxic share among each vector's neighbours, weighted by similarity, and their ids."""
+        for near, cosines in self.index.search_all(vectors, self.neighbours, without):
+            weights = cosines * self.stands_for[near]
+            share = (weights @ self.labels[near] + self.base_rate) / (weights.sum() + 1)
+            yield float(share), self.ids[near].tolist()
 
     def _calibrate(self, votes: np.ndarray) -> None:
         """Fit the logistic curve from votes to the labels, by Newton's method with a small ridge."""
@@ -148,17 +210,17 @@ class ToxicityModel:
         if fitted[0] > 0:
             self.slope, self.offset = fitted.tolist()
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Probability of a toxic label and the ids of the examples that speak for it."""
-        if not counts:
-            return self.blank_rate, []
-        key = tuple(sorted(counts.items()))
-        if (known := self.seen.get(key)) is None:
-            share, ids = self.vote(self.vector(counts))
-            known = float(1 / (1 + np.exp(-(self.slope * share + self.offset)))), ids
-            if len(self.seen) < REMEMBERED:
-                self.seen[key] = known
-        return known
+    def scores(self, counts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+        """For each text the probability of a toxic label and the ids of the examples that speak for it."""
+        votes = self.votes([self.vector(c) for c in counts if c])
+        scored = []
+        for own in counts:
+            if own:
+                share, ids = next(votes)
+                scored.append((float(1 / (1 + np.exp(-(self.slope * share + self.offset)))), ids))
+            else:
+                scored.append((self.blank_rate, []))
+        return scored
 
 
 def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, most: int) -> DataFrame:
@@ -176,8 +238,10 @@ def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, most:
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(picked), "id")
 
 
-def _telling_terms(examples: DataFrame, most: int) -> list[bytes]:
-    """Terms that toxic examples use more often than clean ones, by the chi-squared statistic."""
+def _weighed_terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """All terms of the examples, and how well each tells toxic from clean ones; equal texts count once."""
+    examples = examples.select("text", "label").dropDuplicates()
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
@@ -193,20 +257,19 @@ def _telling_terms(examples: DataFrame, most: int) -> list[bytes]:
 
     sizes = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
     n_toxic, n_clean = (float(sizes.get(label, 0)) for label in (1, 0))
+    counts = (examples.mapInArrow(count, "term binary, toxic bigint").groupBy("term")
+              .agg(F.sum(F.greatest("toxic", F.lit(0))).alias("a"), F.sum(-F.least("toxic", F.lit(0))).alias("b"))
+              .orderBy("term").toArrow())
+    terms, a, b = counts["term"].to_pylist(), counts["a"].to_numpy().astype(float), counts["b"].to_numpy().astype(float)
     if not n_toxic or not n_clean:
-        return []
+        return terms, np.ones(len(terms))
     n = n_toxic + n_clean
-    a, b = F.col("a"), F.col("b")
-    chi = n * F.pow(a * (n_clean - b) - b * (n_toxic - a), 2) / (n_toxic * n_clean * (a + b) * (n - a - b + 1e-9))
-    counts = (examples.select("text", "label").mapInArrow(count, "term binary, toxic bigint").groupBy("term")
-              .agg(F.sum(F.greatest("toxic", F.lit(0))).alias("a"), F.sum(-F.least("toxic", F.lit(0))).alias("b")))
-    best = (counts.filter((a >= 2) & (a / n_toxic > 2 * b / n_clean)).withColumn("chi", chi)
-            .filter(F.col("chi") >= TELLING).orderBy(F.desc("chi"), "term").limit(most))
-    return [bytes(row["term"]) for row in best.select("term").collect()]
+    chi = n * (a * (n_clean - b) - b * (n_toxic - a)) ** 2 / (n_toxic * n_clean * (a + b) * (n - a - b + 1e-9))
+    return terms, LEAST_WEIGHT + (chi / (chi + TELLING)) ** 2
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 16_000, max_terms: int = 1_000, neighbours: int = 15) -> ToxicityModel:
+        max_examples: int = 16_000, neighbours: int = 15) -> ToxicityModel:
     """Learn from labelled documents.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 toxic, 0 clean, null unknown).
@@ -217,7 +280,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     checkpoint_root(docs.sparkSession)
     asked = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     examples = _examples(docs, asked, doc_id, text, max_examples).checkpoint()
-    terms = _telling_terms(examples, max_terms)
+    terms, telling = _weighed_terms(examples)
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, total = TermCounter(terms), np.zeros(len(terms) + 2, np.int64)
@@ -225,24 +288,30 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
             for one in batch.column(0).to_pylist():
                 total[list(counter.count(one))] += 1
             total[-1] += len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "n"])
 
     counted = np.zeros(len(terms) + 2)
-    for row in (docs.select(text).mapInArrow(frequencies, "term bigint, n bigint")
-                .groupBy("term").agg(F.sum("n").alias("n")).collect()):
-        counted[row["term"]] = row["n"]
+    spread = (docs.select(text).mapInArrow(frequencies, "term bigint, n bigint")
+              .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    counted[spread["term"].to_numpy()] = spread["n"].to_numpy()
     idf = np.log((1 + counted[-1]) / (1 + counted[:-2])) + 1
 
     def make():
         counter = TermCounter(terms)
 
         def compute(texts: list) -> dict[str, pa.Array]:
-            return {"counts": pa.array([list(counter.count(t).items()) for t in texts], pa.map_(pa.int32(), pa.int32()))}
+            counts = [counter.count(t) for t in texts]
+            packed = lambda numbers: pa.array([np.fromiter(n, np.int32).tobytes() for n in numbers], pa.binary())
+            return {"terms": packed(counts), "counts": packed(c.values() for c in counts)}
         return compute
 
-    rows = add_columns(examples, "text", "counts map<int,int>", make, keep_source=False).select("id", "label", "stands_for", "counts")
-    vectors = [(r["id"], r["label"], r["stands_for"], r["counts"]) for r in rows.orderBy("id").collect()]
-    return ToxicityModel(terms, idf, vectors, neighbours)
+    rows = (add_columns(examples, "text", "terms binary, counts binary", make, keep_source=False)
+            .select("id", "label", "stands_for", "terms", "counts").orderBy("id").toArrow())
+
+    model = ToxicityModel(terms, idf * telling, rows, neighbours)
+    model.calibrate(docs.sparkSession)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -256,7 +325,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", kee
         counter = TermCounter(model.terms)
 
         def compute(texts: list) -> dict[str, pa.Array]:
-            scored = [model.score(counter.count(t)) for t in texts]
+            scored = model.scores([counter.count(t) for t in texts])
             return {"toxicity": pa.array([s for s, _ in scored], pa.float64()),
                     "toxicity_evidence": pa.array([ids for _, ids in scored], pa.list_(pa.int64()))}
         return compute
