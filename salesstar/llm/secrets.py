@@ -34,13 +34,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+# A private key block ends with its END line or, if that is missing, with its last
+# base64.  Line ends may be written as \n, as in JSON.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+               r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+               r"|(?:(?:\s|\\[nrt])*+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+"
+               r"|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=[\r\n\\]|\z)))*+)")
 # Private key blocks and signed web tokens.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
 )
 RULES = BASE_RULES + MORE_RULES
-RULE_VERSION = "1"
+RULE_VERSION = "1.1"
 
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
