@@ -1,11 +1,8 @@
-"""Main text of web pages, by the template that pages of one host share.
-
-Pages of a host are cut into tokens: elements in their context, and blocks of
-text.  Tokens with the same number of occurrences on every page form an
-equivalence class; the class of tokens that each page has exactly once, in one
-order, is the template.  The places inside it are slots.  Slots of menus,
-headers, notices and the like are left out, and so is text that belongs to the
-template itself; the rest of each page is its main text.
+"""Main text of web pages, by their elements and by what pages of one host share.
+
+Menus, headers, notices and the like are told by the names of their elements.
+Text that nearly all pages of a host have once, in the same place, is left out
+too.
 """
 
 from __future__ import annotations
@@ -32,6 +29,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form dialog menu table ul ol dl "
                        "details figure fieldset title button".split())
 SKIPPED = frozenset("head title nav header footer aside form dialog menu button".split())
+NEVER_SKIPPED = frozenset("html body main article".split())  # whatever their names
 # Words of class, id and role values that mark what is not the article.
 SKIPPED_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                           "cookie cookies copyright disclaimer disqus footer header masthead menu modal nav navbar "
@@ -76,9 +74,29 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
+def _is_article(path: tuple[str, ...]) -> bool:
+    return any(element.split(" ", 1)[0] in ("article", "main") for element in path)
+
+
 def _is_skipped(element: str) -> bool:
+    return element.split(" ", 1)[0] in SKIPPED
+
+
+def _is_skipped_by_name(element: str) -> bool:
     name, _, names = element.partition(" ")
-    return name in SKIPPED or not SKIPPED_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+    return name not in NEVER_SKIPPED and not SKIPPED_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+
+
+def without_furniture(blocks: list[tuple[tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks outside skipped elements; one named like furniture stays if it holds the page's main text."""
+    shown = [(path, text) for path, text in blocks if not any(map(_is_skipped, path))]
+    main = [block for block in shown if _is_article(block[0])] or shown
+    held: Counter = Counter()
+    for path, text in main:
+        held.update({path[:i + 1]: len(text) for i, element in enumerate(path) if _is_skipped_by_name(element)})
+    enough = SHARE * sum(len(text) for _, text in main)
+    return [(path, text) for path, text in shown if not any(
+        _is_skipped_by_name(element) and held[path[:i + 1]] < enough for i, element in enumerate(path))]
 
 
 def equivalence_classes(pages: list[Counter]) -> dict[bytes, list]:
@@ -97,23 +115,19 @@ def equivalence_classes(pages: list[Counter]) -> dict[bytes, list]:
 
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each page of one host: blocks joined by two line feeds."""
-    cut = [blocks_of(page) for page in pages]
+    cut = {page: without_furniture(blocks_of(page)) for page in set(pages)}
     template_text: set[tuple[tuple[str, ...], str]] = set()
-    if len(pages) >= FEWEST:
-        for vector, tokens in equivalence_classes([Counter(blocks) for blocks in cut]).items():
+    if len(cut) >= FEWEST:
+        for vector, tokens in equivalence_classes([Counter(blocks) for blocks in cut.values()]).items():
             if np.frombuffer(vector, np.int32).max() == 1:
                 template_text.update(tokens)
-    slots = {path for blocks in cut for path, _ in blocks}
-    kept = {path for path in slots if not any(map(_is_skipped, path))}
-    # An article element says where the main text is.
-    marked = {path for path in kept if any(e.split(" ", 1)[0] in ("article", "main") for e in path)}
-    texts = []
-    for blocks in cut:
-        own = [(path, text) for path, text in blocks if path in kept and (path, text) not in template_text]
-        if any(path in marked for path, _ in own):
-            own = [(path, text) for path, text in own if path in marked]
-        texts.append("\n\n".join(text for _, text in own))
-    return texts
+    texts = {}
+    for page, blocks in cut.items():
+        own = [(path, text) for path, text in blocks if (path, text) not in template_text]
+        # An article element says where the main text is.
+        marked = [(path, text) for path, text in own if _is_article(path)]
+        texts[page] = "\n\n".join(text for _, text in marked or own)
+    return [texts[page] for page in pages]
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

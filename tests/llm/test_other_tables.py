@@ -25,6 +25,13 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_layout_names_do_not_hide_the_article():
+    for page in ("<body class='has-sidebar'><article class='post share-enabled'><p>Story</p>%s</article></body>",
+                 "<div class='with-sidebar'><main><p>Story</p></main>%s</div>", "<div class='with-sidebar'><p>Story</p>%s</div>"):
+        assert html_text.main_texts([page % "<div class=ad></div><nav>Menu</nav>"]) == ["Story"]
+    assert html_text.main_texts(["<div><p>A story</p></div><div class=comments><p>First</p></div>"]) == ["A story"]
+
+
 def test_longest_url_rule_wins(spark):
     urls = {"http://Sub.Example.ORG/es/1?x": ("sub.example.org", "/es/1", "example.org/es/"), "a://x.org": ("x.org", "", None),
             "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1"), "ftp://b.com/fr/": ("b.com", "/fr/", "com/fr/"),
