@@ -2,7 +2,7 @@
 
 Menus, headers, notices and the like are told by the names of their elements.
 Text that nearly all pages of a host have once, in the same place, is left out
-too.
+too, unless it lies in an article or in the place with the most text.
 """
 
 from __future__ import annotations
@@ -121,9 +121,16 @@ def main_texts(pages: list[str]) -> list[str]:
         for vector, tokens in equivalence_classes([Counter(blocks) for blocks in cut.values()]).items():
             if np.frombuffer(vector, np.int32).max() == 1:
                 template_text.update(tokens)
+    # The place with the most text, each text counted once, is the main one; its text stays even if pages share it.
+    sizes: Counter = Counter()
+    for path, text in {block for blocks in cut.values() for block in blocks} if template_text else ():
+        sizes[path] += len(text)
+    place = min(sizes, key=lambda path: (-sizes[path], path), default=())
+    inside = bool(place) and place[-1].split(" ", 1)[0] not in ("html", "body")
+    is_main = lambda path: _is_article(path) or path == place or inside and path[:len(place)] == place
     texts = {}
     for page, blocks in cut.items():
-        own = [(path, text) for path, text in blocks if (path, text) not in template_text]
+        own = [(path, text) for path, text in blocks if (path, text) not in template_text or is_main(path)]
         # An article element says where the main text is.
         marked = [(path, text) for path, text in own if _is_article(path)]
         texts[page] = "\n\n".join(text for _, text in marked or own)

@@ -25,6 +25,14 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_text_that_articles_share_stays():
+    page = "<body><div>Our motto</div>%s<p>Shared paragraph of some length</p><p>Own {0}</p>%s</body>"
+    for tags in (("<article>", "</article>"), ("<div id=story>", "</div>")):
+        pages = [(page % tags).format(i) for i in range(12)]
+        assert html_text.main_texts(pages) == [f"Shared paragraph of some length\n\nOwn {i}" for i in range(12)]
+        assert len(set(html_text.main_texts(pages[:1] * 12))) == 1 and "Own 0" in html_text.main_texts(pages[:1] * 12)[0]
+
+
 def test_layout_names_do_not_hide_the_article():
     for page in ("<body class='has-sidebar'><article class='post share-enabled'><p>Story</p>%s</article></body>",
                  "<div class='with-sidebar'><main><p>Story</p></main>%s</div>", "<div class='with-sidebar'><p>Story</p>%s</div>"):
