@@ -11,8 +11,8 @@ from salesstar.llm.url_filter import UrlRule
 TOXIC_FROM = 0.7
 URL_RULES = [UrlRule("org/", "allow"), UrlRule("example.org/es/", "block"), UrlRule("example.org/en/1", "block"),
              UrlRule("com/fr/", "allow"), UrlRule("com/de/", "block")]
-# Hosts with these words serve as examples of rejected URLs.
-REJECTED_HOST_WORDS = "adult|bets|casino|pills|porn|spam"
+# Hosts with one of these as a whole word serve as examples of rejected URLs.
+REJECTED_HOST_WORDS = "ads|adserver|adult|adverts|bets|casino|pills|porn|spam"
 
 
 def table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -70,20 +70,27 @@ def secret_spans(spark: SparkSession, path: str) -> DataFrame:
                         written(F.col("spans")).alias("spans"))
 
 
+def url_example(host: Column, ruled: Column) -> Column:
+    """Whether a URL is an example to accept (true) or to reject (false); null if it is neither.
+
+    Hosts with a telling word inside another one may be of either kind.
+    """
+    return (F.when(host.rlike(f"(^|[^a-z])({REJECTED_HOST_WORDS})([^a-z]|$)"), F.lit(False))
+            .when(~host.rlike(REJECTED_HOST_WORDS) & (F.coalesce(ruled, F.lit("allow")) == "allow"), F.lit(True)))
+
+
 def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """Verdict on every page's URL, by rule or else by the language models.
 
     Examples to reject are the hosts with telling words, examples to accept
-    all others but those that a rule blocks: rules block whole sections of
-    otherwise good hosts.
+    all others but doubtful ones and those that a rule blocks: rules block
+    whole sections of otherwise good hosts.
     """
     host, url_path = url_filter.host_and_path(F.col("url"))
     pages = table(spark, path, "pages").select("page_id", host.alias("host"), url_path.alias("path"))
     judged = pages.select("*", *(url_filter.first_rule(URL_RULES, F.col("host"), F.col("path"), value).alias(name)
                                  for name, value in (("rule", lambda r: r.place), ("ruled", lambda r: r.verdict))))
-    accepted = F.when(F.col("host").rlike(REJECTED_HOST_WORDS), F.lit(False)).when(
-        F.coalesce("ruled", F.lit("allow")) == "allow", F.lit(True))
-    scored = url_filter.with_url_scores(judged, accepted, F.concat("host", "path"))
+    scored = url_filter.with_url_scores(judged, url_example(F.col("host"), F.col("ruled")), F.concat("host", "path"))
     by_model = F.when(F.col("url_score") >= 0.5, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_model).alias("verdict"), "url_score")
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salesstar.llm import chat, html_text, top_k, url_filter
-from salesstar.llm.queries import URL_RULES
+from salesstar.llm.queries import URL_RULES, url_example
 
 
 def test_main_text_leaves_out_page_furniture(spark):
@@ -50,6 +50,14 @@ def test_longest_url_rule_wins(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"]) for r in rows.withColumn("rule", rule).collect()} == urls
 
 
+def test_url_examples_go_by_whole_host_words(spark):
+    want = {("m.ads-track.example.com", None): False, ("free-bets.example.com", "allow"): False, ("alphabets.example.com", None): None,
+            ("news.example.com", None): True, ("news.example.com", "block"): None}
+    rows = spark.createDataFrame(list(want), "host string, ruled string")
+    found = rows.withColumn("example", url_example(F.col("host"), F.col("ruled"))).collect()
+    assert {(r["host"], r["ruled"]): r["example"] for r in found} == want
+
+
 def test_url_models_generalise(spark):
     rows = [(f"site{i}.net/news/{i}", True) for i in range(200)] + [(f"win-bets{i}.net/x/{i}", False) for i in range(60)]
     rows += [("daily.net/news/7", None), ("winbets.net/x/7", None), ("", None), (None, None)]
