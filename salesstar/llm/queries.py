@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.llm import bpe, decontaminate, html_text, repeats, secrets, simhash, top_k, toxicity, url_filter
+from salesstar.llm import (bpe, decontaminate, html_text, packing, repeats, secrets, simhash, top_k, toxicity, url_filter,
+                           whitening)
 from salesstar.llm.url_filter import UrlRule
 
 TOXIC_FROM = 0.7
@@ -95,11 +96,14 @@ def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_model).alias("verdict"), "url_score")
 
 
+def finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others, in units of 1/1024."""
     whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = (table(spark, path, "embeddings").filter(sound)
+    vectors = (table(spark, path, "embeddings").filter(finite("embedding"))
                .select(F.col("vec_id").alias("id"), whole.alias("vector")))
     return top_k.top_inner_products(vectors, "id % 100 = 0")
 
@@ -114,3 +118,31 @@ def repeated_text(spark: SparkSession, path: str) -> DataFrame:
     """Bytes of every document that also occur elsewhere in strings of 200, and a digest of the rest."""
     found = repeats.with_repeats(table(spark, path, "documents"))
     return repeats.removal_digests(found).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2048 tokens."""
+    return packing.pack(table(spark, path, "documents"), packing.read_tokenizer(), keep_tokens=False)
+
+
+def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, in units of 1/64, with figures of the fit.
+
+    ``deviation`` is the squared distance from the mean times the square of ``n``,
+    null if that is beyond a bigint.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    vectors = table(spark, path, "embeddings").filter(finite("embedding")).select("vec_id", whole.alias("vector"))
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = F.lit(fitted.n), F.lit(fitted.sums.tolist())
+    apart = F.zip_with("vector", sums, lambda x, s: n * x - s)
+    squared = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit((fitted.variances / fitted.total_variance).tolist())
+    return (whitening.whiten(vectors, fitted).filter("whitened is not null")
+            .select("vec_id", squared.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), n.cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
