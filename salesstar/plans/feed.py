@@ -2,7 +2,8 @@
 
 Feed lines arrive as text in hourly files.  A line is valid when all
 fifteen order fields denote values of the fact's declared types (after
-removing outer white space).  Repeated deliveries of a line (same file and
+removing outer white space), date keys are real dates and the quantity is not
+negative.  Repeated deliveries of a line (same file and
 line number) are copies.  Per order id the line received last wins (ties:
 greatest file name, then line number).
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions.dates import key_to_date
-from salesstar.sources.schemas import FACT_COLUMNS
+from salesstar.sources.schemas import FACT_COLUMNS, FEED_COLUMNS
 from salesstar.sources.validate import parse_text
 from salesstar.star import Star
 
@@ -29,7 +30,7 @@ LINE_ID = ("file_name", "line_no")
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Feed lines with typed order fields and ``_bad`` (failing field names
     in the feed's column order; empty for a valid line)."""
-    return parse_text(feed, FACT_COLUMNS, keep=("file_name", "line_no", "received_at"))
+    return parse_text(feed, FEED_COLUMNS, keep=("file_name", "line_no", "received_at"))
 
 
 def feed_schema_rejects(feed: DataFrame) -> DataFrame:
@@ -91,13 +92,17 @@ _FEED_TRIM = "nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
 
 
 def _feed_checks_sql() -> str:
-    ints = {"order_id": "BIGINT", "product_key": "BIGINT", "customer_key": "BIGINT", "order_date_key": "INTEGER",
-            "ship_date_key": "INTEGER", "quantity": "SMALLINT"}
+    keys = ("order_id", "product_key", "customer_key")
     parts = []
     for col in FACT_COLUMNS:
         v = _FEED_TRIM.format(c=col.name)
-        if col.name in ints:
-            ok = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS {ints[col.name]}) IS NOT NULL)"
+        if col.name in keys:
+            ok = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL)"
+        elif col.name in ("order_date_key", "ship_date_key"):
+            ok = (f"(regexp_full_match({v}, '[+]?0*[1-9][0-9]{{7}}') AND "
+                  f"try_strptime(right({v}, 8), '%Y%m%d') IS NOT NULL)")
+        elif col.name == "quantity":
+            ok = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS INTEGER) BETWEEN 0 AND 32767)"
         elif col.kind == "byte255":
             ok = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS INTEGER) BETWEEN 0 AND 255)"
         elif col.kind.startswith("decimal"):

@@ -7,7 +7,7 @@ required.  ``order_year`` is the storage partition column of the fact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -15,16 +15,16 @@ from pyspark.sql import types as T
 @dataclass(frozen=True)
 class Col:
     name: str
-    kind: str               # long, int, short, byte255, decimal(p,s), text, date, boolean
+    kind: str               # long, int, date_key, short, count, byte255, decimal(p,s), text, date, boolean
     max_len: int | None = None
 
     @property
     def spark_type(self) -> T.DataType:
         if self.kind == "long":
             return T.LongType()
-        if self.kind == "int":
+        if self.kind in ("int", "date_key"):
             return T.IntegerType()
-        if self.kind in ("short", "byte255"):
+        if self.kind in ("short", "count", "byte255"):
             return T.ShortType()
         if self.kind.startswith("decimal"):
             p, s = self.kind[8:-1].split(",")
@@ -47,6 +47,10 @@ FACT_COLUMNS = (
     Col("ship_days", "byte255"),
 )
 
+# Raw feed lines are held to more: date keys denote real dates, quantities are not negative.
+FEED_KINDS = {"order_date_key": "date_key", "ship_date_key": "date_key", "quantity": "count"}
+FEED_COLUMNS = tuple(replace(c, kind=FEED_KINDS.get(c.name, c.kind)) for c in FACT_COLUMNS)
+
 TABLES = {
     "dim_product": (Col("product_key", "long"), Col("product_name", "text", 100), Col("category", "text", 50),
                     Col("unit_price", "decimal(10,2)")),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.functions.dates import key_to_date
 from salesstar.sources.schemas import TABLES, Col
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -70,15 +71,19 @@ def text_failure(col: Col, value: Column, typed: Column) -> Column:
     """True when cleaned text ``value`` (converted: ``typed``) is not a valid
     ``col`` value.
 
-    Integers are an optional sign and digits fitting the column's width;
+    Integers are an optional sign and digits fitting the column's width, counts
+    not below 0, date keys ``yyyymmdd`` of a real date;
     decimals an optional sign, digits and at most two fraction digits,
     fitting the declared precision.  Thousands separators, exponents and
     NaN fail; text longer than the declared length fails.
     """
     if col.kind in _INT_TYPES:
         ok = value.rlike(_INTEGER) & typed.isNotNull()
-    elif col.kind == "byte255":
-        ok = value.rlike(_INTEGER) & typed.isNotNull() & (typed >= 0) & (typed <= 255)
+    elif col.kind in ("byte255", "count"):
+        ok = value.rlike(_INTEGER) & typed.isNotNull() & (typed >= 0)
+        ok = ok & (typed <= 255) if col.kind == "byte255" else ok
+    elif col.kind == "date_key":
+        ok = value.rlike(_INTEGER) & key_to_date(typed).isNotNull()
     elif col.kind.startswith("decimal"):
         ok = value.rlike(_DECIMAL) & typed.isNotNull()
     elif col.kind == "text":

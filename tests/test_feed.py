@@ -31,6 +31,8 @@ def test_rejects_name_each_failing_field(spark):
         line("a.csv", 7, T0, ship_mode="x" * 31, payment_method="y" * 21, cost_amount="12.345"),
         line("a.csv", 8, T0, quantity="-3", order_date_key="99999999", unit_price="12345678.99"),
         line("a.csv", 9, T0, unit_price="123456789.00", customer_key=None),
+        line("a.csv", 10, T0, order_date_key="20250229", ship_date_key="+20240229", quantity="32768"),
+        line("a.csv", 11, T0, order_date_key="2025101", ship_date_key="-20251003", quantity="-0"),
     ]
     df = spark.createDataFrame(rows, FEED_SCHEMA)
     got = {(r["line_no"]): r["bad_columns"] for r in feed.feed_schema_rejects(df).collect()}
@@ -39,7 +41,10 @@ def test_rejects_name_each_failing_field(spark):
         5: ["discount_pct", "sales_amount", "ship_days"],
         6: ["product_key", "unit_price", "profit"],
         7: ["ship_mode", "payment_method", "cost_amount"],
+        8: ["order_date_key", "quantity"],
         9: ["customer_key", "unit_price"],
+        10: ["order_date_key", "quantity"],
+        11: ["order_date_key", "ship_date_key"],
     }
     valid = {r["order_id"]: r for r in feed.valid_lines(df).collect()}
     assert valid[9002]["quantity"] == 4 and valid[9002]["unit_price"] == Decimal("99.50")
