@@ -1,13 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of their TF-IDF
-vectors over all words of the examples and the beginnings of these words.  A
-term weighs more the better it tells toxic examples from clean ones, and a
-coordinate for the text's length makes one such term in a long text weigh less
-than in a short one.  The neighbours are exact: all examples are compared in
-single precision, then those that may be among the nearest in double precision.
-Their votes, weighted by similarity, are calibrated on the examples themselves,
-each without its own vote.
+vectors over words and beginnings of words.  A term weighs more the better it tells
+toxic examples from clean ones; one whose spread chance may explain has no weight.
+A coordinate for the text's length makes a telling term in a long text weigh less
+than in a short one.
+
+Examples are kept in blocks of similar ones, with the greatest weight of each term per
+block.  These bound the cosines within a block, so blocks are visited from the
+highest bound down, until none can hold a nearer example.  The neighbours' votes,
+weighted by similarity, are calibrated on the examples themselves, each without
+its own vote.
 """
 
 from __future__ import annotations
@@ -30,11 +33,10 @@ from salesstar.session import checkpoint_root
 BEGINNINGS = range(5, 11)  # lengths of word beginnings, in bytes
 REMEMBERED = 100_000
 TELLING = 30.0  # chi-squared statistic at which a term has a quarter of the greatest weight
-LEAST_WEIGHT = 0.001  # of a term that tells nothing, as a share of the greatest
 LENGTH_WEIGHT = 4.0
-COMMON = 0.06  # share of the examples from which a term is kept as a dense column
-QUERIES = 256  # texts compared at once
-ROUNDING = 3e-6  # more than single precision may err on a cosine
+BY_CHANCE = 10.8  # of that statistic, passed by chance by one term in a thousand
+BLOCK = 32  # examples
+ROUNDING = 1e-5  # more than single precision may err on a cosine
 
 
 def terms_of(word: bytes) -> list[bytes]:
@@ -65,71 +67,56 @@ class TermCounter:
 
 
 class NearestExamples:
-    """Exact k nearest examples by cosine; weights must not be negative."""
+    """Exact k nearest examples by cosine, from a block-max inverted index; weights must not be negative."""
 
-    def __init__(self, vectors: Iterable[dict[int, float]], n_terms: int):
-        parts = [(np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v))) for v in vectors]
-        self._build(np.array([len(terms) for terms, _ in parts], np.int64), np.concatenate([terms for terms, _ in parts]),
-                    np.concatenate([weights for _, weights in parts]), n_terms)
-
-    @classmethod
-    def of_arrays(cls, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> NearestExamples:
+    def __init__(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int):
         """From all vectors' terms and weights one after the other, and the vectors' sizes."""
-        index = cls.__new__(cls)
-        index._build(sizes, term, weight, n_terms)
-        return index
-
-    def _build(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> None:
-        self.begin, self.term, self.weight = np.append(0, np.cumsum(sizes)), term, weight
-        example = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        spread = np.bincount(self.term, minlength=n_terms)
-        common = np.flatnonzero(spread > COMMON * len(sizes))
-        self.column = np.full(n_terms, -1, np.int32)
-        self.column[common] = np.arange(len(common))
-        column = self.column[self.term]
-        dense = column >= 0
-        self.common = np.zeros((len(common), len(sizes)), np.float32)
-        self.common[column[dense], example[dense]] = self.weight[dense]
-        rare = np.flatnonzero(~dense)
-        rare = rare[np.argsort(self.term[rare], kind="stable")]
-        self.example, self.rare_weight = example[rare], self.weight[rare]
-        spread[common] = 0
-        self.start = np.append(0, np.cumsum(spread))
-
-    def vector(self, example: int) -> dict[int, float]:
-        own = slice(self.begin[example], self.begin[example + 1])
-        return dict(zip(self.term[own].tolist(), self.weight[own].tolist()))
-
-    def search(self, vector: dict[int, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        # Examples with the same heaviest terms lie together, so that blocks differ.
+        example = np.repeat(np.arange(len(sizes)), sizes)
+        heavy = np.lexsort((-weight, example))
+        start = np.cumsum(sizes) - sizes
+        leading = [np.where(sizes > i, term[heavy[np.minimum(start + i, len(term) - 1)]], -1) for i in range(3)]
+        self.number = np.lexsort(leading[::-1])
+        places, _ = _ranges(start[self.number], (start + sizes)[self.number])
+        self.term, self.weight = term[places], weight[places]
+        self.begin = np.append(0, np.cumsum(sizes[self.number]))
+        self.n_blocks = -(-len(sizes) // BLOCK)
+        # Postings of a term: the blocks that have it, with its greatest weight there.
+        key = self.term.astype(np.int64) * self.n_blocks + np.repeat(np.arange(len(sizes)) // BLOCK, sizes[self.number])
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        self.greatest = np.maximum.reduceat(self.weight[order], first) if len(first) else self.weight
+        self.block = key[order][first] % max(self.n_blocks, 1)
+        self.start = np.append(0, np.cumsum(np.bincount(key[order][first] // max(self.n_blocks, 1), minlength=n_terms)))
+        self.query = np.zeros(n_terms)
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k nearest examples with a cosine over 0, nearest first."""
-        return next(self.search_all([vector], k, [without]))
-
-    def search_all(self, vectors: list[dict[int, float]], k: int,
-                   without: Iterable[int] = repeat(-1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``search`` for each of many vectors."""
-        without, whole = iter(without), np.zeros(len(self.column))
-        for first in range(0, len(vectors), QUERIES):
-            some = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), np.float64, len(v)))
-                    for v in vectors[first:first + QUERIES]]
-            queries = np.zeros((len(some), len(self.common)), np.float32)
-            for query, (terms, weights) in zip(queries, some):
-                column = self.column[terms]
-                query[column[column >= 0]] = weights[column >= 0]
-            for cosines, (terms, weights) in zip(queries @ self.common, some):
-                places, sizes = _ranges(self.start[terms], self.start[terms + 1])
-                cosines = cosines + np.bincount(self.example[places], self.rare_weight[places] * np.repeat(weights, sizes),
-                                                minlength=len(cosines))
-                if (own := next(without)) >= 0:
-                    cosines[own] = 0
-                least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-                near = np.flatnonzero((cosines > 0) & (cosines >= least - ROUNDING * max(1, least)))
-                whole[terms] = weights
-                places, sizes = _ranges(self.begin[near], self.begin[near + 1])
-                exact = np.add.reduceat(whole[self.term[places]] * self.weight[places], np.cumsum(sizes) - sizes) \
-                    if len(near) else np.zeros(0)
-                whole[terms] = 0
-                best = np.lexsort((near, -exact))[:k]
-                yield near[best], exact[best]
+        places, sizes = _ranges(self.start[terms], self.start[terms + 1])
+        bounds = np.bincount(self.block[places], self.greatest[places] * np.repeat(weights, sizes), self.n_blocks)
+        order = np.argsort(-bounds, kind="stable")
+        bounds = bounds[order] + ROUNDING
+        self.query[terms] = weights
+        near, cosines, at, step = np.empty(0, np.int64), np.empty(0), 0, 2
+        while at < self.n_blocks and bounds[at] > max(cosines[-1] if len(cosines) == k else 0, ROUNDING):
+            found, scores = self._cosines(order[at:at + step])
+            scores[self.number[found] == without] = 0
+            near, cosines = np.concatenate((near, found[scores > 0])), np.concatenate((cosines, scores[scores > 0]))
+            best = np.argsort(-cosines, kind="stable")[:k]
+            near, cosines, at, step = near[best], cosines[best], at + step, 2 * step
+        self.query[terms] = 0
+        return self.number[near], cosines
+
+    def _cosines(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of some blocks with their cosines to the query."""
+        examples, _ = _ranges(blocks * BLOCK, np.minimum((blocks + 1) * BLOCK, len(self.number)))
+        places, sizes = _ranges(self.begin[examples], self.begin[examples + 1])
+        return examples, np.add.reduceat(self.query[self.term[places]] * self.weight[places], np.cumsum(sizes) - sizes)
+
+    def vector(self, place: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """The example at a place of the index: its number, terms and weights."""
+        own = slice(self.begin[place], self.begin[place + 1])
+        return int(self.number[place]), self.term[own], self.weight[own]
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +150,7 @@ class ToxicityModel:
         weights = self._weights(self.example_terms, self.example_counts)
         squares = np.bincount(np.repeat(np.arange(len(self.sizes)), self.sizes), weights * weights, len(self.sizes))
         weights = (weights / np.repeat(np.sqrt(squares), self.sizes)).astype(np.float32)
-        return NearestExamples.of_arrays(self.sizes, self.example_terms, weights, len(self.terms) + 1)
+        return NearestExamples(self.sizes, self.example_terms, weights, len(self.terms) + 1)
 
     def calibrate(self, spark: SparkSession) -> None:
         """Fit the scores to the examples' labels, each example judged by the others."""
@@ -172,9 +159,10 @@ class ToxicityModel:
 
         def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = batch.column(0).to_pylist()
-                votes = [vote for vote, _ in self.votes([self.index.vector(i) for i in own], own)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], ["id", "vote"])
+                own = [self.index.vector(place) for place in batch.column(0).to_pylist()]
+                votes = [self.vote(terms, weights, without=number)[0] for number, terms, weights in own]
+                yield pa.RecordBatch.from_arrays([pa.array([number for number, *_ in own], pa.int64()),
+                                                  pa.array(votes, pa.float64())], ["id", "vote"])
 
         judged = spark.range(len(self.ids)).mapInArrow(judge, "id bigint, vote double").toArrow()
         votes = np.zeros(len(self.ids))
@@ -185,17 +173,11 @@ class ToxicityModel:
         weights = (1 + np.log(n)) * self.term_weights[np.minimum(terms, len(self.terms) - 1)]
         return np.where(terms < len(self.terms), weights, LENGTH_WEIGHT * np.log1p(n / 20))
 
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = self._weights(np.fromiter(counts, np.int64, len(counts)),
-                                np.fromiter(counts.values(), np.float64, len(counts)))
-        return dict(zip(counts, (weights / np.sqrt(weights @ weights)).tolist()))
-
-    def votes(self, vectors: list[dict[int, float]], without: Iterable[int] = repeat(-1)) -> Iterator[tuple[float, list[int]]]:
-        """Toxic share among each vector's neighbours, weighted by similarity, and their ids."""
-        for near, cosines in self.index.search_all(vectors, self.neighbours, without):
-            weights = cosines * self.stands_for[near]
-            share = (weights @ self.labels[near] + self.base_rate) / (weights.sum() + 1)
-            yield float(share), self.ids[near].tolist()
+    def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, list[int]]:
+        """Toxic share among a vector's neighbours, weighted by similarity, and their ids."""
+        near, cosines = self.index.search(terms, weights, self.neighbours, without)
+        weights = cosines * self.stands_for[near]
+        return float((weights @ self.labels[near] + self.base_rate) / (weights.sum() + 1)), self.ids[near].tolist()
 
     def _calibrate(self, votes: np.ndarray) -> None:
         """Fit the logistic curve from votes to the labels, by Newton's method with a small ridge."""
@@ -210,17 +192,14 @@ class ToxicityModel:
         if fitted[0] > 0:
             self.slope, self.offset = fitted.tolist()
 
-    def scores(self, counts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
-        """For each text the probability of a toxic label and the ids of the examples that speak for it."""
-        votes = self.votes([self.vector(c) for c in counts if c])
-        scored = []
-        for own in counts:
-            if own:
-                share, ids = next(votes)
-                scored.append((float(1 / (1 + np.exp(-(self.slope * share + self.offset)))), ids))
-            else:
-                scored.append((self.blank_rate, []))
-        return scored
+    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
+        """The probability of a toxic label, and the ids of the examples that speak for it."""
+        if not counts:
+            return self.blank_rate, []
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = self._weights(terms, np.fromiter(counts.values(), np.float64, len(counts)))
+        share, ids = self.vote(terms, weights / np.sqrt(weights @ weights))
+        return float(1 / (1 + np.exp(-(self.slope * share + self.offset)))), ids
 
 
 def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, most: int) -> DataFrame:
@@ -238,8 +217,8 @@ def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, most:
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(picked), "id")
 
 
-def _weighed_terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """All terms of the examples, and how well each tells toxic from clean ones; equal texts count once."""
+def _telling_terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The terms that tell toxic examples from clean ones, and their weights; equal texts count once."""
     examples = examples.select("text", "label").dropDuplicates()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,24 +227,20 @@ def _weighed_terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 terms = {t for word in set(words_of((text or "").lower())) for t in terms_of(word)}
                 (toxic if label else clean).update(terms)
-        used = list(toxic)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.binary()), pa.array([toxic[t] for t in used], pa.int64())],
-                                         ["term", "toxic"])
-        used = list(clean)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.binary()), pa.array([-clean[t] for t in used], pa.int64())],
-                                         ["term", "toxic"])
+        for used, own in ((toxic, "toxic"), (clean, "clean")):
+            n, none = pa.array(list(used.values()), pa.int64()), pa.array([0] * len(used), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(used), pa.binary()), n if own == "toxic" else none,
+                                              n if own == "clean" else none], ["term", "toxic", "clean"])
 
     sizes = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
-    n_toxic, n_clean = (float(sizes.get(label, 0)) for label in (1, 0))
-    counts = (examples.mapInArrow(count, "term binary, toxic bigint").groupBy("term")
-              .agg(F.sum(F.greatest("toxic", F.lit(0))).alias("a"), F.sum(-F.least("toxic", F.lit(0))).alias("b"))
-              .orderBy("term").toArrow())
-    terms, a, b = counts["term"].to_pylist(), counts["a"].to_numpy().astype(float), counts["b"].to_numpy().astype(float)
-    if not n_toxic or not n_clean:
-        return terms, np.ones(len(terms))
-    n = n_toxic + n_clean
-    chi = n * (a * (n_clean - b) - b * (n_toxic - a)) ** 2 / (n_toxic * n_clean * (a + b) * (n - a - b + 1e-9))
-    return terms, LEAST_WEIGHT + (chi / (chi + TELLING)) ** 2
+    toxic, clean = (float(sizes.get(label, 0)) for label in (1, 0))
+    n, a, b = toxic + clean, F.sum("toxic"), F.sum("clean")
+    # Of a 2 x 2 table: toxic and clean examples, with and without the term.
+    chi = n * (a * (clean - b) - b * (toxic - a)) ** 2 / (toxic * clean * (a + b) * (n - a - b) + 1e-9)
+    counts = (examples.mapInArrow(count, "term binary, toxic bigint, clean bigint").groupBy("term")
+              .agg(chi.alias("chi"), (a + b).alias("n")).filter(F.col("chi") > BY_CHANCE).orderBy("term").toArrow())
+    chi, spread = counts["chi"].to_numpy(), counts["n"].to_numpy()
+    return counts["term"].to_pylist(), (np.log((1 + n) / (1 + spread)) + 1) * (chi / (chi + TELLING)) ** 2
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -274,28 +249,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     ``labels`` holds ``doc_id`` and ``label`` (1 toxic, 0 clean, null unknown).
     At most ``max_examples`` of them are used, half of either label, picked by
-    a hash; the terms' document frequencies come from all of ``docs``.  An id
-    labelled twice counts as toxic if any of its labels says so.
+    a hash.  An id labelled twice counts as toxic if any of its labels says so.
     """
     checkpoint_root(docs.sparkSession)
     asked = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     examples = _examples(docs, asked, doc_id, text, max_examples).checkpoint()
-    terms, telling = _weighed_terms(examples)
-
-    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, total = TermCounter(terms), np.zeros(len(terms) + 2, np.int64)
-        for batch in batches:
-            for one in batch.column(0).to_pylist():
-                total[list(counter.count(one))] += 1
-            total[-1] += len(batch)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "n"])
-
-    counted = np.zeros(len(terms) + 2)
-    spread = (docs.select(text).mapInArrow(frequencies, "term bigint, n bigint")
-              .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
-    counted[spread["term"].to_numpy()] = spread["n"].to_numpy()
-    idf = np.log((1 + counted[-1]) / (1 + counted[:-2])) + 1
+    terms, weights = _telling_terms(examples)
 
     def make():
         counter = TermCounter(terms)
@@ -309,7 +268,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     rows = (add_columns(examples, "text", "terms binary, counts binary", make, keep_source=False)
             .select("id", "label", "stands_for", "terms", "counts").orderBy("id").toArrow())
 
-    model = ToxicityModel(terms, idf * telling, rows, neighbours)
+    model = ToxicityModel(terms, weights, rows, neighbours)
     model.calibrate(docs.sparkSession)
     return model
 
@@ -325,7 +284,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", kee
         counter = TermCounter(model.terms)
 
         def compute(texts: list) -> dict[str, pa.Array]:
-            scored = model.scores([counter.count(t) for t in texts])
+            scored = [model.score(counter.count(t)) for t in texts]
             return {"toxicity": pa.array([s for s, _ in scored], pa.float64()),
                     "toxicity_evidence": pa.array([ids for _, ids in scored], pa.list_(pa.int64()))}
         return compute
