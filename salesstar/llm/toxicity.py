@@ -31,11 +31,12 @@ from salesstar.llm.decontaminate import words_of
 from salesstar.session import checkpoint_root
 
 BEGINNINGS = range(5, 11)  # lengths of word beginnings, in bytes
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 TELLING = 30.0  # chi-squared statistic at which a term has a quarter of the greatest weight
 LENGTH_WEIGHT = 4.0
 BY_CHANCE = 10.8  # of that statistic, passed by chance by one term in a thousand
-BLOCK = 32  # examples
+BLOCK = 16  # examples
+FIRST_BLOCKS = 6  # compared at first; then three times as many each time
 ROUNDING = 1e-5  # more than single precision may err on a cosine
 
 
@@ -49,7 +50,7 @@ class TermCounter:
 
     def __init__(self, terms: list[bytes]):
         self.number = {t: i for i, t in enumerate(terms)}
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, tuple[int, ...]] = {}
 
     def count(self, text: str | None) -> dict[int, int]:
         if len(self.known) > REMEMBERED:
@@ -58,7 +59,7 @@ class TermCounter:
         words = words_of((text or "").lower())
         for word, n in Counter(words).items():
             if (own := self.known.get(word)) is None:
-                own = self.known[word] = [self.number[t] for t in terms_of(word) if t in self.number]
+                own = self.known[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
             for term in own:
                 found[term] = found.get(term, 0) + n
         if found:
@@ -71,12 +72,8 @@ class NearestExamples:
 
     def __init__(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int):
         """From all vectors' terms and weights one after the other, and the vectors' sizes."""
-        # Examples with the same heaviest terms lie together, so that blocks differ.
-        example = np.repeat(np.arange(len(sizes)), sizes)
-        heavy = np.lexsort((-weight, example))
         start = np.cumsum(sizes) - sizes
-        leading = [np.where(sizes > i, term[heavy[np.minimum(start + i, len(term) - 1)]], -1) for i in range(3)]
-        self.number = np.lexsort(leading[::-1])
+        self.number = _similar_together(sizes, term, weight, n_terms)
         places, _ = _ranges(start[self.number], (start + sizes)[self.number])
         self.term, self.weight = term[places], weight[places]
         self.begin = np.append(0, np.cumsum(sizes[self.number]))
@@ -97,13 +94,13 @@ class NearestExamples:
         order = np.argsort(-bounds, kind="stable")
         bounds = bounds[order] + ROUNDING
         self.query[terms] = weights
-        near, cosines, at, step = np.empty(0, np.int64), np.empty(0), 0, 2
+        near, cosines, at, step = np.empty(0, np.int64), np.empty(0), 0, FIRST_BLOCKS
         while at < self.n_blocks and bounds[at] > max(cosines[-1] if len(cosines) == k else 0, ROUNDING):
             found, scores = self._cosines(order[at:at + step])
             scores[self.number[found] == without] = 0
             near, cosines = np.concatenate((near, found[scores > 0])), np.concatenate((cosines, scores[scores > 0]))
             best = np.argsort(-cosines, kind="stable")[:k]
-            near, cosines, at, step = near[best], cosines[best], at + step, 2 * step
+            near, cosines, at, step = near[best], cosines[best], at + step, 3 * step
         self.query[terms] = 0
         return self.number[near], cosines
 
@@ -119,6 +116,29 @@ class NearestExamples:
         return int(self.number[place]), self.term[own], self.weight[own]
 
 
+def _similar_together(sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> np.ndarray:
+    """The examples in an order in which similar ones share a block.
+
+    Groups are halved, by the weight of the term whose weights differ most in the
+    group, until they fit into blocks.
+    """
+    start, groups, done = np.cumsum(sizes) - sizes, [np.arange(len(sizes))], []
+    while groups:
+        own = groups.pop()
+        if len(own) <= BLOCK:
+            done.append(own)
+            continue
+        places, each = _ranges(start[own], (start + sizes)[own])
+        terms, weights = term[places], weight[places].astype(np.float64)
+        spread = np.bincount(terms, weights ** 2, n_terms) - np.bincount(terms, weights, n_terms) ** 2 / len(own)
+        telling = terms == spread.argmax()
+        value = np.bincount(np.repeat(np.arange(len(own)), each)[telling], weights[telling], len(own))
+        own = own[np.argsort(value, kind="stable")]
+        middle = (len(own) // 2 + BLOCK - 1) // BLOCK * BLOCK  # only the last block is not full
+        groups += [own[middle:], own[:middle]]
+    return np.concatenate(done)
+
+
 def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers from each start up to its end, one range after the other, and the ranges' sizes."""
     sizes = end - start
