@@ -2,7 +2,8 @@
 
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors over words and beginnings of words.  A term weighs more the better it tells
-toxic examples from clean ones; one whose spread chance may explain has no weight.
+toxic examples from clean ones; one about as common in both, or whose spread
+chance may explain, has no weight.
 A coordinate for the text's length makes a telling term in a long text weigh less
 than in a short one.
 
@@ -35,6 +36,7 @@ REMEMBERED = 400_000
 TELLING = 30.0  # chi-squared statistic at which a term has a quarter of the greatest weight
 LENGTH_WEIGHT = 4.0
 BY_CHANCE = 10.8  # of that statistic, passed by chance by one term in a thousand
+ONE_SIDED = 3  # times as large a share of the examples of one kind as of the other has a telling term
 BLOCK = 16  # examples
 FIRST_BLOCKS = 6  # compared at first; then three times as many each time
 ROUNDING = 1e-5  # more than single precision may err on a cosine
@@ -257,8 +259,11 @@ def _telling_terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
     n, a, b = toxic + clean, F.sum("toxic"), F.sum("clean")
     # Of a 2 x 2 table: toxic and clean examples, with and without the term.
     chi = n * (a * (clean - b) - b * (toxic - a)) ** 2 / (toxic * clean * (a + b) * (n - a - b) + 1e-9)
+    shares = a / max(toxic, 1), b / max(clean, 1)
+    one_sided = F.greatest(*shares) >= ONE_SIDED * F.least(*shares)
     counts = (examples.mapInArrow(count, "term binary, toxic bigint, clean bigint").groupBy("term")
-              .agg(chi.alias("chi"), (a + b).alias("n")).filter(F.col("chi") > BY_CHANCE).orderBy("term").toArrow())
+              .agg(chi.alias("chi"), (a + b).alias("n"), one_sided.alias("one_sided"))
+              .filter((F.col("chi") > BY_CHANCE) & F.col("one_sided")).orderBy("term").toArrow())
     chi, spread = counts["chi"].to_numpy(), counts["n"].to_numpy()
     return counts["term"].to_pylist(), (np.log((1 + n) / (1 + spread)) + 1) * (chi / (chi + TELLING)) ** 2
 
