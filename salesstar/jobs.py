@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans import (approximate, breakdowns, customers, feed, loading, measures, publish, quality, rankings,
-                             refresh, reports, trends)
+from salesstar.plans import (approximate, breakdowns, cube, customers, feed, loading, measures, publish, quality, rankings,
+                             refresh, reports, trends, upkeep)
 from salesstar.session import run_folder
-from salesstar.sources.store import current_fact, publish_view, read_fact, replace_fact, write_fact, write_table
+from salesstar.sources.store import (current_fact, current_table, publish_view, read_fact, replace_fact, replace_table,
+                                     write_fact, write_table)
 from salesstar.star import read_feed, read_star
 
 
@@ -382,10 +383,10 @@ def _merged_fact(spark: SparkSession, path: str, root: str, fact: DataFrame) ->
 
 
 def ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantine rejected feed lines and write the merged fact; returns the stored fact."""
+    """Quarantine rejected feed lines and put the merged fact in place of the stored one; returns it."""
     root = run_folder(spark, "ingest_sales_feed")
-    write_fact(_merged_fact(spark, path, root, read_star(spark, path).fact), root)
-    return read_fact(spark, root)
+    replace_fact(_merged_fact(spark, path, root, read_star(spark, path).fact), root)
+    return current_fact(spark, root)
 
 
 def restate_sales_from_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -414,3 +415,34 @@ def full_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Rebuild the star from the delivered tables and the order feed, then
     the views, quality report and report datasets; returns the manifest."""
     return refresh.full_refresh(spark, path, run_folder(spark, "full_refresh"), feed=read_feed(spark, path))
+
+
+def measures_from_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Store the daily cube and answer a report request from it."""
+    return cube.measures_from_cube(read_star(spark, path), run_folder(spark, "cube"))
+
+
+def repair_line_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Put the fact with repaired amounts in place of the stored one; returns it."""
+    root = run_folder(spark, "repair_line_amounts")
+    replace_fact(read_star(spark, path).fact, root)
+    replace_fact(upkeep.repair_line_amounts(current_fact(spark, root)), root)
+    return current_fact(spark, root)
+
+
+def extend_ship_mode_dim(spark: SparkSession, path: str) -> DataFrame:
+    """Put the ship-mode table with the modes that newly occur in orders in place of the old one; returns it."""
+    root, star = run_folder(spark, "extend_ship_mode_dim"), read_star(spark, path)
+    replace_table(star.ship_mode, root, "dim_ship_mode")
+    used = star.fact.select("ship_mode").union(feed.valid_lines(read_feed(spark, path)).select("ship_mode"))
+    known = current_table(spark, root, "dim_ship_mode")
+    replace_table(upkeep.extend_lookup_dim(known, used, "ship_mode", "ship_mode_key"), root, "dim_ship_mode")
+    return current_table(spark, root, "dim_ship_mode")
+
+
+def store_fact_for_selections(spark: SparkSession, path: str) -> DataFrame:
+    """Store the fact by order year, region and category; returns what a selection of each has to read."""
+    root = run_folder(spark, "fact_for_selections")
+    stored = write_table(upkeep.laid_out(read_star(spark, path)), root, "fact_sales", list(upkeep.SELECTED))
+    added = "order_year smallint, region string, category string"
+    return upkeep.rows_read_per_selection(spark.read.schema(added).parquet(stored))

@@ -37,8 +37,8 @@ def write_table(df: DataFrame, root: str, table: str, partition_by=None) -> str:
 
 
 def write_fact(fact: DataFrame, root: str, table: str = "fact_sales") -> str:
-    """Write a fact partitioned by order year."""
-    return write_table(with_order_year(fact), root, table, PARTITION_COLUMN)
+    """Write a fact partitioned by order year, in files whose number goes by size, not by tasks."""
+    return write_table(with_order_year(fact).hint("rebalance", PARTITION_COLUMN), root, table, PARTITION_COLUMN)
 
 
 def stored_schema(table: str):
@@ -73,6 +73,19 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(stored_schema("fact_sales")).parquet(last["path"]).drop(PARTITION_COLUMN)
 
 
+def replace_table(df: DataFrame, root: str, table: str) -> None:
+    """Put ``df`` in place of the table stored under ``root``, as :func:`replace_fact` does with a fact."""
+    path = write_table(df, f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}", table)
+    (df.sparkSession.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("since")).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/{table}_versions"))
+
+
+def current_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table last put under ``root`` by :func:`replace_table`."""
+    listed = spark.read.schema("path string, since timestamp").parquet(f"{root.rstrip('/')}/{table}_versions")
+    return spark.read.schema(schema_of(table)).parquet(listed.orderBy(F.desc("since")).first()["path"])
+
+
 def write_star(star: Star, root: str) -> dict:
     """Write the five star tables under ``root``; returns their paths."""
     paths = {"dim_product": write_table(star.product, root, "dim_product"),
