@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesstar.plans import (approximate, breakdowns, cube, customers, feed, loading, measures, publish, quality, rankings,
                              refresh, reports, trends, upkeep)
 from salesstar.session import run_folder
-from salesstar.sources.store import (current_fact, current_table, publish_view, read_fact, replace_fact, replace_table,
-                                     write_fact, write_table)
+from salesstar.sources.store import (current_fact, current_table, publish_view, read_fact, read_stored_star, replace_fact,
+                                     replace_table, write_fact, write_table)
 from salesstar.star import read_feed, read_star
 
 
@@ -446,3 +446,12 @@ def store_fact_for_selections(spark: SparkSession, path: str) -> DataFrame:
     stored = write_table(upkeep.laid_out(read_star(spark, path)), root, "fact_sales", list(upkeep.SELECTED))
     added = "order_year smallint, region string, category string"
     return upkeep.rows_read_per_selection(spark.read.schema(added).parquet(stored))
+
+
+def summary_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the star from comma-separated files ``{table}.csv`` in ``path``, quarantine invalid rows
+    and publish the wide order-line view of the loaded tables; returns it."""
+    root = run_folder(spark, "star_from_csv")
+    loading.load_star(spark, path, f"{root}/star", "csv", line_breaks=True).collect()
+    return publish_view(spark, publish.executive_summary(read_stored_star(spark, f"{root}/star")), root,
+                        "executive_summary", "v_executive_summary")

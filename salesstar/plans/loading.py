@@ -36,12 +36,13 @@ def split_valid(df: DataFrame, table: str):
 
 
 def load_star(spark: SparkSession, source: str, target: str, source_format: str = "parquet",
-              file_names: dict | None = None) -> DataFrame:
+              file_names: dict | None = None, line_breaks: bool = False) -> DataFrame:
     """Load the five delivered sources into ``target``.
 
     Sources are ``{source}/{table}.parquet`` (typed) or, with
     ``source_format="csv"``, ``{source}/{table}.csv`` text files (names can
-    be overridden per table with ``file_names``).  Valid rows are written
+    be overridden per table with ``file_names``; ``line_breaks`` allows them within
+    quoted text).  Valid rows are written
     unchanged (the fact partitioned by order year), invalid rows to
     ``target/_quarantine/{table}`` with their failing columns.  Returns one
     row per source with loaded and rejected row counts, read from the
@@ -52,7 +53,7 @@ def load_star(spark: SparkSession, source: str, target: str, source_format: str
     for table in LOAD_ORDER:
         if source_format == "csv":
             name = (file_names or {}).get(table, f"{table}.csv")
-            valid, rejected = load_csv(spark, f"{source.rstrip('/')}/{name}", table)
+            valid, rejected = load_csv(spark, f"{source.rstrip('/')}/{name}", table, line_breaks)
         else:
             valid, rejected = split_valid(read_source(spark, source, table), table)
         if table == "fact_sales":

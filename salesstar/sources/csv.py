@@ -6,7 +6,7 @@ quotes inside (``"The ""Lark"" kettle"``), and lines may end in CRLF.  Every
 field is read as text and then checked and converted against the table's
 declared schema, so a bad value rejects its row with the failing column
 names instead of silently becoming null.  Text stays as delivered, outer
-spaces included.
+spaces included; an empty field is null, quoted or not.
 """
 
 from __future__ import annotations
@@ -23,25 +23,29 @@ MISFIT = "_misfit"
 SURPLUS = "surplus fields"
 
 
-def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> DataFrame:
     """The file's fields as strings, named by the table's columns in order, and
-    ``_misfit``: the whole line if it has more or fewer fields."""
+    ``_misfit``: the whole line if it has more or fewer fields.
+
+    Only with ``line_breaks`` may quoted text hold them; each file is then read by one task.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*(c.name for c in TABLES[table]), MISFIT)])
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", True)
             .option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MISFIT).option("multiLine", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MISFIT).option("multiLine", line_breaks)
             .csv(path))
 
 
-def load_csv(spark: SparkSession, path: str, table: str):
+def load_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = False):
     """(valid rows typed as declared, rejected rows with ``bad_columns`` and the raw text).
 
     Booleans are written ``1`` / ``0`` (or true / false); dates ``yyyy-MM-dd``.
     """
-    raw = read_csv_text(spark, path, table)
     cols = TABLES[table]
     names = [c.name for c in cols]
+    raw = read_csv_text(spark, path, table, line_breaks)
+    raw = raw.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in names], MISFIT)
     texts = [F.col(n).alias(f"_text_{n}") for n in names]
     parsed = parse_text(raw.select(*names, MISFIT, *texts), cols, keep=[MISFIT, *(f"_text_{n}" for n in names)],
                         trim_text=False)
