@@ -170,18 +170,22 @@ UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
 def deduplicate_fact(star: Star):
     """(one row per non-null order id, rows with a null order id).
 
-    The kept row is the least by all fifteen columns in table order, each
-    ascending with nulls last.  It is found with ``min`` over a struct of
-    (is-null flag, value) pairs: an aggregate Spark pre-aggregates in every
+    Ids that occur once, nearly all, pass through as they are: repeated ones are found by
+    a count over the id column alone.  Of their rows, the least by all fifteen columns in
+    table order is kept, each ascending with nulls last.  It is found with ``min`` over a
+    struct of (is-null flag, value) pairs: an aggregate Spark pre-aggregates in every
     task, so an order id delivered many times never lands whole in one task.
     """
     fact = star.fact
     key = []
     for c in FACT_NAMES[1:]:
         key += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-    kept = (fact.where(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(F.min(F.struct(*key)).alias("_k"))
-            .select("order_id", *[F.col(f"_k.{c}").alias(c) for c in FACT_NAMES[1:]]))
+    known = fact.where(F.col("order_id").isNotNull()).select(*FACT_NAMES)
+    repeated = known.groupBy("order_id").count().where("count > 1").select("order_id")
+    chosen = (known.join(repeated, "order_id", "left_semi")
+              .groupBy("order_id").agg(F.min(F.struct(*key)).alias("_k"))
+              .select("order_id", *[F.col(f"_k.{c}").alias(c) for c in FACT_NAMES[1:]]))
+    kept = known.join(repeated, "order_id", "left_anti").unionByName(chosen)
     return kept, fact.where(F.col("order_id").isNull())
 
 
