@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,19 +27,53 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
-def test_text_that_articles_share_stays():
+def extracted(spark, pages: list[str]) -> list[str]:
+    """Main texts of the pages of one host."""
+    rows = spark.createDataFrame([(i, "http://a.example/", page) for i, page in enumerate(pages)], "i int, url string, html string")
+    return [row["text"] for row in html_text.extract_text(rows).orderBy("i").collect()]
+
+
+def test_text_that_articles_share_stays(spark):
     page = "<body><div>Our motto</div>%s<p>Shared paragraph of some length</p><p>Own {0}</p>%s</body>"
     for tags in (("<article>", "</article>"), ("<div id=story>", "</div>")):
         pages = [(page % tags).format(i) for i in range(12)]
-        assert html_text.main_texts(pages) == [f"Shared paragraph of some length\n\nOwn {i}" for i in range(12)]
-        assert len(set(html_text.main_texts(pages[:1] * 12))) == 1 and "Own 0" in html_text.main_texts(pages[:1] * 12)[0]
+        assert extracted(spark, pages) == [f"Shared paragraph of some length\n\nOwn {i}" for i in range(12)]
+        copies = extracted(spark, pages[:1] * 12)
+        assert len(set(copies)) == 1 and "Own 0" in copies[0]
+
+
+def test_template_decides_alike_on_small_and_large_hosts(spark):
+    page = ("<div class=x1>Subscribers read more, every day</div><div class=x2><h2>Title {0}</h2><ul><li><a>Source</a> <a>{0}</a></ul>"
+            "<p>Story number {0}, told at some length so that it is most of what this page says, and differs.</p></div>")
+    for n in (4, 40):
+        assert extracted(spark, [page.format(i) for i in range(n)]) == [
+            f"Title {i}\n\nSource {i}\n\nStory number {i}, told at some length so that it is most of what this page says, and differs."
+            for i in range(n)]
+
+
+def test_slots_of_a_template():
+    token = lambda place, parent, first, size, texts, n=1: dict(place=place, parent=parent, n=n, first=first, size=size, texts=texts)
+    found = [token(0, None, 0, 0, 1), token(1, 0, 1, 0, 1), token(2, 1, 2, 5, 1), token(3, 1, 3, 95, 9)]
+    assert html_text.slots(found) == (3, [2])
+    assert html_text.slots([token(0, None, 0, 0, 1)]) == (None, []) == html_text.slots([])
 
 
 def test_layout_names_do_not_hide_the_article():
     for page in ("<body class='has-sidebar'><article class='post share-enabled'><p>Story</p>%s</article></body>",
                  "<div class='with-sidebar'><main><p>Story</p></main>%s</div>", "<div class='with-sidebar'><p>Story</p>%s</div>"):
-        assert html_text.main_texts([page % "<div class=ad></div><nav>Menu</nav>"]) == ["Story"]
-    assert html_text.main_texts(["<div><p>A story</p></div><div class=comments><p>First</p></div>"]) == ["A story"]
+        assert html_text.main_text(page % "<div class=ad></div><nav>Menu</nav>") == "Story"
+    assert html_text.main_text("<div><p>A story</p></div><div class=comments><p>First</p></div>") == "A story"
+
+
+def test_careless_markup():
+    for page in ("<html><head><title>T</title><body><p>Story</p></body>", "<form><header>H</header><div><p>Story</p></div></form>",
+                 "<body><nav><a>Menu</a><main><p>Story</p></main></body>", "<p title='it's'>Story</p>", "<p title='a>b'>Story",
+                 "<div class=xyz><a>One</a> <a>Two</a></div><div><p>Story</p></div>"):
+        assert html_text.main_text(page) == "Story"
+    for piece in ("<a b ", "<a b='<a b=\"", "<!-", "<", "</div><p", "<script"):
+        started = time.monotonic()
+        html_text.main_text(piece * (1_000_000 // len(piece)) + "'")
+        assert time.monotonic() - started < 10
 
 
 def test_longest_url_rule_wins(spark):
