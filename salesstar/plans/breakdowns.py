@@ -240,7 +240,10 @@ def _region_category(star: Star) -> DataFrame:
 def sales_intensity(star: Star) -> DataFrame:
     """Each (region, category) cell's share of its category's sales across
     all regions, as a fraction (0 when the category total is 0 or null)."""
-    cells = _region_category(star)
+    return intensity(_region_category(star))
+
+
+def intensity(cells: DataFrame) -> DataFrame:
     w = Window.partitionBy("category")
     return cells.select("region", "category", "total_sales",
                         safe_ratio(F.col("total_sales"), F.sum("total_sales").over(w)).alias("sales_intensity"))
@@ -259,7 +262,10 @@ FROM t
 
 def category_mix_by_region(star: Star) -> DataFrame:
     """Each category's percentage of its region's sales across all categories."""
-    cells = _region_category(star)
+    return category_mix(_region_category(star))
+
+
+def category_mix(cells: DataFrame) -> DataFrame:
     w = Window.partitionBy("region")
     return cells.select("region", "category", "total_sales",
                         safe_ratio(F.col("total_sales"), F.sum("total_sales").over(w), scale=100.0)
@@ -300,9 +306,12 @@ FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP B
 def sales_by_region(star: Star) -> DataFrame:
     """Sales per customer region, largest first; unmatched rows under null."""
     per_customer = sums_by_key(star.fact, "customer_key", {"total_sales": F.col("sales_amount")})
-    return (with_customer(star, per_customer, ("region",), how="left")
-            .groupBy("region").agg(resum("total_sales"))
-            .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("region")))
+    return largest_first(with_customer(star, per_customer, ("region",), how="left")
+                         .groupBy("region").agg(resum("total_sales")), "region")
+
+
+def largest_first(sales: DataFrame, name: str) -> DataFrame:
+    return sales.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last(name))
 
 
 SALES_BY_REGION_SQL = """
@@ -316,6 +325,10 @@ def sales_by_category(star: Star) -> DataFrame:
     per_product = sums_by_key(star.fact, "product_key", {"total_sales": F.col("sales_amount")})
     cats = (with_product(star, per_product, ("category",), how="left")
             .groupBy("category").agg(resum("total_sales")))
+    return category_shares(cats)
+
+
+def category_shares(cats: DataFrame) -> DataFrame:
     both = attach_totals(cats, F.sum("total_sales").alias("_all"))
     return both.select("category", "total_sales",
                        safe_ratio(F.col("total_sales"), F.col("_all"), scale=100.0).alias("pct_of_total"))
@@ -412,7 +425,10 @@ def city_category_matrix(star: Star, region: str = "North", categories=None) ->
         F.col("customer_key").alias("_ck"), strip_spaces("city").alias("city"))
     rows = fact.join(star.small("customer", cust), fact["customer_key"] == F.col("_ck"))
     rows = with_product(star, rows, ("category",), how="left").fillna("No category", ["category"])
-    cells = rows.groupBy("city", "category").agg(F.sum("sales_amount").alias("total_sales"))
+    return city_matrix(rows.groupBy("city", "category").agg(F.sum("sales_amount").alias("total_sales")), categories)
+
+
+def city_matrix(cells: DataFrame, categories=None) -> DataFrame:
     values = sorted(categories) if categories is not None else None
     return (cells.groupBy("city").pivot("category", values).agg(F.first("total_sales"))
             .orderBy(F.asc_nulls_last("city")))

@@ -97,7 +97,11 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` best-selling (product name, category) groups with profit,
     unrounded margin and a Green / Yellow / Red margin band.  Fact rows with
     an unmatched product form one group with null name and category."""
-    agg = _by_category_name(star, how="left", attrs=("product_name", "category"))
+    return best_products(_by_category_name(star, how="left", attrs=("product_name", "category")), n)
+
+
+def best_products(agg: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` groups of ``agg`` with the most sales, with margin and margin band."""
     margin = safe_ratio(F.col("total_profit"), F.col("total_sales"), scale=100.0)
     return (agg.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("product_name"),
                         F.asc_nulls_last("category")).limit(n)

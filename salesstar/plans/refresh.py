@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesstar.plans import breakdowns, loading, measures, publish, quality, rankings, reports, trends
+from salesstar.plans import breakdowns, loading, measures, publish, quality, rankings, report_cells, reports, trends
 from salesstar.sources.store import publish_view, read_fact, write_fact, write_table
 from salesstar.star import Star
 
@@ -105,10 +105,20 @@ def _manifest(spark: SparkSession, written: dict) -> DataFrame:
 def refresh_report_datasets(spark: SparkSession, star: Star, target: str, year: int = 2025,
                             region: str = "North", selection: dict | None = None) -> DataFrame:
     """Write every report dataset under ``target/reports``; returns the
-    manifest of datasets and their row counts."""
-    root = f"{target.rstrip('/')}/reports"
-    written = {name: write_table(df, root, name) for name, df in report_datasets(star, year, region, selection).items()}
-    return _manifest(spark, written)
+    manifest of datasets and their row counts.
+
+    The rows are those of :func:`report_datasets`, but the fact is read only
+    twice: for the cells that the datasets are cut from, stored as
+    ``target/report_cells``, and for the list of risky lines.
+    """
+    return _manifest(spark, _write_reports(spark, star, target.rstrip("/"), year, region, selection))
+
+
+def _write_reports(spark: SparkSession, star: Star, base: str, year: int, region: str, selection: dict | None = None) -> dict:
+    slicers = {k: v for k, v in (selection or {}).items() if k != "year"}
+    cells = spark.read.parquet(write_table(report_cells.report_cells(star, year, slicers), base, "report_cells"))
+    return {name: write_table(df, f"{base}/reports", name)
+            for name, df in report_cells.cut_datasets(star, cells, year, region, slicers).items()}
 
 
 def full_refresh(spark: SparkSession, source: str, target: str, year: int = 2025,
@@ -129,6 +139,5 @@ def full_refresh(spark: SparkSession, source: str, target: str, year: int = 2025
     written["executive_summary"] = f"{base}/executive_summary"
     written["daily_category_region_sales"] = write_table(publish.daily_category_region_sales(star), base,
                                                          "daily_category_region_sales")
-    for name, df in report_datasets(star, year, region).items():
-        written[f"reports/{name}"] = write_table(df, f"{base}/reports", name)
+    written |= {f"reports/{name}": path for name, path in _write_reports(spark, star, base, year, region).items()}
     return _manifest(spark, written)

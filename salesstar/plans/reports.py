@@ -32,6 +32,11 @@ def executive_kpis(star: Star, year: int = 2025) -> DataFrame:
                    F.sum(F.when(cur, F.col("profit"))).alias("total_profit"),
                    F.count_distinct(F.when(cur, F.col("order_id"))).alias("total_orders"),
                    F.sum(F.when(~cur, F.col("sales_amount"))).alias("sales_py"))
+    return executive_cards(agg)
+
+
+def executive_cards(agg: DataFrame) -> DataFrame:
+    """The executive page's cards from the totals of a year and the sales of the year before."""
     margin = safe_ratio(F.col("total_profit"), F.col("total_sales"), scale=100.0)
     growth = safe_ratio(F.coalesce(F.col("total_sales"), F.lit(0)) - F.col("sales_py"), F.col("sales_py"),
                         scale=100.0)
@@ -67,11 +72,16 @@ def regional_kpis(star: Star, region: str = "North", late_above: int = 5) -> Dat
     """KPI cards of the drill-through page for one region."""
     fact = star.fact.select("customer_key", "order_id", "sales_amount", "profit", "ship_days")
     agg = order_level_aggregate(_region_rows(star, fact, region), [],
-                                {"_late": F.col("ship_days") > late_above},
-                                {"total_sales": F.col("sales_amount"), "_profit": F.col("profit")})
+                                {"late_shipments": F.col("ship_days") > late_above},
+                                {"total_sales": F.col("sales_amount"), "total_profit": F.col("profit")})
+    return regional_cards(agg, region)
+
+
+def regional_cards(agg: DataFrame, region: str) -> DataFrame:
+    """The drill-through page's cards from a region's totals."""
     return agg.select(F.lit(region).alias("region"), "total_sales", "total_orders",
-                      safe_ratio(F.col("_profit"), F.col("total_sales"), scale=100.0).alias("profit_margin_pct"),
-                      safe_ratio(F.col("_late"), F.col("total_orders"), scale=100.0).alias("late_shipment_pct"))
+                      safe_ratio(F.col("total_profit"), F.col("total_sales"), scale=100.0).alias("profit_margin_pct"),
+                      safe_ratio(F.col("late_shipments"), F.col("total_orders"), scale=100.0).alias("late_shipment_pct"))
 
 
 REGIONAL_KPIS_SQL = """
@@ -92,9 +102,12 @@ def monthly_category_sales(star: Star, region: str = "North") -> DataFrame:
     # Collapsed per (product, month) before the product join.
     per_product = rows.groupBy("product_key", "month", "month_name").agg(F.sum("sales_amount").alias("_s"))
     named = with_product(star, per_product, ("category",), how="left")
-    return (named.groupBy("month", "month_name", "category")
-            .agg(F.sum("_s").cast("decimal(22,2)").alias("total_sales"))
-            .orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("category")))
+    return by_month(named.groupBy("month", "month_name", "category")
+                    .agg(F.sum("_s").cast("decimal(22,2)").alias("total_sales")))
+
+
+def by_month(sales: DataFrame) -> DataFrame:
+    return sales.orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("category"))
 
 
 MONTHLY_CATEGORY_SALES_SQL = """
@@ -133,6 +146,11 @@ def risk_kpis(star: Star, high_discount_above: int = 15, late_above: int = 5,
         "high_discount_orders": F.col("discount_pct") > high_discount_above,
         "loss_orders": F.col("profit") < 0,
         "late_shipments": F.col("ship_days") > late_above})
+    return risk_cards(agg, alert_above_pct)
+
+
+def risk_cards(agg: DataFrame, alert_above_pct: float = 15.0) -> DataFrame:
+    """The risk page's cards from its counts of orders."""
     pct = safe_ratio(F.col("late_shipments"), F.col("total_orders"), scale=100.0)
     return agg.select("total_orders", "high_discount_orders", "loss_orders", "late_shipments",
                       pct.alias("late_shipment_pct"), (pct > alert_above_pct).alias("late_alert"))
@@ -170,9 +188,13 @@ FROM s
 
 
 def executive_summary_text(star: Star, year: int = 2025, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One-sentence narrative: as-of month, sales in rupees (whole, with
+    """One-sentence narrative of :func:`executive_kpis`."""
+    return summary_sentence(executive_kpis(star, year), as_of)
+
+
+def summary_sentence(k: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One sentence from the executive page's cards: as-of month, sales in rupees (whole, with
     thousands separators), orders, margin and signed growth to 1 place."""
-    k = executive_kpis(star, year)
     sales = F.format_number(F.round(F.coalesce(F.col("total_sales"), F.lit(0)), 0), 0)
     orders = F.format_number(F.col("total_orders"), 0)
     margin = F.format_number(F.round(F.col("profit_margin_pct"), 1), 1)

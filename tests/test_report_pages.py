@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from salesstar import jobs
-from salesstar.plans import breakdowns, feed, loading, refresh, trends
+from salesstar.plans import breakdowns, feed, loading, refresh, report_cells, trends
 from salesstar.plans.quality import extended_calendar
 from salesstar.sources.schemas import schema_of
-from salesstar.sources.store import current_fact, read_stored_star, replace_fact, write_star
+from salesstar.sources.store import current_fact, read_stored_star, replace_fact, write_star, write_table
 from salesstar.star import read_star
 from tests.conftest import data_dir
 from tests.fixtures import fact_row, seven_order_star
@@ -34,6 +34,31 @@ def test_datasets_follow_the_selection(spark):
         assert data[name].agg(F.sum("total_sales")).first()[0] == shown
 
 
+def test_one_pass_gives_the_same_datasets(spark, scratch):
+    cases = [(read_star(spark, data_dir("sf0.001")), 2025, {}),
+             (read_star(spark, data_dir("odd")), 2024, {"month": [2, 3], "category": ["Audio", "Garden"]}),
+             # Order 6 has a second line, in another city.
+             (seven_order_star(spark, [fact_row(6, dt.date(2024, 1, 3), 9, 4, 1, "Express", 1, 30, "150")]), 2024, {"month": [2]}),
+             (seven_order_star(spark), 1999, {})]
+    for i, (star, year, slicers) in enumerate(cases):
+        refresh.refresh_report_datasets(spark, star, f"{scratch}/{i}", year, "North", slicers)
+        for name, want in refresh.report_datasets(star, year, "North", slicers).items():
+            found = spark.read.parquet(f"{scratch}/{i}/reports/{name}")
+            assert found.dtypes == want.dtypes, name
+            order = lambda rows: sorted(map(repr, rows))
+            assert order(found.collect()) == order(want.collect()), (i, name)
+
+
+def test_report_pages_read_the_fact_twice(spark, scratch):
+    star = read_star(spark, data_dir("sf0.001"))
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("payment_method")
+    cells = report_cells.report_cells(star, 2025, {})
+    stored = spark.read.parquet(write_table(cells, scratch, "report_cells"))
+    cut = report_cells.cut_datasets(star, stored, 2025, "North", {})
+    assert scans(cells) == 1 and {name for name, df in cut.items() if scans(df)} == {"risk_exceptions"}
+    assert scans(cut["risk_exceptions"]) == 1
+
+
 def test_forecast_beats_last_years_month(spark):
     for dataset in ("sf0.001", "sf0.01", "odd"):
         star = read_star(spark, data_dir(dataset))
