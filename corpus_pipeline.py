@@ -36,7 +36,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 def redact_secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents with a mark in place of each secret."""
     whole = docs.select(F.struct("*").alias("document"), "text")
-    marked = secrets.redact(secrets.with_secrets(whole, secrets.extend_ledger(docs)))
+    marked = secrets.redact(secrets.with_secrets(whole, secrets.extend_ledger(docs), all_scanned=True))
     return marked.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
 
 

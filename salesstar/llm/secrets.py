@@ -89,24 +89,46 @@ def extend_ledger(versions: DataFrame, ledger: DataFrame | None = None, text: st
     content = F.coalesce(F.col(text), F.lit(""))
     blobs = versions.select(F.sha2(content.cast("binary"), 256).alias("hex"), content.alias("text"))
     blobs = blobs.select(F.unhex("hex").alias("blob"), "text")
+    blobs = blobs.dropDuplicates(["blob"])
     if ledger is not None:
         seen = ledger.filter(F.col("rule_version") == rule_version).select("blob")
         blobs = blobs.join(seen, "blob", "left_anti")
-    return scan(blobs.dropDuplicates(["blob"]), rules, rule_version)
+    return scan(blobs, rules, rule_version)
+
+
+def update_stored_ledger(versions: DataFrame, path: str, text: str = "text", rules: tuple[Rule, ...] = RULES,
+                         rule_version: str = RULE_VERSION) -> DataFrame:
+    """The ledger stored at ``path``, once it has entries for all contents of ``versions``.
+
+    Contents that an earlier run has scanned under ``rule_version`` are not
+    scanned again.  Without a ledger at ``path`` a new one begins there.
+    """
+    spark = versions.sparkSession
+    schema = f"blob binary, rule_version string, spans {SPANS}"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    extend_ledger(versions, stored, text, rules, rule_version).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def with_secrets(versions: DataFrame, ledger: DataFrame, text: str = "text",
-                 rule_version: str = RULE_VERSION) -> DataFrame:
+                 rule_version: str = RULE_VERSION, all_scanned: bool = False) -> DataFrame:
     """``versions`` with ``spans``: what the ledger found in their content, in order of start.
 
     Null texts count as empty and have no spans; versions with the same
     content share its findings; a content without an entry has null spans.
+    If the ledger is known to have ``all_scanned``, only its entries with
+    findings are joined.  Columns ``spans`` and ``blob`` are replaced.
     """
-    known = (ledger.filter((F.col("rule_version") == rule_version) & (F.size("spans") > 0))
-             .select("blob", "spans"))
+    entries = ledger.filter(F.col("rule_version") == rule_version)
+    if all_scanned:
+        entries = entries.filter(F.size("spans") > 0)
+    # Runs at the same time may both have entered a content.
+    known = entries.select("blob", "spans").dropDuplicates(["blob"])
     digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
     joined = versions.drop("spans", "blob").withColumn("blob", digest).join(known, "blob", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))).drop("blob")
+    none = F.array() if all_scanned else F.lit(None)
+    return joined.withColumn("spans", F.coalesce("spans", none.cast(SPANS))).drop("blob")
 
 
 def redact(versions: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
