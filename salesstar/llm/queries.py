@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from salesstar.llm import (bpe, decontaminate, html_text, packing, repeats, secrets, simhash, top_k, toxicity, url_filter,
                            whitening)
 from salesstar.llm.url_filter import UrlRule
-from salesstar.session import checkpoint_root
 
 TOXIC_FROM = 0.7
 URL_RULES = [UrlRule("org/", "allow"), UrlRule("example.org/es/", "block"), UrlRule("example.org/en/1", "block"),
@@ -60,13 +59,14 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
                          (n_hit > 0).alias("contaminated"))
 
 
-def secret_spans(spark: SparkSession, path: str) -> DataFrame:
+def secret_spans(spark: SparkSession, path: str, ledger_path: str | None = None) -> DataFrame:
     """Secrets in every document: counts per kind and the spans' positions.
 
-    The ledger of scanned texts is kept in the shared folder for the next run.
+    With a ``ledger_path`` the ledger of scanned texts is kept there, and only
+    texts that it lacks are scanned; without one every text is.
     """
     docs = table(spark, path, "documents").select("doc_id", "text")
-    ledger = secrets.update_stored_ledger(docs, f"{checkpoint_root(spark)}/secret_ledger")
+    ledger = secrets.update_stored_ledger(docs, ledger_path) if ledger_path else secrets.extend_ledger(docs)
     found = secrets.with_secrets(docs, ledger, all_scanned=True).drop("text")
     base = F.filter("spans", lambda s: s["rank"] < len(secrets.BASE_RULES))
     written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
