@@ -7,8 +7,8 @@ Spark evaluates each ``count(DISTINCT ...)`` with its own copy of every row
 these counts are over the same column, so they are computed in two levels
 instead: first one row per (grouping keys, order id), holding the order's
 partial sums and a flag per condition, then the flags are summed per group.
-Both levels pre-aggregate in every task, and the first shuffle is keyed by
-order id as well, so a hot group spreads over all tasks.
+The first shuffle is keyed by order id as well, so a hot group spreads over
+all tasks; told the number of rows, it comes before any grouping.
 """
 
 from __future__ import annotations
@@ -16,20 +16,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that one task groups at most, if their keys are spread evenly.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, keys, rows: int) -> DataFrame:
+    """``df`` of about ``rows`` rows dealt by ``keys`` for grouping by them (or by more).
+
+    Where nearly every row has its own key, grouping before the shuffle saves nothing and holds
+    all rows of a task in memory.  Here rows are shuffled first, to tasks whose number
+    goes by the rows, so that the memory of each stays the same however many there are.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
 
 def order_level_aggregate(df: DataFrame, by, order_flags: dict, sums: dict | None = None,
-                          counts: dict | None = None, order_id: str = "order_id") -> DataFrame:
+                          counts: dict | None = None, order_id: str = "order_id", rows: int | None = None) -> DataFrame:
     """Per group: distinct non-null orders (``total_orders``), distinct orders
     meeting each condition in ``order_flags`` ({name: condition}), sums
     ({name: column}) and non-null counts ({name: column}) of the rows.
+
+    ``rows``, about the number of rows in ``df``, sets the number of tasks
+    that group orders (see :func:`spread`).
     """
     by = list(by)
     sums = sums or {}
     counts = counts or {}
-    level1 = [F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"_f_{name}")
-              for name, cond in order_flags.items()]
-    level1 += [F.sum(col).alias(f"_s_{name}") for name, col in sums.items()]
-    level1 += [F.count(col).alias(f"_c_{name}") for name, col in counts.items()]
+    df = df.select(*by, order_id, *[F.coalesce(cond, F.lit(False)).alias(f"_f_{name}") for name, cond in order_flags.items()],
+                   *[col.alias(f"_s_{name}") for name, col in sums.items()],
+                   *[col.isNotNull().alias(f"_c_{name}") for name, col in counts.items()])
+    if rows is not None:
+        df = spread(df, [*by, order_id], rows)
+    level1 = [F.max(F.col(f"_f_{name}").cast("int")).alias(f"_f_{name}") for name in order_flags]
+    level1 += [F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]
+    level1 += [F.count_if(f"_c_{name}").alias(f"_c_{name}") for name in counts]
     orders = df.groupBy(*by, order_id).agg(*level1) if level1 else df.select(*by, order_id).distinct()
     known = F.col(order_id).isNotNull()
     level2 = [F.count(order_id).alias("total_orders")]

@@ -3,8 +3,9 @@
 The cube has one cell per order day, product category, customer region and segment.
 Sums add up over any cells, distinct counts don't: an order or a customer may occur in
 many.  So each cell keeps its orders and customers as bitmaps, one bit per key in
-buckets of keys next to each other.  Bitmaps of any cells are merged by OR and then
-counted, which gives exact distinct counts at every grouping and selection.
+buckets of 64 keys next to each other.  Bitmaps of any cells are merged by OR and then
+counted, which gives exact distinct counts at every grouping and selection.  A bucket is one
+number, so a cell whose keys lie far apart takes no more room than their list.
 New order lines are added by appending their own cells.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.operators.aggregates import join_on_keys
+from salesstar.operators.aggregates import join_on_keys, spread
 from salesstar.plans.measures import (CORE_MEASURES, DATE_ATTRS, MEASURES, attach_attributes, chosen_values, select_fact)
 from salesstar.sources.store import PARTITION_COLUMN, with_order_year
 from salesstar.star import Star
@@ -25,6 +26,7 @@ SUMS = {"sales": "sales_amount", "profit": "profit", "units": "quantity", "disco
 COUNTED = {"total_orders": ("order_id", "true"), "high_discount_orders": ("order_id", "discount_pct > 15"),
            "late_shipments": ("order_id", "ship_days > 5"), "loss_orders": ("order_id", "profit < 0"),
            "total_customers": ("customer_key", "true")}
+KEYS = tuple(dict.fromkeys(column for column, _ in COUNTED.values()))
 
 
 def add_to_cube(star: Star, root: str) -> None:
@@ -32,11 +34,14 @@ def add_to_cube(star: Star, root: str) -> None:
     placed = attach_attributes(star, star.fact, CELL_ATTRS)
     sums = [f(column).alias(f"{name}{end}") for name, column in SUMS.items() for f, end in ((F.sum, ""), (F.count, "_n"))]
     cells = placed.groupBy(*CELL).agg(*sums)
-    keys = F.array(*(F.struct(F.lit(name).alias("counted"), F.when(F.expr(condition), F.col(key)).alias("key"))
-                     for name, (key, condition) in COUNTED.items()))
-    members = (placed.select(*CELL, F.inline(F.filter(keys, lambda one: one["key"].isNotNull())))
-               .groupBy(*CELL, "counted", F.bitmap_bucket_number("key").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("key")).alias("members")))
+    keys = F.array(*(F.struct(F.lit(column).alias("key_of"), F.col(column).cast("bigint").alias("key")) for column in KEYS))
+    lines = placed.select(*CELL, "discount_pct", "ship_days", "profit", F.inline(keys)).where("key IS NOT NULL")
+    placed_keys = lines.select(
+        *CELL, "key_of", F.shiftright("key", 6).alias("bucket"), F.expr("cast(key & 63 AS int) AS bit"),
+        *(((F.col("key_of") == column) & F.expr(condition)).alias(name) for name, (column, condition) in COUNTED.items()))
+    buckets = [*CELL, "key_of", "bucket"]
+    members = (spread(placed_keys, buckets, len(KEYS) * star.fact.count()).groupBy(*buckets)
+               .agg(*(F.bit_or(F.when(F.col(name), F.expr("shiftleft(1L, bit)"))).alias(name) for name in COUNTED)))
     for name, table in (("cells", cells), ("members", members)):
         (with_order_year(table).hint("rebalance", PARTITION_COLUMN).write.mode("append")
          .partitionBy(PARTITION_COLUMN).parquet(f"{root}/{name}"))
@@ -65,9 +70,9 @@ def evaluate_cube(star: Star, root: str, measures, by=(), filters: dict | None =
         F.sum("units").alias("total_units_sold"), mean("discount").alias("avg_discount_pct"), mean("days").alias("avg_ship_days"))
     needed = [name for name in COUNTED if any(name in MEASURES[m].needs for m in measures)]
     if needed:
-        merged = (chosen("members").where(F.col("counted").isin(needed)).groupBy(*by, "counted", "bucket")
-                  .agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("n")))
-        counts = merged.groupBy(*by).agg(*(F.sum(F.when(F.col("counted") == name, F.col("n"))).alias(name) for name in needed))
+        rows = chosen("members").where(F.col("key_of").isin([COUNTED[name][0] for name in needed]))
+        merged = rows.groupBy(*by, "key_of", "bucket").agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in needed))
+        counts = merged.groupBy(*by).agg(*(F.sum(name).alias(name) for name in needed))
         grouped = join_on_keys(grouped, counts, by).withColumns({n: F.coalesce(n, F.lit(0)).cast("bigint") for n in needed})
     return grouped.select(*by, *(MEASURES[m].value().alias(m) for m in measures))
 

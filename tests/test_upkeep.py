@@ -9,6 +9,7 @@ from salesstar import jobs
 from salesstar.plans import cube, measures, quality, upkeep
 from salesstar.star import read_star
 from tests.conftest import data_dir
+from tests.fixtures import seven_order_star
 from tests.oracle import duck, rows_equal
 
 
@@ -67,3 +68,12 @@ def test_ship_modes_of_orders_are_added(spark):
     known = {tuple(r) for r in read_star(spark, folder).ship_mode.collect()}
     rows = [tuple(r) for r in jobs.extend_ship_mode_dim(spark, folder).collect()]
     assert known <= set(rows) and len({k for k, _ in rows if k > max(k for k, _ in known)}) == len(rows) - len(known)
+
+
+def test_cube_members_far_apart_take_no_more_room(spark, scratch):
+    star = seven_order_star(spark)
+    apart = star.with_fact(star.fact.withColumn("order_id", F.col("order_id") * 10_000_019 - 30_000_000))
+    cube.add_to_cube(apart, scratch)
+    members = spark.read.parquet(f"{scratch}/members")
+    assert {kind for name, kind in members.dtypes if name in cube.COUNTED} == {"bigint"}
+    assert cube.evaluate_cube(apart, scratch, ["total_orders", "total_customers"]).first() == (7, 3)
