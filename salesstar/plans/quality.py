@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import add_days_to_key, date_to_key, key_to_date
 from salesstar.plans.sqltext import exact_round
+from salesstar.operators.aggregates import spread
 from salesstar.operators.calendar import with_constant_key
 from salesstar.star import Star
 
@@ -57,7 +58,7 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
 
 def duplicate_order_ids(star: Star) -> DataFrame:
     """Order ids on two or more fact rows with their row count (nulls form one group)."""
-    return duplicate_keys(star.fact, ["order_id"])
+    return duplicate_keys(spread(star.fact.select("order_id"), ["order_id"], star.fact.count()), ["order_id"])
 
 
 DUPLICATE_ORDER_IDS_SQL = """
@@ -90,11 +91,20 @@ UNION ALL SELECT count(*) FILTER (WHERE ship_date_key < order_date_key), '{ANOMA
 """
 
 
+def unmatched(per_key: DataFrame, key: str, dim_keys: DataFrame) -> DataFrame:
+    """Rows of a fact grouped by key whose ``key`` is not among ``dim_keys`` (column ``_dim_key``); null never is.
+
+    An outer join, because Spark moves an anti-join below the grouping, where
+    it would shuffle and sort every fact row instead of one per key.
+    """
+    return per_key.join(dim_keys, per_key[key] == dim_keys["_dim_key"], "left").where("_dim_key IS NULL").drop("_dim_key")
+
+
 def orphan_keys(star: Star, fact_key: str, dim: str, dim_key: str) -> DataFrame:
     """Distinct fact values of ``fact_key`` with no dimension row; a null key is reported once."""
     keys = star.fact.select(fact_key).distinct()
     dim_keys = star.small(dim, getattr(star, dim).select(F.col(dim_key).alias("_dim_key")))
-    return keys.join(dim_keys, keys[fact_key] == dim_keys["_dim_key"], "left_anti")
+    return unmatched(keys, fact_key, dim_keys)
 
 
 def orphan_product_keys(star: Star) -> DataFrame:
@@ -120,7 +130,7 @@ def _violations(star: Star, name: str, fact_key: str, dim: str, dim_key: str) ->
     per_key = (star.fact.where(F.col(fact_key).isNotNull())
                .groupBy(fact_key).agg(F.count(F.lit(1)).alias("_rows")))
     dim_keys = star.small(dim, getattr(star, dim).select(F.col(dim_key).alias("_dim_key")))
-    missing = per_key.join(dim_keys, per_key[fact_key] == dim_keys["_dim_key"], "left_anti")
+    missing = unmatched(per_key, fact_key, dim_keys)
     return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violating_rows")) \
         .select(F.lit(name).alias("constraint_name"), "violating_rows")
 
@@ -147,13 +157,12 @@ UNION ALL SELECT 'FK_Sales_Customer', count(*) FROM fact_sales f
 
 
 # Key columns profiled in one scan, and the dimension key each must match.
-KEY_SUBJECTS = (("order_id", None), ("order_date_key", ("date", "date_key")),
-                ("ship_date_key", ("date", "date_key")), ("product_key", ("product", "product_key")),
-                ("customer_key", ("customer", "customer_key")))
+KEY_SUBJECTS = (("order_date_key", ("date", "date_key")), ("ship_date_key", ("date", "date_key")),
+                ("product_key", ("product", "product_key")), ("customer_key", ("customer", "customer_key")))
 
 
 def key_profile(star: Star) -> DataFrame:
-    """Rows per distinct value of each key column, from a single fact scan:
+    """Rows per distinct value of each foreign key, from a single fact scan:
     ``(subject, key, rows)``, null keys included.  Each row yields one pair
     per key column; partial aggregation leaves one row per distinct key and
     task before the shuffle."""
@@ -165,10 +174,7 @@ def key_profile(star: Star) -> DataFrame:
 
 def _dimension_keys(star: Star) -> DataFrame:
     out = None
-    for subject, ref in KEY_SUBJECTS:
-        if ref is None:
-            continue
-        dim, key = ref
+    for subject, (dim, key) in KEY_SUBJECTS:
         part = getattr(star, dim).select(F.lit(subject).alias("subject"), F.col(key).cast("long").alias("key"))
         out = part if out is None else out.unionByName(part)
     return out
@@ -177,10 +183,10 @@ def _dimension_keys(star: Star) -> DataFrame:
 def data_quality_checks(star: Star) -> DataFrame:
     """All checks as one report of 16 ``(check, subject, issue_count)`` rows.
 
-    Two scans of the fact: one aggregate gives the null and anomaly counts,
-    one key profile gives duplicates, orphans and foreign-key violations
-    (keys without a dimension row are found by one anti-join on
-    ``(subject, key)``).  Zero counts are reported.
+    Three scans of the fact: one aggregate gives the null and anomaly counts,
+    one count per order id the duplicates, and one key profile orphans and
+    foreign-key violations (keys without a dimension row are found by one
+    join on ``(subject, key)``).  Zero counts are reported.
     """
     one = star.fact.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c, _ in NULL_PROFILE],
                         *_anomaly_aggs())
@@ -191,13 +197,11 @@ def data_quality_checks(star: Star) -> DataFrame:
              for c, label in (("_sales", ANOMALY_SALES), ("_profit", ANOMALY_PROFIT), ("_ship", ANOMALY_SHIP))]
     report = one.select(F.inline(F.array(*rows)))
 
-    # Keys without a dimension row: one anti-join on (subject, key) for all
-    # four foreign keys; duplicates come from the order id rows of the profile.
-    profile = key_profile(star)
-    missing = (profile.where(F.col("subject") != "order_id")
-               .join(_dimension_keys(star).distinct(), ["subject", "key"], "left_anti"))
-    dupes = (profile.where((F.col("subject") == "order_id") & (F.col("rows") > 1))
-             .groupBy("subject").agg(F.count(F.lit(1)).alias("dupes")))
+    # Keys without a dimension row: one join on (subject, key) for all four foreign keys
+    # (not an anti-join, see ``unmatched``).
+    known = _dimension_keys(star).withColumn("known", F.lit(True))
+    missing = key_profile(star).join(known, ["subject", "key"], "left").where("known IS NULL")
+    dupes = duplicate_order_ids(star).agg(F.count(F.lit(1)).alias("dupes")).withColumn("subject", F.lit("order_id"))
     orphans = missing.groupBy("subject").agg(
         F.count(F.lit(1)).alias("orphans"),
         F.sum(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("violations"))

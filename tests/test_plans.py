@@ -4,10 +4,12 @@ calendar, single fact scans, partition pruning on stored stars."""
 import pytest
 
 from salesstar import jobs
+from salesstar.operators import aggregates
 from salesstar.plans import measures, publish, quality, trends
 from salesstar.sources.store import read_stored_star, write_star
 from salesstar.star import read_star
 from tests.conftest import data_dir
+from tests.fixtures import seven_order_star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -69,3 +71,17 @@ def test_fact_scans_after_execution(star, name, scans):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("fact_sales.parquet") == scans
+
+
+def test_keys_meet_dimensions_after_grouping(spark):
+    # An anti-join would be moved below the grouping and shuffle every fact row.
+    df = quality.data_quality_checks(seven_order_star(spark))
+    assert "LeftAnti" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("ask", [quality.duplicate_order_ids])
+def test_tasks_that_group_orders_go_by_their_number(spark, monkeypatch, ask):
+    star, tasks = seven_order_star(spark), spark.sparkContext.defaultParallelism + 7
+    many = star.with_fact(star.fact.crossJoin(spark.range(tasks)).drop("id"))
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 7)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(ask(many))
