@@ -8,11 +8,14 @@ published views define.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions import margin_pct, risk_flag
-from salesstar.operators.dimensions import with_customer, with_date, with_product
+from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.breakdowns import SEGMENT_SQL
 from salesstar.plans.measures import select_fact
 from salesstar.plans.sqltext import exact_round
@@ -64,9 +67,10 @@ def executive_summary(star: Star) -> DataFrame:
     fact = star.fact.select("order_id", "order_date_key", "product_key", "customer_key", "ship_mode",
                             "payment_method", "quantity", "unit_price", "discount_pct", "discount_amount",
                             "sales_amount", "cost_amount", "profit", "ship_days")
-    rows = with_date(star, fact, ("full_date", "year", "quarter", "month", "month_name"))
-    rows = with_product(star, rows, ("category", "product_name"))
+    rows = with_product(star, fact, ("category", "product_name"))
     rows = with_customer(star, rows, ("customer_name", "segment", "region", "city"))
+    # The calendar last: it is never shuffled for, so no shuffle has to carry its columns.
+    rows = with_date(star, rows, ("full_date", "year", "quarter", "month", "month_name"))
     return rows.withColumnRenamed("full_date", "order_date").select(
         *SUMMARY_COLUMNS[:-1], margin_pct(None).alias("profit_margin_pct"))
 
@@ -91,9 +95,25 @@ def register_views(star: Star) -> None:
     executive_summary(star).createOrReplaceTempView("v_executive_summary")
 
 
+def _lines_of_first(star: Star, lead: dict, dimensions: dict, n: int) -> Star:
+    """``star`` with only the order lines that can be among the first ``n`` of a view sorted by ``lead``.
+
+    ``lead`` names the columns that sort the view first, taken from the fact alone; ``dimensions``
+    maps those that a line must match to their fact and dimension keys.  Only these few
+    columns of all lines meet the dimensions, and no wide line that the preview won't show.
+    """
+    lines = star.fact.select(*(keys[0] for keys in dimensions.values()), *(c.alias(f"_{name}") for name, c in lead.items()))
+    for dimension, keys in dimensions.items():
+        lines = semi_join(star, lines, dimension, *keys)
+    first = lines.select(*(f"_{name}" for name in lead)).orderBy(*(F.asc_nulls_last(f"_{name}") for name in lead)).limit(n)
+    same = reduce(and_, [column.eqNullSafe(F.col(f"_{name}")) for name, column in lead.items()])
+    return star.with_fact(star.fact.join(F.broadcast(first.distinct()), same, "left_semi"))
+
+
 def risk_preview(star: Star, n: int = 10) -> DataFrame:
     """The first ``n`` risk-view rows by flag text (alphabetical), then order id."""
-    view = sales_risk_flags(star)
+    view = sales_risk_flags(_lines_of_first(star, {"risk_flag": risk_flag(), "order_id": F.col("order_id")},
+                                            {"product": ("product_key",) * 2, "customer": ("customer_key",) * 2}, n))
     order = [F.asc("risk_flag"), F.asc_nulls_last("order_id")] + \
             [F.asc_nulls_last(c) for c in RISK_COLUMNS if c not in ("risk_flag", "order_id")]
     return view.orderBy(*order).limit(n)
@@ -110,7 +130,8 @@ LIMIT 10
 
 def summary_preview(star: Star, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the wide view by order id."""
-    view = executive_summary(star)
+    view = executive_summary(_lines_of_first(star, {"order_id": F.col("order_id")}, {
+        "date": ("order_date_key", "date_key"), "product": ("product_key",) * 2, "customer": ("customer_key",) * 2}, n))
     order = [F.asc_nulls_last(c) for c in SUMMARY_COLUMNS]
     return view.orderBy(*order).limit(n)
 

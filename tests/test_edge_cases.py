@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from salesstar.plans import breakdowns, measures, publish, rankings, reports, trends
-from tests.fixtures import seven_order_star
+from tests.fixtures import ORDERS, fact_row, seven_order_star
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +197,16 @@ def test_top_n_sales_measure_ignores_name_filter(star):
                               filters={"product_name": ["Gamma"]}, top_n=1).collect()
     assert {r["category"]: (r["top_n_sales"], r["total_sales"]) for r in named} == {
         "Tools": (Decimal("600.00"), Decimal("84.00"))}
+
+
+def test_previews_join_only_lines_they_can_show(spark):
+    made = [fact_row(*o) for o in ORDERS]
+    # A first order of an unknown customer, a repeated one, and orders without id.
+    unknown, twice, no_id = (0, *made[0][1:4], 99, *made[0][5:]), made[1], (None, *made[2][1:])
+    star = seven_order_star(spark, [unknown, twice, no_id])
+    ids = lambda df: [row["order_id"] for row in df.collect()]
+    assert ids(publish.summary_preview(star, 4)) == [1, 2, 2, 3]
+    assert ids(publish.summary_preview(star, 20)) == [1, 2, 2, 3, 4, 5, 6, 7, None]
+    assert ids(publish.risk_preview(star, 3)) == [2, 2, 7]
+    for preview in (publish.summary_preview, publish.risk_preview):
+        assert "LeftSemi" in preview(star)._jdf.queryExecution().optimizedPlan().toString()
