@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions import margin_pct, risk_flag
+from salesstar.operators.aggregates import order_level_aggregate
 from salesstar.operators.dimensions import semi_join, with_customer, with_date, with_product
 from salesstar.plans.breakdowns import SEGMENT_SQL
 from salesstar.plans.measures import select_fact
@@ -191,13 +192,13 @@ def daily_category_region_sales(star: Star) -> DataFrame:
     report measures and time comparisons start from; unmatched keys under null."""
     fact = star.fact.select("order_date_key", "product_key", "customer_key", "order_id", "sales_amount",
                             "profit", "quantity")
-    rows = with_date(star, fact, ("full_date",), how="left")
-    rows = with_product(star, rows, ("category",), how="left")
+    rows = with_product(star, fact, ("category",), how="left")
     rows = with_customer(star, rows, ("region", "segment"), how="left")
-    return rows.groupBy(F.col("full_date").alias("order_date"), "category", "region", "segment").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
-        F.sum("sales_amount").alias("total_sales"), F.sum("profit").alias("total_profit"),
-        F.sum("quantity").alias("units"))
+    rows = with_date(star, rows, ("full_date",), how="left").withColumnRenamed("full_date", "order_date")
+    by = ["order_date", "category", "region", "segment"]
+    sums = {"total_sales": F.col("sales_amount"), "total_profit": F.col("profit"), "units": F.col("quantity")}
+    cells = order_level_aggregate(rows, by, {}, sums, {"lines": F.lit(1)}, rows=star.fact.count())
+    return cells.select(*by, "lines", F.col("total_orders").alias("orders"), *sums)
 
 
 DAILY_CATEGORY_REGION_SALES_SQL = f"""
