@@ -106,7 +106,7 @@ def _additive(star: Star, fact: DataFrame, by, needed, date_role: str) -> DataFr
     return agg.select(*by, *needed)
 
 
-def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above) -> DataFrame:
+def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above, rows: int) -> DataFrame:
     """The base aggregates in two levels (orders, then groups), for requests
     with several distinct order counts; see ``operators.aggregates``."""
     flags = {"high_discount_orders": F.col("discount_pct") > high_discount_above,
@@ -115,7 +115,7 @@ def _order_level(fact: DataFrame, by, needed, high_discount_above, late_above) -
     sums = {"total_sales": F.col("sales_amount"), "total_profit": F.col("profit"),
             "total_units_sold": F.col("quantity"), "_disc": F.col("discount_pct"), "_ship": F.col("ship_days")}
     counts = {"_disc_n": F.col("discount_pct"), "_ship_n": F.col("ship_days")}
-    grouped = order_level_aggregate(fact, by, {k: v for k, v in flags.items() if k in needed}, sums, counts)
+    grouped = order_level_aggregate(fact, by, {k: v for k, v in flags.items() if k in needed}, sums, counts, rows=rows)
     grouped = (grouped
                .withColumn("avg_discount_pct", F.col("_disc").cast("double") / F.nullif(F.col("_disc_n"), F.lit(0)))
                .withColumn("avg_ship_days", F.col("_ship").cast("double") / F.nullif(F.col("_ship_n"), F.lit(0))))
@@ -332,7 +332,7 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None, date_role
     elif len(order_counts) >= 2 or (order_counts and "total_customers" in needed):
         # Several distinct counts: orders in two levels, customers counted
         # separately, instead of one row copy per distinct expression.
-        grouped = _order_level(fact, by, needed, high_discount_above, late_above)
+        grouped = _order_level(fact, by, needed, high_discount_above, late_above, star.fact.count())
     else:
         aggs = [base[n].alias(n) for n in needed]
         grouped = fact.groupBy(*by).agg(*aggs) if by else fact.agg(*aggs)
