@@ -80,7 +80,7 @@ def test_keys_meet_dimensions_after_grouping(spark):
 
 
 @pytest.mark.parametrize("ask", [publish.daily_category_region_sales, measures.evaluate_measures,
-                                 quality.duplicate_order_ids])
+                                 measures.core_measures_by_category_region, quality.duplicate_order_ids])
 def test_tasks_that_group_orders_go_by_their_number(spark, monkeypatch, ask):
     star, tasks = seven_order_star(spark), spark.sparkContext.defaultParallelism + 7
     many = star.with_fact(star.fact.crossJoin(spark.range(tasks)).drop("id"))
