@@ -53,7 +53,8 @@ def load_star(spark: SparkSession, source: str, target: str, source_format: str
     for table in LOAD_ORDER:
         if source_format == "csv":
             name = (file_names or {}).get(table, f"{table}.csv")
-            valid, rejected = load_csv(spark, f"{source.rstrip('/')}/{name}", table, line_breaks)
+            valid, rejected = load_csv(spark, f"{source.rstrip('/')}/{name}", table, line_breaks,
+                                       staging=f"{target.rstrip('/')}/_staging")
         else:
             valid, rejected = split_valid(read_source(spark, source, table), table)
         if table == "fact_sales":

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesstar.sources.schemas import TABLES
+from salesstar.sources.store import write_table
 from salesstar.sources.validate import parse_text
 
 
@@ -37,9 +38,11 @@ def read_csv_text(spark: SparkSession, path: str, table: str, line_breaks: bool
             .csv(path))
 
 
-def load_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = False):
+def load_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = False, staging: str | None = None):
     """(valid rows typed as declared, rejected rows with ``bad_columns`` and the raw text).
 
+    With a folder ``staging`` the checked rows are kept there as ``{table}``, so that the text is parsed
+    once and not again for the rejected rows.
     Booleans are written ``1`` / ``0`` (or true / false); dates ``yyyy-MM-dd``.
     """
     cols = TABLES[table]
@@ -52,6 +55,11 @@ def load_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = Fal
     # A missing field is null and already named; only surplus ones are left to tell.
     surplus = F.col(MISFIT).isNotNull() & (F.size("_bad") == 0)
     parsed = parsed.withColumn("_bad", F.when(surplus, F.array(F.lit(SURPLUS))).otherwise(F.col("_bad")))
+    if staging:
+        # Only rejected rows are reported as text.
+        parsed = parsed.select(*names, "_bad", *[F.when(F.size("_bad") > 0, F.col(f"_text_{n}")).alias(f"_text_{n}")
+                                                 for n in names])
+        parsed = spark.read.schema(parsed.schema).parquet(write_table(parsed, staging, table))
     valid = parsed.where(F.size("_bad") == 0).select(*names)
     rejected = parsed.where(F.size("_bad") > 0).select(
         *[F.col(f"_text_{n}").alias(n) for n in names], F.col("_bad").alias("bad_columns"))

@@ -81,3 +81,11 @@ def test_text_stays_as_delivered_and_surplus_fields_are_rejected(spark, scratch)
     assert {r["ship_mode_key"]: r["ship_mode"] for r in valid.collect()} == {1: "  Barge ", 6: "Sled"}
     assert {r["ship_mode_key"]: r["bad_columns"] for r in rejected.collect()} == {
         "2": ["surplus fields"], "3": ["surplus fields"], "4": ["ship_mode"], "5": ["ship_mode"]}
+
+
+def test_staged_text_is_parsed_once(spark, scratch):
+    path = write(scratch, "dim_ship_mode.csv", "ShipModeKey,ShipMode\n1,Express\nx,Standard\n")
+    valid, rejected = load_csv(spark, path, "dim_ship_mode", staging=f"{scratch}/staging")
+    assert [tuple(r) for r in valid.collect()] == [(1, "Express")]
+    assert [tuple(r) for r in rejected.collect()] == [("x", "Standard", ["ship_mode_key"])]
+    assert not any(file.endswith(".csv") for df in (valid, rejected) for file in df.inputFiles())
