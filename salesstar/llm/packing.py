@@ -10,7 +10,9 @@ their rank among those of equal length, each task on its own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -36,6 +38,12 @@ RANKED_ROWS = 10_000
 # Token ids of words seen before, per Python process, and the longest word kept.
 KNOWN_WORDS = 600_000
 KNOWN_CHARS = 40
+# New words that are encoded as one text, and texts whose words are in memory at a time.
+WORDS_AT_ONCE = 500
+TEXTS_AT_ONCE = 250
+# Letters whose lower case is one letter of these again, and that no normal form changes.
+LETTERS = "a-zA-ZÀ-ÖØ-öø-įı-ſ"
+OTHER = re.compile(f"[^\\x00-\\x7f{LETTERS}]")
 
 Pattern = tuple[int, ...]
 
@@ -136,10 +144,26 @@ def pack_lengths(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple[
 
 # ------------------------------------------------------------ from texts to pieces
 
+def word_pattern(tokenizer: dict) -> re.Pattern | None:
+    """What the tokenizer takes for words in lower-case texts without ``OTHER`` characters.
+
+    None if it does not find words by one pattern, or does not mark the last token of each.
+    """
+    steps = (tokenizer["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+    normal = [step["type"] for step in (tokenizer["normalizer"] or {}).get("normalizers", [])]
+    if (steps[0].get("type") != "Split" or steps[0]["behavior"] != "Removed" or not steps[0]["invert"]
+            or "Regex" not in steps[0]["pattern"] or [step.get("use_regex") for step in steps[1:]] != [False]
+            or normal != ["NFC", "Replace", "Lowercase"] or not tokenizer["model"].get("end_of_word_suffix")):
+        return None
+    return re.compile(steps[0]["pattern"]["Regex"].replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"), re.ASCII)
+
+
 class Encoder:
     """Token ids of texts, for tokenizers that drop white space.
 
-    No token crosses white space, so each word is encoded once and remembered.
+    No token crosses white space, so each word is encoded once and remembered.  Words in
+    common letters are found as the tokenizer finds them, without the signs around them,
+    and new ones are encoded many at once: the last token of each tells where it ends.
     """
 
     def __init__(self, tokenizer: str):
@@ -152,21 +176,50 @@ class Encoder:
         if self.for_words.normalizer is not None:
             self.for_words.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.known: dict[str, bytes] = {}
+        content = json.loads(tokenizer)
+        self.words = word_pattern(content)
+        if self.words:
+            # These words come in lower case and in normal form.
+            self.for_common = Tokenizer.from_str(tokenizer)
+            self.for_common.encode_special_tokens = True
+            self.for_common.normalizer = None
+            last = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(content["model"]["end_of_word_suffix"])]
+            self.is_last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+            self.is_last[last] = True
 
     def _encoded(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
         for word, encoding in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             yield word, np.array(encoding.ids, "<u4").tobytes()
 
+    def _encoded_at_once(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        joined = [" ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = [i for encoding in self.for_common.encode_batch_fast(joined, add_special_tokens=False) for i in encoding.ids]
+        tokens = np.array(ids, "<u4")
+        ends = (4 * np.flatnonzero(self.is_last[tokens]) + 4).tolist()
+        content = tokens.tobytes()
+        for word, (start, end) in zip(words, zip([0, *ends], ends), strict=True):
+            yield word, content[start:end]
+
+    def _split(self, text: str) -> list[str]:
+        if self.words and not OTHER.search(text):
+            return self.words.findall(text.lower())
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        if not self.words:
+            return words
+        return [part for word in words for part in ([word] if OTHER.search(word) else self.words.findall(word.lower()))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        split = [self._split(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         known, new = self.known, set().union(*split).difference(self.known)
-        plain = {word for word in new if word.split() == [word]}
+        common = {word for word in new if not OTHER.search(word)} if self.words else set()
+        known.update(self._encoded_at_once(list(common)))
+        plain = {word for word in new - common if word.split() == [word]}
         known.update(self._encoded(self.for_words, list(plain)))
-        known.update(self._encoded(self.tokenizer, list(new - plain)))
-        encoded = [b"".join([known[word] for word in words]) for words in split]
+        known.update(self._encoded(self.tokenizer, list(new - common - plain)))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > KNOWN_CHARS:
                 del known[word]
@@ -207,8 +260,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                ids, texts = (column.to_pylist() for column in batch.slice(at, 1000).columns)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                ids, texts = (column.to_pylist() for column in batch.slice(at, TEXTS_AT_ONCE).columns)
                 columns = zip(*pieces(ids, [text or "" for text in texts], encoder(tokenizer).encode))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 

@@ -35,6 +35,12 @@ def test_lengths_are_packed_whole_and_tight():
     assert packing.pack_lengths(np.zeros(17, int), 16) == []
 
 
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    encoder = packing.Encoder(packing.read_tokenizer())
+    encoder.encode(["Élan élan, (ÉLAN)", "\nélan!"])
+    assert set(encoder.known) == {"élan", ",", "(", ")", "!"}
+
+
 @pytest.mark.parametrize("ranked_rows", [7, 10_000])
 def test_documents_are_packed_whole(spark, monkeypatch, tmp_path, ranked_rows):
     monkeypatch.setattr(packing, "RANKED_ROWS", ranked_rows)
