@@ -91,28 +91,41 @@ UNION ALL SELECT count(*) FILTER (WHERE ship_date_key < order_date_key), '{ANOMA
 """
 
 
-def unmatched(per_key: DataFrame, key: str, dim_keys: DataFrame) -> DataFrame:
-    """Rows of a fact grouped by key whose ``key`` is not among ``dim_keys`` (column ``_dim_key``); null never is.
+# The fact's key columns, and the dimension key each must match.
+KEY_SUBJECTS = {"order_date_key": ("date", "date_key"), "ship_date_key": ("date", "date_key"),
+                "product_key": ("product", "product_key"), "customer_key": ("customer", "customer_key")}
 
-    An outer join, because Spark moves an anti-join below the grouping, where
-    it would shuffle and sort every fact row instead of one per key.
-    """
-    return per_key.join(dim_keys, per_key[key] == dim_keys["_dim_key"], "left").where("_dim_key IS NULL").drop("_dim_key")
 
+def missing_keys(star: Star, subjects=tuple(KEY_SUBJECTS)) -> DataFrame:
+    """Distinct fact values of the key columns ``subjects`` with no dimension row: ``(subject, key, rows)``.
 
-def orphan_keys(star: Star, fact_key: str, dim: str, dim_key: str) -> DataFrame:
+    A null key never has one.  The fact is read once.  Its keys and those of the dimensions meet
+    in one grouping, reduced in each task before the shuffle: a join would sort both sides as well,
+    and hold several times the memory for each key.
+    """
+    place = lambda subject: F.lit(subjects.index(subject)).cast("tinyint").alias("place")
+    pairs = F.array(*[F.struct(place(c), F.col(c).cast("long").alias("key")) for c in subjects])
+    keys = star.fact.select(F.inline(pairs)).withColumn("used", F.lit(True))
+    for subject in subjects:
+        dim, key = KEY_SUBJECTS[subject]
+        keys = keys.unionByName(getattr(star, dim).select(place(subject), F.col(key).cast("long").alias("key"),
+                                                          F.lit(False).alias("used")))
+    return (keys.groupBy("place", "key").agg(F.count_if("used").alias("rows"), F.bool_and("used").alias("unknown"))
+            .where("rows > 0 AND (unknown OR key IS NULL)")
+            .select(F.get(F.lit(list(subjects)), F.col("place").cast("int")).alias("subject"), "key", "rows"))
+
+
+def orphan_keys(star: Star, fact_key: str) -> DataFrame:
     """Distinct fact values of ``fact_key`` with no dimension row; a null key is reported once."""
-    keys = star.fact.select(fact_key).distinct()
-    dim_keys = star.small(dim, getattr(star, dim).select(F.col(dim_key).alias("_dim_key")))
-    return unmatched(keys, fact_key, dim_keys)
+    return missing_keys(star, (fact_key,)).select(F.col("key").alias(fact_key))
 
 
 def orphan_product_keys(star: Star) -> DataFrame:
-    return orphan_keys(star, "product_key", "product", "product_key")
+    return orphan_keys(star, "product_key")
 
 
 def orphan_customer_keys(star: Star) -> DataFrame:
-    return orphan_keys(star, "customer_key", "customer", "customer_key")
+    return orphan_keys(star, "customer_key")
 
 
 ORPHAN_PRODUCT_KEYS_SQL = """
@@ -126,22 +139,12 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_key = f.customer
 """
 
 
-def _violations(star: Star, name: str, fact_key: str, dim: str, dim_key: str) -> DataFrame:
-    per_key = (star.fact.where(F.col(fact_key).isNotNull())
-               .groupBy(fact_key).agg(F.count(F.lit(1)).alias("_rows")))
-    dim_keys = star.small(dim, getattr(star, dim).select(F.col(dim_key).alias("_dim_key")))
-    missing = unmatched(per_key, fact_key, dim_keys)
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violating_rows")) \
-        .select(F.lit(name).alias("constraint_name"), "violating_rows")
-
-
 def foreign_key_violations(star: Star) -> DataFrame:
     """Always four rows: fact rows whose non-null key has no dimension row, per foreign key."""
-    parts = [_violations(star, *fk) for fk in FOREIGN_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    of = lambda key: F.coalesce(F.sum(F.when(F.col("subject") == key, F.col("rows"))), F.lit(0))
+    counts = missing_keys(star).where("key IS NOT NULL").agg(*[of(key).alias(name) for name, key, _, _ in FOREIGN_KEYS])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(name).alias("violating_rows"))
+                                            for name, *_ in FOREIGN_KEYS])))
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = """
@@ -156,37 +159,12 @@ UNION ALL SELECT 'FK_Sales_Customer', count(*) FROM fact_sales f
 """
 
 
-# Key columns profiled in one scan, and the dimension key each must match.
-KEY_SUBJECTS = (("order_date_key", ("date", "date_key")), ("ship_date_key", ("date", "date_key")),
-                ("product_key", ("product", "product_key")), ("customer_key", ("customer", "customer_key")))
-
-
-def key_profile(star: Star) -> DataFrame:
-    """Rows per distinct value of each foreign key, from a single fact scan:
-    ``(subject, key, rows)``, null keys included.  Each row yields one pair
-    per key column; partial aggregation leaves one row per distinct key and
-    task before the shuffle."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("subject"), F.col(c).cast("long").alias("key"))
-                      for c, _ in KEY_SUBJECTS])
-    return (star.fact.select(F.inline(pairs)).groupBy("subject", "key")
-            .agg(F.count(F.lit(1)).alias("rows")))
-
-
-def _dimension_keys(star: Star) -> DataFrame:
-    out = None
-    for subject, (dim, key) in KEY_SUBJECTS:
-        part = getattr(star, dim).select(F.lit(subject).alias("subject"), F.col(key).cast("long").alias("key"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def data_quality_checks(star: Star) -> DataFrame:
     """All checks as one report of 16 ``(check, subject, issue_count)`` rows.
 
     Three scans of the fact: one aggregate gives the null and anomaly counts,
-    one count per order id the duplicates, and one key profile orphans and
-    foreign-key violations (keys without a dimension row are found by one
-    join on ``(subject, key)``).  Zero counts are reported.
+    one count per order id the duplicates, and one grouping of all keys the
+    orphans and foreign-key violations.  Zero counts are reported.
     """
     one = star.fact.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c, _ in NULL_PROFILE],
                         *_anomaly_aggs())
@@ -197,12 +175,8 @@ def data_quality_checks(star: Star) -> DataFrame:
              for c, label in (("_sales", ANOMALY_SALES), ("_profit", ANOMALY_PROFIT), ("_ship", ANOMALY_SHIP))]
     report = one.select(F.inline(F.array(*rows)))
 
-    # Keys without a dimension row: one join on (subject, key) for all four foreign keys
-    # (not an anti-join, see ``unmatched``).
-    known = _dimension_keys(star).withColumn("known", F.lit(True))
-    missing = key_profile(star).join(known, ["subject", "key"], "left").where("known IS NULL")
     dupes = duplicate_order_ids(star).agg(F.count(F.lit(1)).alias("dupes")).withColumn("subject", F.lit("order_id"))
-    orphans = missing.groupBy("subject").agg(
+    orphans = missing_keys(star).groupBy("subject").agg(
         F.count(F.lit(1)).alias("orphans"),
         F.sum(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("violations"))
     per_subject = dupes.unionByName(orphans, allowMissingColumns=True).groupBy("subject").agg(

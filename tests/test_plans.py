@@ -79,6 +79,11 @@ def test_keys_meet_dimensions_after_grouping(spark):
     assert "LeftAnti" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("ask", [quality.missing_keys, quality.orphan_customer_keys, quality.foreign_key_violations])
+def test_keys_meet_dimensions_without_a_join(spark, ask):
+    assert "Join" not in ask(seven_order_star(spark))._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("ask", [publish.daily_category_region_sales, measures.evaluate_measures,
                                  measures.core_measures_by_category_region, quality.duplicate_order_ids])
 def test_tasks_that_group_orders_go_by_their_number(spark, monkeypatch, ask):
