@@ -63,10 +63,15 @@ def order_level_aggregate(df: DataFrame, by, order_flags: dict, sums: dict | Non
 
 
 def distinct_count(df: DataFrame, by, column: str, name: str) -> DataFrame:
-    """Per group, the number of distinct non-null ``column`` values (two levels)."""
-    by = list(by)
-    pairs = df.select(*by, column).where(F.col(column).isNotNull()).distinct()
-    return pairs.groupBy(*by).agg(F.count(F.lit(1)).alias(name)) if by else pairs.agg(F.count(F.lit(1)).alias(name))
+    """Per group, the number of distinct non-null values of ``column``, a whole number.
+
+    Values are kept as bits, 64 neighbours to a row, so that keys handed out one after the
+    other take a fraction of the memory and the shuffle that a row for each would take.
+    """
+    key = F.col(column).cast("bigint")
+    bits = (df.where(key.isNotNull()).select(*by, F.shiftright(key, 6).alias("_bucket"), key.bitwiseAND(63).cast("int").alias("_bit"))
+            .groupBy(*by, "_bucket").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    return bits.groupBy(*by).agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias(name))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, by, how: str = "left") -> DataFrame:

@@ -84,6 +84,18 @@ def test_keys_meet_dimensions_without_a_join(spark, ask):
     assert "Join" not in ask(seven_order_star(spark))._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_neighbouring_keys_are_counted_in_one_row(spark):
+    # Negative, null and repeated keys, and the ends of the range.
+    keys = [None, -(2 ** 63), 2 ** 63 - 1, -1, -64, -65, 0, 0, 63, 64, *range(6400, 12800)]
+    rows = spark.createDataFrame([(k, i % 2) for k in keys for i in range(2)], "key bigint, part int")
+    rows = rows.unionByName(spark.createDataFrame([(None, 2)], rows.schema))
+    counted = aggregates.distinct_count(rows, ["part"], "key", "n")
+    assert sorted(map(tuple, counted.collect())) == [(0, 6408), (1, 6408)]
+    assert aggregates.distinct_count(rows.where("part = 2"), [], "key", "n").collect()[0]["n"] == 0
+    plan_of_rows = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or" in plan_of_rows
+
+
 @pytest.mark.parametrize("ask", [publish.daily_category_region_sales, measures.evaluate_measures,
                                  measures.core_measures_by_category_region, quality.duplicate_order_ids])
 def test_tasks_that_group_orders_go_by_their_number(spark, monkeypatch, ask):
