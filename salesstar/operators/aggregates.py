@@ -32,13 +32,15 @@ def spread(df: DataFrame, keys, rows: int) -> DataFrame:
 
 
 def order_level_aggregate(df: DataFrame, by, order_flags: dict, sums: dict | None = None,
-                          counts: dict | None = None, order_id: str = "order_id", rows: int | None = None) -> DataFrame:
+                          counts: dict | None = None, order_id: str = "order_id", rows: int | None = None,
+                          one_line_per_order: bool = False) -> DataFrame:
     """Per group: distinct non-null orders (``total_orders``), distinct orders
     meeting each condition in ``order_flags`` ({name: condition}), sums
     ({name: column}) and non-null counts ({name: column}) of the rows.
 
     ``rows``, about the number of rows in ``df``, sets the number of tasks
-    that group orders (see :func:`spread`).
+    that group orders (see :func:`spread`).  If ``df`` is known to have ``one_line_per_order``,
+    its rows are summed at once, and none is shuffled by its order.
     """
     by = list(by)
     sums = sums or {}
@@ -46,18 +48,21 @@ def order_level_aggregate(df: DataFrame, by, order_flags: dict, sums: dict | Non
     df = df.select(*by, order_id, *[F.coalesce(cond, F.lit(False)).alias(f"_f_{name}") for name, cond in order_flags.items()],
                    *[col.alias(f"_s_{name}") for name, col in sums.items()],
                    *[col.isNotNull().alias(f"_c_{name}") for name, col in counts.items()])
-    if rows is not None:
+    if rows is not None and not one_line_per_order:
         df = spread(df, [*by, order_id], rows)
     level1 = [F.max(F.col(f"_f_{name}").cast("int")).alias(f"_f_{name}") for name in order_flags]
     level1 += [F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]
     level1 += [F.count_if(f"_c_{name}").alias(f"_c_{name}") for name in counts]
     orders = df.groupBy(*by, order_id).agg(*level1) if level1 else df.select(*by, order_id).distinct()
+    # Sums keep the type a single-level sum would have (decimal(p + 10, s), bigint).
+    kinds = {name: orders.schema[f"_s_{name}"].dataType for name in sums}
+    if one_line_per_order:
+        orders = df.withColumns({c: F.col(c).cast("int") for c in df.columns if c.startswith(("_f_", "_c_"))})
     known = F.col(order_id).isNotNull()
     level2 = [F.count(order_id).alias("total_orders")]
     level2 += [F.coalesce(F.sum(F.when(known, F.col(f"_f_{name}"))), F.lit(0)).cast("long").alias(name)
                for name in order_flags]
-    # Sums keep the type a single-level sum would have (decimal(p + 10, s), bigint).
-    level2 += [F.sum(f"_s_{name}").cast(orders.schema[f"_s_{name}"].dataType).alias(name) for name in sums]
+    level2 += [F.sum(f"_s_{name}").cast(kinds[name]).alias(name) for name in sums]
     level2 += [F.coalesce(F.sum(f"_c_{name}"), F.lit(0)).cast("long").alias(name) for name in counts]
     return orders.groupBy(*by).agg(*level2) if by else orders.agg(*level2)
 

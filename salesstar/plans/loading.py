@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import canonical_segment, strip_spaces
 from salesstar.sources.schemas import FACT_COLUMNS, LOAD_ORDER, TABLES, schema_of
-from salesstar.sources.store import read_stored_star, stored_schema, write_fact, write_table
+from salesstar.sources.store import (PARTITION_COLUMN, read_stored_star, stored_schema, with_order_year, write_fact,
+                                     write_table)
 from salesstar.sources.validate import tag_typed
 from salesstar.star import Star
 
@@ -36,14 +37,15 @@ def split_valid(df: DataFrame, table: str):
 
 
 def load_star(spark: SparkSession, source: str, target: str, source_format: str = "parquet",
-              file_names: dict | None = None, line_breaks: bool = False) -> DataFrame:
+              file_names: dict | None = None, line_breaks: bool = False, by_year: bool = True) -> DataFrame:
     """Load the five delivered sources into ``target``.
 
     Sources are ``{source}/{table}.parquet`` (typed) or, with
     ``source_format="csv"``, ``{source}/{table}.csv`` text files (names can
     be overridden per table with ``file_names``; ``line_breaks`` allows them within
     quoted text).  Valid rows are written
-    unchanged (the fact partitioned by order year), invalid rows to
+    unchanged (the fact partitioned by order year, or without ``by_year`` as it comes, which
+    takes no shuffle), invalid rows to
     ``target/_quarantine/{table}`` with their failing columns.  Returns one
     row per source with loaded and rejected row counts, read from the
     written tables.
@@ -57,7 +59,7 @@ def load_star(spark: SparkSession, source: str, target: str, source_format: str
                                        staging=f"{target.rstrip('/')}/_staging")
         else:
             valid, rejected = split_valid(read_source(spark, source, table), table)
-        if table == "fact_sales":
+        if table == "fact_sales" and by_year:
             loaded_path = write_fact(valid, target)
         else:
             loaded_path = write_table(valid, target, table)
@@ -205,27 +207,26 @@ def refresh_star(spark: SparkSession, source: str, target: str, extend_calendar:
     Steps, each written before the next reads it (stored tables cut the
     lineage, so a lost executor repeats one step, not the whole chain):
     load and quarantine; merge the raw order ``feed`` if given (rejected
-    lines quarantined, latest delivery per order id wins); deduplicate the
-    fact (null order ids quarantined); cleanse the dimensions; derive the
+    lines quarantined, latest delivery per order id wins) and, in the same
+    shuffle by order id, deduplicate the fact (null order ids quarantined); cleanse the dimensions; derive the
     ship-mode dimension from the stored fact; extend the calendar to the
     dates the fact uses within a year of its ends.
     """
     from salesstar.plans import feed as feed_plans
     from salesstar.plans.quality import extended_calendar
     base = target.rstrip("/")
-    load_star(spark, source, f"{base}/loaded").collect()
+    load_star(spark, source, f"{base}/loaded", by_year=False).collect()
     loaded = read_stored_star(spark, f"{base}/loaded")
     if feed is not None:
         staged = spark.read.parquet(write_table(feed_plans.staged_feed(feed), f"{base}/_staging",
                                                 "fact_sales_feed"))
         write_table(feed_plans.rejects_from_staged(staged), f"{base}/{QUARANTINE}", "fact_sales_feed")
         valid = staged.where(F.size("bad_columns") == 0).drop("bad_columns")
-        write_fact(feed_plans.merge_valid_lines(loaded.with_fact(loaded.fact.drop("order_year")), valid),
-                   f"{base}/merged")
-        loaded = loaded.with_fact(spark.read.schema(stored_schema("fact_sales")).parquet(f"{base}/merged/fact_sales"))
+        loaded = loaded.with_fact(feed_plans.merge_valid_lines(loaded, valid))
     kept, null_ids = deduplicate_fact(loaded)
     write_table(null_ids.select(*FACT_NAMES), f"{base}/{QUARANTINE}", "fact_sales_null_order_id")
-    write_fact(kept, f"{base}/star")
+    # Dealt by order id already: written from there, without another shuffle by year.
+    write_table(with_order_year(kept), f"{base}/star", "fact_sales", PARTITION_COLUMN)
     write_table(cleanse_product(loaded.product), f"{base}/star", "dim_product")
     write_table(cleanse_customer(loaded.customer), f"{base}/star", "dim_customer")
     fact = spark.read.schema(stored_schema("fact_sales")).parquet(f"{base}/star/fact_sales")

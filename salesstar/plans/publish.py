@@ -8,6 +8,7 @@ published views define.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -35,12 +36,34 @@ SUMMARY_COLUMNS = ("order_id", "order_date", "year", "quarter", "month", "month_
                    "ship_days", "profit_margin_pct")
 
 
-def sales_risk_flags(star: Star, discount_at_least: int = 20, late_days_at_least: int = 6) -> DataFrame:
+def order_lines(star: Star) -> DataFrame:
+    """Every order line with its product and customer attributes, null if it has none.
+
+    Stored once, it spares the views and aggregates that take ``lines`` their joins.
+    ``has_product`` and ``has_customer`` are true for lines whose key is known.
+    """
+    known = replace(star, product=star.product.withColumn("has_product", F.lit(True)),
+                    customer=star.customer.withColumn("has_customer", F.lit(True)))
+    fact = star.fact.select(*(c for c in FACT_COLUMNS if c != "ship_date_key"))
+    # Products last: if they are few enough to broadcast, no shuffle has to carry their columns.
+    rows = with_customer(known, fact, ("customer_name", "segment", "region", "city", "has_customer"), how="left")
+    return with_product(known, rows, ("category", "product_name", "has_product"), how="left")
+
+
+def _matched(lines: DataFrame) -> DataFrame:
+    return lines.where("has_product AND has_customer")
+
+
+def sales_risk_flags(star: Star, discount_at_least: int = 20, late_days_at_least: int = 6,
+                     lines: DataFrame | None = None) -> DataFrame:
     """Order lines with product and customer attributes, one exclusive risk
-    flag and a line margin (0 on zero sales, 2 places)."""
-    fact = star.fact.select("order_id", "order_date_key", "product_key", "customer_key", "sales_amount",
-                            "profit", "discount_pct", "ship_days")
-    rows = with_customer(star, with_product(star, fact, ("category", "product_name")), ("region", "segment"))
+    flag and a line margin (0 on zero sales, 2 places).  ``lines``: stored :func:`order_lines`."""
+    if lines is None:
+        fact = star.fact.select("order_id", "order_date_key", "product_key", "customer_key", "sales_amount",
+                                "profit", "discount_pct", "ship_days")
+        rows = with_customer(star, with_product(star, fact, ("category", "product_name")), ("region", "segment"))
+    else:
+        rows = _matched(lines)
     return rows.select(*RISK_COLUMNS[:10],
                        risk_flag(discount_at_least, late_days_at_least).alias("risk_flag"),
                        margin_pct(0.0).alias("profit_margin_pct"))
@@ -62,14 +85,18 @@ JOIN dim_customer c ON f.customer_key = c.customer_key
 """
 
 
-def executive_summary(star: Star) -> DataFrame:
+def executive_summary(star: Star, lines: DataFrame | None = None) -> DataFrame:
     """The wide order-line view: fact joined to order date, product and
-    customer, with the fact's own price and a line margin (null on zero sales)."""
-    fact = star.fact.select("order_id", "order_date_key", "product_key", "customer_key", "ship_mode",
-                            "payment_method", "quantity", "unit_price", "discount_pct", "discount_amount",
-                            "sales_amount", "cost_amount", "profit", "ship_days")
-    rows = with_product(star, fact, ("category", "product_name"))
-    rows = with_customer(star, rows, ("customer_name", "segment", "region", "city"))
+    customer, with the fact's own price and a line margin (null on zero sales).
+    ``lines``: stored :func:`order_lines`."""
+    if lines is None:
+        fact = star.fact.select("order_id", "order_date_key", "product_key", "customer_key", "ship_mode",
+                                "payment_method", "quantity", "unit_price", "discount_pct", "discount_amount",
+                                "sales_amount", "cost_amount", "profit", "ship_days")
+        rows = with_product(star, fact, ("category", "product_name"))
+        rows = with_customer(star, rows, ("customer_name", "segment", "region", "city"))
+    else:
+        rows = _matched(lines)
     # The calendar last: it is never shuffled for, so no shuffle has to carry its columns.
     rows = with_date(star, rows, ("full_date", "year", "quarter", "month", "month_name"))
     return rows.withColumnRenamed("full_date", "order_date").select(
@@ -144,9 +171,10 @@ LIMIT 5
 """
 
 
-def risk_exceptions(star: Star) -> DataFrame:
-    """Every flagged line of the risk view with its order date, worst profit first."""
-    flagged = sales_risk_flags(star).where(F.col("risk_flag") != "Normal")
+def risk_exceptions(star: Star, lines: DataFrame | None = None) -> DataFrame:
+    """Every flagged line of the risk view with its order date, worst profit first.
+    ``lines``: stored :func:`order_lines`."""
+    flagged = sales_risk_flags(star, lines=lines).where(F.col("risk_flag") != "Normal")
     dated = with_date(star, flagged, ("full_date",))
     return (dated.select("order_id", F.col("full_date").alias("order_date"), "category", "product_name", "region",
                          "sales_amount", "profit", "discount_pct", "ship_days", "risk_flag")
@@ -187,17 +215,21 @@ WHERE f.order_date_key IN (SELECT date_key FROM dim_date WHERE year IN (2025))
 """
 
 
-def daily_category_region_sales(star: Star) -> DataFrame:
+def daily_category_region_sales(star: Star, lines: DataFrame | None = None, one_line_per_order: bool = False) -> DataFrame:
     """The daily aggregate by (order date, category, region, segment) that
-    report measures and time comparisons start from; unmatched keys under null."""
-    fact = star.fact.select("order_date_key", "product_key", "customer_key", "order_id", "sales_amount",
-                            "profit", "quantity")
-    rows = with_product(star, fact, ("category",), how="left")
-    rows = with_customer(star, rows, ("region", "segment"), how="left")
+    report measures and time comparisons start from; unmatched keys under null.
+    ``lines``: stored :func:`order_lines`, possibly known to have ``one_line_per_order``."""
+    rows = lines
+    if lines is None:
+        fact = star.fact.select("order_date_key", "product_key", "customer_key", "order_id", "sales_amount",
+                                "profit", "quantity")
+        rows = with_product(star, fact, ("category",), how="left")
+        rows = with_customer(star, rows, ("region", "segment"), how="left")
     rows = with_date(star, rows, ("full_date",), how="left").withColumnRenamed("full_date", "order_date")
     by = ["order_date", "category", "region", "segment"]
     sums = {"total_sales": F.col("sales_amount"), "total_profit": F.col("profit"), "units": F.col("quantity")}
-    cells = order_level_aggregate(rows, by, {}, sums, {"lines": F.lit(1)}, rows=star.fact.count())
+    cells = order_level_aggregate(rows, by, {}, sums, {"lines": F.lit(1)}, rows=star.fact.count(),
+                                  one_line_per_order=one_line_per_order)
     return cells.select(*by, "lines", F.col("total_orders").alias("orders"), *sums)
 
 

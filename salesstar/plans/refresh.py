@@ -3,6 +3,7 @@ datasets behind the report pages."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,9 @@ from salesstar.plans import breakdowns, loading, measures, publish, quality, ran
 from salesstar.sources.store import publish_view, read_fact, write_fact, write_table
 from salesstar.star import Star
 
+# Products are sent to every task up to this number, some 200 MB; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def selected_star(star: Star, selection: dict | None) -> Star:
     """``star`` with the fact rows inside a slicer selection."""
@@ -114,11 +118,13 @@ def refresh_report_datasets(spark: SparkSession, star: Star, target: str, year:
     return _manifest(spark, _write_reports(spark, star, target.rstrip("/"), year, region, selection))
 
 
-def _write_reports(spark: SparkSession, star: Star, base: str, year: int, region: str, selection: dict | None = None) -> dict:
+def _write_reports(spark: SparkSession, star: Star, base: str, year: int, region: str, selection: dict | None = None,
+                   lines: DataFrame | None = None, one_line_per_order: bool = False) -> dict:
     slicers = {k: v for k, v in (selection or {}).items() if k != "year"}
-    cells = spark.read.parquet(write_table(report_cells.report_cells(star, year, slicers), base, "report_cells"))
+    cells = spark.read.parquet(write_table(report_cells.report_cells(star, year, slicers, lines, one_line_per_order), base,
+                                           "report_cells"))
     return {name: write_table(df, f"{base}/reports", name)
-            for name, df in report_cells.cut_datasets(star, cells, year, region, slicers).items()}
+            for name, df in report_cells.cut_datasets(star, cells, year, region, slicers, lines).items()}
 
 
 def full_refresh(spark: SparkSession, source: str, target: str, year: int = 2025,
@@ -127,17 +133,27 @@ def full_refresh(spark: SparkSession, source: str, target: str, year: int = 2025
     star (with the order ``feed`` merged, if given), the quality report, the
     published views (also registered as ``v_sales_risk_flags`` and
     ``v_executive_summary``), the daily aggregate and the report datasets.
-    Returns a manifest of written tables."""
+    Returns a manifest of written tables.
+
+    The order lines meet their products and customers once; the stored result,
+    ``order_lines``, serves the views, the aggregate and the datasets."""
     base = target.rstrip("/")
     star = loading.refresh_star(spark, source, base, feed=feed)
     written = {f"star/{t}": f"{base}/star/{t}" for t in
                ("dim_product", "dim_customer", "dim_date", "dim_ship_mode", "fact_sales")}
     written["data_quality_checks"] = write_table(quality.data_quality_checks(star), base, "data_quality_checks")
-    publish_view(spark, publish.sales_risk_flags(star), base, "sales_risk_flags", "v_sales_risk_flags")
+    few = {"product"} if star.product.count() <= BROADCAST_ROWS else set()
+    joined = publish.order_lines(replace(star, small_dimensions=star.small_dimensions | few))
+    lines = spark.read.schema(joined.schema).parquet(write_table(joined, base, "order_lines"))
+    # The fact has one line per order; dimensions that repeat a key would multiply lines.
+    single = (lines.count() == star.fact.count()
+              and star.date.count() == star.date.select("date_key").distinct().count())
+    publish_view(spark, publish.sales_risk_flags(star, lines=lines), base, "sales_risk_flags", "v_sales_risk_flags")
     written["sales_risk_flags"] = f"{base}/sales_risk_flags"
-    publish_view(spark, publish.executive_summary(star), base, "executive_summary", "v_executive_summary")
+    publish_view(spark, publish.executive_summary(star, lines), base, "executive_summary", "v_executive_summary")
     written["executive_summary"] = f"{base}/executive_summary"
-    written["daily_category_region_sales"] = write_table(publish.daily_category_region_sales(star), base,
-                                                         "daily_category_region_sales")
-    written |= {f"reports/{name}": path for name, path in _write_reports(spark, star, base, year, region).items()}
+    written["daily_category_region_sales"] = write_table(
+        publish.daily_category_region_sales(star, lines, single), base, "daily_category_region_sales")
+    written |= {f"reports/{name}": path for name, path in _write_reports(
+        spark, star, base, year, region, lines=lines, one_line_per_order=single).items()}
     return _manifest(spark, written)

@@ -29,7 +29,7 @@ def with_order_year(fact: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, root: str, table: str, partition_by=None) -> str:
     path = f"{root.rstrip('/')}/{table}"
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -1,5 +1,6 @@
 """Storing and reading the star: Parquet folders, catalog tables and views."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -64,3 +65,31 @@ def test_report_datasets_are_written_whole(spark, scratch):
         stored = spark.read.parquet(os.path.join(scratch, "reports", name))
         assert manifest[name] == df.count()
         assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0, name
+
+
+def test_full_refresh_joins_the_lines_once(spark, scratch):
+    from salesstar.plans.refresh import full_refresh, refresh_report_datasets
+    from tests.fixtures import fact_row, seven_order_star
+    # Made-up orders: number 6 comes twice; in the second case a customer is listed twice, in two cities.
+    star = seven_order_star(spark, [fact_row(6, dt.date(2024, 1, 3), 9, 4, 1, "Express", 1, 30, "150"),
+                                    (8, 20240301, 20240302, 99, *fact_row(8, dt.date(2024, 3, 1), 1, 1, 1, "Express", 1, 0, "10")[4:])])
+    moved = spark.createDataFrame([(3, "Kim Roy", "Consumer", "South", "Avon")], star.customer.schema)
+    for case, customer in (("once", star.customer), ("twice", star.customer.union(moved))):
+        source, target = f"{scratch}/{case}/source", f"{scratch}/{case}/target"
+        for name, table in (("dim_product", star.product), ("dim_customer", customer), ("dim_date", star.date),
+                            ("dim_ship_mode", star.ship_mode), ("fact_sales", star.fact)):
+            table.write.parquet(f"{source}/{name}.parquet")
+        full_refresh(spark, source, target, 2024, "South").collect()
+        stored = read_stored_star(spark, f"{target}/star")
+        assert stored.fact.count() == 8
+        expected = {"sales_risk_flags": publish.sales_risk_flags(stored), "executive_summary": publish.executive_summary(stored),
+                    "daily_category_region_sales": publish.daily_category_region_sales(stored),
+                    **{f"reports/{r['dataset']}": spark.read.parquet(f"{scratch}/{case}/reports/{r['dataset']}") for r in
+                       refresh_report_datasets(spark, stored, f"{scratch}/{case}", 2024, "South").collect()}}
+        for name, df in expected.items():
+            found = spark.read.parquet(f"{target}/{name}")
+            assert found.dtypes == df.dtypes and rows(found) == rows(df), (case, name)
+        lines = spark.read.parquet(f"{target}/order_lines")
+        plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan(publish.sales_risk_flags(stored, lines=lines))
+        assert "order_id" not in plan(publish.daily_category_region_sales(stored, lines, True)).split("Aggregate")[1].split("],")[0]
