@@ -16,11 +16,20 @@ from salesstar.llm.queries import TOXIC_FROM, table, toxicity_model
 from salesstar.session import run_folder
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``text`` beside a ``document`` of all other columns, whose names an operator could replace."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text")
+
+
+def joined(parts: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`apart` took apart."""
+    return parts.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents with a toxicity score below ``TOXIC_FROM``."""
-    whole = docs.select(F.struct("*").alias("document"), "text")
-    scored = toxicity.with_toxicity(whole, toxicity_model(spark, path, docs))
-    return scored.filter(F.col("toxicity") < TOXIC_FROM).select("document.*")
+    scored = toxicity.with_toxicity(apart(docs), toxicity_model(spark, path, docs))
+    return joined(scored.filter(F.col("toxicity") < TOXIC_FROM), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -35,9 +44,8 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents with a mark in place of each secret."""
-    whole = docs.select(F.struct("*").alias("document"), "text")
-    marked = secrets.redact(secrets.with_secrets(whole, secrets.extend_ledger(docs), all_scanned=True))
-    return marked.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
+    marked = secrets.redact(secrets.with_secrets(apart(docs), secrets.extend_ledger(docs), all_scanned=True))
+    return joined(marked, docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -133,37 +133,42 @@ class ItemAutomaton:
         return len(words), np.array(runs, np.int64).reshape(-1, 2), items
 
 
-def _item_groups(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, str | None]]]:
-    """The items, in groups of about ``AUTOMATON_WORDS`` words at most."""
+def _item_groups(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[list[tuple[str, str | None]], bool]]:
+    """The items, in groups of about ``AUTOMATON_WORDS`` words at most, each with whether it is the last."""
     sized = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text"))
     total = sized.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = total // (4 * AUTOMATON_WORDS) + 1
     for group in range(groups):
         own = sized.filter(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).distinct().collect()
-        yield [(row["id"] or "", row["text"]) for row in own]
+        yield [(row["id"] or "", row["text"]) for row in own], group == groups - 1
 
 
 FOUND = "n_words bigint, hit_runs array<array<bigint>>, hit_items array<string>"
 
 
 def mark_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
-               item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+               item_id: str = "item_id", item_text: str = "text", cut: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_runs`` and ``hit_items``.
 
     A window is ``window`` consecutive words of an item, or the whole of a
     shorter item with any words.  ``hit_runs`` lists the runs of document words
     (start, end) covered by windows, ``hit_items`` the items they come from,
     as sorted strings.  Null and empty texts have no words, an item without an
-    id counts under the empty string, and repeated items count once.
+    id counts under the empty string, and repeated items count once.  On request
+    the text is ``cut``: ``clean_text``, without the hit runs, takes its place.
     """
-    for group, part in enumerate(_item_groups(items, item_id, item_text)):
-        docs = _mark_group(docs, part, window, text, group > 0)
+    for group, (part, last) in enumerate(_item_groups(items, item_id, item_text)):
+        docs = _mark_group(docs, part, window, text, group > 0, cut and last)
     return docs
 
 
 def _mark_group(docs: DataFrame, items: list[tuple[str, str | None]], window: int, text: str,
-                marked: bool) -> DataFrame:
-    """Marks of one group of items, joined with those of earlier groups if ``marked``."""
+                marked: bool, cut: bool) -> DataFrame:
+    """Marks of one group of items, joined with those of earlier groups if ``marked``.
+
+    Texts are ``cut`` in the same pass: another one would need a second Python worker per task.
+    """
+    fields = f"{FOUND}, clean_text string" if cut else FOUND
     if marked:
         docs = docs.withColumn("scanned", F.struct(F.col(text).alias("text"), "hit_runs", "hit_items"))
 
@@ -171,16 +176,21 @@ def _mark_group(docs: DataFrame, items: list[tuple[str, str | None]], window: in
         automaton = ItemAutomaton(items, window)
 
         def compute(rows: list) -> dict[str, pa.Array]:
-            sizes, runs, found = [], [], []
+            sizes, runs, found, clean = [], [], [], []
             for row in rows if marked else ({"text": one} for one in rows):
                 n, hit, of = automaton.scan(row["text"])
                 sizes.append(n)
                 runs.append(merged_runs(hit.tolist() + (row.get("hit_runs") or [])))
                 found.append(sorted(of.union(row.get("hit_items") or [])))
-            return {"n_words": pa.array(sizes, pa.int64()), "hit_runs": pa.array(runs, pa.list_(pa.list_(pa.int64()))),
+                if cut:
+                    clean.append(cut_runs(row["text"], runs[-1]))
+            return {"clean_text": pa.array(clean, pa.string()), "n_words": pa.array(sizes, pa.int64()),
+                    "hit_runs": pa.array(runs, pa.list_(pa.list_(pa.int64()))),
                     "hit_items": pa.array(found, pa.list_(pa.string()))}
         return compute
-    return add_columns(docs, "scanned", FOUND, make, False) if marked else add_columns(docs, text, FOUND, make)
+    if marked:
+        return add_columns(docs.drop(text) if cut else docs, "scanned", fields, make, False)
+    return add_columns(docs, text, fields, make, keep_source=not cut)
 
 
 def merged_runs(runs: list[list[int]]) -> list[list[int]]:
@@ -202,20 +212,11 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     of which more than ``max_coverage`` is covered goes altogether.  All other
     documents stay as they are.
     """
-    marks = {"n_words", "hit_runs", "hit_items"}
     whole = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
-    marked = mark_items(whole, items, window, "text", item_id, item_text)
-
-    def make():
-        def compute(rows: list) -> dict[str, pa.Array]:
-            return {"clean_text": pa.array([cut_runs(r["text"], r["hit_runs"]) for r in rows], pa.string())}
-        return compute
-
+    marked = mark_items(whole, items, window, "text", item_id, item_text, cut=True)
     covered = F.aggregate("hit_runs", F.lit(0).cast("bigint"), lambda n, run: n + run[1] - run[0])
     kept = marked.filter(covered <= max_coverage * F.col("n_words"))
-    cut = add_columns(kept.withColumn("hits", F.struct("text", "hit_runs")).drop("text", *marks), "hits",
-                      "clean_text string", make, keep_source=False)
-    return cut.select(*(F.col("clean_text").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))
+    return kept.select(*(F.col("clean_text").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))
 
 
 def cut_runs(text: str | None, runs: list[list[int]]) -> str | None:
